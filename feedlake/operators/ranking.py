@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlake.functions.columns import col_or_name
+from feedlake.session import checkpoint_root
 
 
 def _cols(cs) -> list[Column]:
@@ -55,6 +56,11 @@ def rank_within(df: DataFrame, keys, order: Sequence, rank_col: str = "rank",
     partitions.  Only one small table of (partition, key) counts is
     aggregated, so no task ever holds more than one range partition.
     ``keys`` are column names.
+
+    The placed rows are checkpointed (to the shared checkpoint folder) before
+    they are read twice: the range partitioner re-samples skewed inputs with
+    a seed tied to the plan, so two evaluations could otherwise draw
+    different boundaries.
     """
     key_names = [keys] if isinstance(keys, str) else list(keys or [])
     order_cols = _cols(order)
@@ -67,6 +73,8 @@ def rank_within(df: DataFrame, keys, order: Sequence, rank_col: str = "rank",
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("long"), 33))
     )
+    checkpoint_root(spark)
+    placed = placed.checkpoint(eager=True)
     if not key_names:
         counts = placed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
         before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

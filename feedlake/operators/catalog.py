@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlake.functions.columns import (
+    col_or_name,
     decode_json_list,
     engagement_score,
     iso_text,
@@ -15,7 +16,7 @@ from feedlake.functions.columns import (
 )
 from feedlake.operators.ranking import page_columns, rank_within, top_k_per
 
-# Upper bound on distinct (term, category) search keys broadcast against the catalogue.
+# Upper bound on distinct wildcard (term, category) search keys broadcast against the catalogue.
 MAX_SEARCH_KEYS = 200_000
 
 CARD_COLUMNS = ["content_id", "title", "excerpt", "author", "category", "image_url", "external_url",
@@ -126,25 +127,58 @@ def _search_keys(searches: DataFrame) -> DataFrame:
         ((term != "") & ~like_term_rejected(term)).alias("accepted"))
 
 
+def trigrams(c) -> F.Column:
+    """Distinct 3-character substrings of a string (empty for shorter or null text)."""
+    col = col_or_name(c)
+    grams = F.transform(F.sequence(F.lit(1), F.greatest(F.length(col) - 2, F.lit(1))),
+                        lambda i: F.substring(col, i, 3))
+    return F.when(F.length(col) >= 3, F.array_distinct(grams)).otherwise(F.array().cast("array<string>"))
+
+
+def _match_condition(fields: list[str]) -> F.Column:
+    cond = None
+    for f in fields:
+        c = F.like(F.col(f), F.col("k_pattern"))
+        cond = c if cond is None else (cond | c)
+    return cond & (F.col("k_category").isNull() | (F.col("k_category") == F.col("category")))
+
+
 def _term_matches(keys: DataFrame, contents: DataFrame, fields: list[str]) -> DataFrame:
     """(term, category) keys x published articles whose fields contain the term.
 
-    Only the distinct keys meet the catalogue: a LIKE predicate has no join key,
-    so the key list (size-checked) is broadcast against the article scan.
+    Literal terms of three or more characters are answered through a trigram
+    index: each term joins only the postings of its rarest trigram, and the
+    candidates are then checked with the exact LIKE predicate.  Terms with
+    wildcards, escapes or fewer than three characters have no usable
+    trigram; their (size-checked) key list is broadcast against the article
+    scan instead.
     """
-    n = keys.count()
-    if n > MAX_SEARCH_KEYS:
-        raise ValueError(f"{n} distinct search keys exceed the broadcast bound {MAX_SEARCH_KEYS}")
     pub = contents.filter(F.col("is_published")).select("content_id", "category", "created_at", *fields)
     k = keys.select(F.col("term").alias("k_term"), F.col("category").alias("k_category"),
-                    like_term_pattern("term").alias("k_pattern"))
-    cond = None
-    for f in fields:
-        c = F.like(F.col(f), F.col("k_pattern"))
-        cond = c if cond is None else (cond | c)
-    cond = cond & (F.col("k_category").isNull() | (F.col("k_category") == F.col("category")))
-    return pub.join(F.broadcast(k), cond).select(
-        "k_term", "k_category", "content_id", "created_at")
+                    like_term_pattern("term").alias("k_pattern"),
+                    ((F.length("term") >= 3) & ~F.col("term").rlike(r"[%_\\]")).alias("_lit"))
+    literal = k.filter("_lit").withColumn("_grams", trigrams("k_term"))
+    other = k.filter(~F.col("_lit"))
+
+    postings = (pub.select("content_id", F.explode(F.array_distinct(F.flatten(F.array(
+        *[trigrams(F.coalesce(F.col(f), F.lit(""))) for f in fields])))).alias("gram")))
+    needed = literal.select(F.explode("_grams").alias("gram")).distinct()
+    df = (postings.join(needed, "gram", "left_semi").groupBy("gram").agg(F.count(F.lit(1)).alias("_df")))
+    # A term whose trigram never occurs in the catalogue matches nothing.
+    rarest = (literal.select("k_term", "k_category", "k_pattern", F.explode("_grams").alias("gram"))
+              .join(df, "gram")
+              .withColumn("_r", F.row_number().over(
+                  Window.partitionBy("k_term", "k_category").orderBy(F.col("_df").asc(), F.col("gram").asc())))
+              .filter(F.col("_r") == 1).drop("_r", "_df"))
+    candidates = rarest.join(postings, "gram").drop("gram").join(pub, "content_id")
+    via_index = candidates.filter(_match_condition(fields))
+
+    n = other.count()
+    if n > MAX_SEARCH_KEYS:
+        raise ValueError(f"{n} distinct wildcard search keys exceed the broadcast bound {MAX_SEARCH_KEYS}")
+    via_scan = pub.join(F.broadcast(other.drop("_lit")), _match_condition(fields))
+    cols = ["k_term", "k_category", "content_id", "created_at"]
+    return via_index.select(*cols).unionByName(via_scan.select(*cols))
 
 
 def search_contents(contents: DataFrame, searches: DataFrame,

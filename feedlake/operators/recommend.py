@@ -256,10 +256,11 @@ def personalized_feed(users: DataFrame, contents: DataFrame, interactions: DataF
     if seed is not None:
         # Noise can lift an article by up to twice its span past the cut, so a cut
         # at rank r must reach every article whose base is within that of rank r.
-        w = Window.partitionBy("bucket_id").orderBy(F.col("base").desc()).rangeBetween(
-            Window.unboundedPreceding, 2 * NOISE_SPAN + 1e-9)
-        reach = ranked.select("bucket_id", F.col("brank").alias("cut"),
-                              F.count(F.lit(1)).over(w).alias("reach"))
+        span = int(round(2 * NOISE_SPAN * 1e6)) + 1
+        w = Window.partitionBy("bucket_id").orderBy(F.col("_bq").desc()).rangeBetween(
+            Window.unboundedPreceding, span)
+        reach = (ranked.withColumn("_bq", quantize("base"))
+                 .select("bucket_id", F.col("brank").alias("cut"), F.count(F.lit(1)).over(w).alias("reach")))
 
     seen = interactions.select("user_id", "content_id").distinct()
     seen_pub = seen.join(pub.select("content_id", "bucket_id"), "content_id")

@@ -19,6 +19,7 @@ from feedlake.functions.columns import (
     quantize,
 )
 from feedlake.operators.ranking import diversify, rank_within, top_k, top_k_per
+from feedlake.session import checkpoint_root
 
 # Interaction weights of the three rankers; types not listed are ignored.
 TRENDING_WEIGHTS = {"view": 1.0, "like": 3.0, "favorite": 3.0, "share": 4.0}
@@ -225,15 +226,20 @@ def personalized_feed(users: DataFrame, contents: DataFrame, interactions: DataF
 
     Exact without scoring every (user, article) pair.  Within a
     (category, difficulty) bucket a user's personal terms are the same for
-    every article except tag matches, so the order there is the article-only
-    base order.  A user's list can only draw, from each bucket, on its first
-    ``limit + 1`` unseen, unmatched articles by base; so each user reads the
-    bucket's first ``limit + 1 + seen + matched`` articles (plus, with noise,
-    every article within the noise span of that cut), together with all
-    articles matching a preferred tag, found by an equi-join.  Users with
-    nothing unseen get the most viewed articles, score null.
+    every article except tag matches, so the order there is the
+    article-only base order.  The list takes at most ``cap = max(1, limit // 3)``
+    articles per category first, and only reaches deeper when those capped
+    heads hold fewer than ``limit`` articles (known exactly from the user's
+    per-category seen counts) or the user has ``limit`` candidates or fewer.
+    So each user reads, from every bucket, its first
+    ``depth + 1 + seen + matched`` articles by base (``depth`` = cap, or
+    ``limit`` for users who need the deeper list; with noise, every article
+    within the noise span of that cut as well), plus every article matching a
+    preferred tag, found by an equi-join.  Users with nothing unseen get the
+    most viewed articles, score null.
     """
     spark = contents.sparkSession
+    cap = max(1, limit // 3)
     profiles = feed_profiles(users, contents, interactions, as_of)
     pub = with_base_score(
         contents.filter(F.col("is_published")).withColumn("tags", decode_json_list("tags")), as_of).select(
@@ -242,13 +248,21 @@ def personalized_feed(users: DataFrame, contents: DataFrame, interactions: DataF
     pub = pub.withColumn("base", F.col("engagement_part") + F.col("recency_part") + F.col("featured_part"))
 
     # The (category, difficulty) vocabulary: bounded by the taxonomy, not by data volume.
-    bucket_rows = pub.select("category", "difficulty_level").distinct().limit(MAX_BUCKETS + 1).collect()
+    bucket_rows = pub.groupBy("category", "difficulty_level").agg(F.count(F.lit(1)).alias("n")).limit(
+        MAX_BUCKETS + 1).collect()
     if len(bucket_rows) > MAX_BUCKETS:
         raise ValueError(f"more than {MAX_BUCKETS} (category, difficulty) buckets")
     buckets = spark.createDataFrame(
         [(i, r["category"], r["difficulty_level"]) for i, r in enumerate(bucket_rows)],
         "bucket_id int, b_category string, b_difficulty string")
     n_buckets = len(bucket_rows)
+    n_pub = sum(r["n"] for r in bucket_rows)
+    per_category: dict = {}
+    for r in bucket_rows:
+        per_category[r["category"]] = per_category.get(r["category"], 0) + r["n"]
+    capped_total = sum(min(cap, n) for n in per_category.values())
+    cat_sizes = spark.createDataFrame(list(per_category.items()), "category string, cat_n long")
+
     pub = pub.join(F.broadcast(buckets), (pub["category"] == buckets["b_category"])
                    & pub["difficulty_level"].eqNullSafe(buckets["b_difficulty"])).drop("b_category", "b_difficulty")
     ranked = rank_within(pub, ["bucket_id"], [quantize("base").desc(), F.col("content_id").asc()], "brank")
@@ -263,10 +277,22 @@ def personalized_feed(users: DataFrame, contents: DataFrame, interactions: DataF
                  .select("bucket_id", F.col("brank").alias("cut"), F.count(F.lit(1)).over(w).alias("reach")))
 
     seen = interactions.select("user_id", "content_id").distinct()
-    seen_pub = seen.join(pub.select("content_id", "bucket_id"), "content_id")
-    n_pub = pub.count()
-    seen_total = seen_pub.groupBy("user_id").agg(F.count(F.lit(1)).alias("seen_total"))
+    seen_pub = seen.join(pub.select("content_id", "bucket_id", "category"), "content_id")
     seen_bucket = seen_pub.groupBy("user_id", "bucket_id").agg(F.count(F.lit(1)).alias("seen_b"))
+    # Per user: candidates left, and how many articles the capped category heads hold.
+    seen_cat = (seen_pub.groupBy("user_id", "category").agg(F.count(F.lit(1)).alias("seen_c"))
+                .join(F.broadcast(cat_sizes), "category")
+                .select("user_id", "seen_c", (F.least(F.lit(cap), F.col("cat_n"))
+                                              - F.least(F.lit(cap), F.col("cat_n") - F.col("seen_c"))).alias("_lost")))
+    seen_user = seen_cat.groupBy("user_id").agg(F.sum("seen_c").alias("seen_total"), F.sum("_lost").alias("_lost"))
+    user_side = (profiles.join(seen_user, "user_id", "left")
+                 .withColumn("_n_cand", F.lit(n_pub) - F.coalesce("seen_total", F.lit(0)))
+                 .withColumn("_capped", F.lit(capped_total) - F.coalesce("_lost", F.lit(0)))
+                 .withColumn("_depth", F.when((F.col("_n_cand") <= limit) | (F.col("_capped") < limit),
+                                              F.lit(limit)).otherwise(F.lit(cap))))
+    # One row per user, read three times below: stored once in the checkpoint folder.
+    checkpoint_root(spark)
+    user_side = user_side.checkpoint(eager=True)
 
     # Articles carrying a preferred tag (their personal terms differ within the bucket).
     tag_hits = (profiles.select("user_id", F.explode("prefs").alias("token"))
@@ -275,41 +301,43 @@ def personalized_feed(users: DataFrame, contents: DataFrame, interactions: DataF
                 .select("user_id", "content_id", "bucket_id").distinct())
     tag_bucket = tag_hits.groupBy("user_id", "bucket_id").agg(F.count(F.lit(1)).alias("tag_b"))
 
-    per_bucket = (profiles.select("user_id", F.explode(F.sequence(F.lit(0), F.lit(n_buckets - 1))).alias("bucket_id"))
+    carried = ["user_id", "prefs", "pref_difficulty", "_n_cand"]
+    per_bucket = (user_side.select(*carried, "_depth",
+                                   F.explode(F.sequence(F.lit(0), F.lit(n_buckets - 1))).alias("bucket_id"))
                   .join(seen_bucket, ["user_id", "bucket_id"], "left")
                   .join(tag_bucket, ["user_id", "bucket_id"], "left")
-                  .withColumn("depth", F.lit(limit + 1) + F.coalesce("seen_b", F.lit(0))
+                  .withColumn("depth", F.col("_depth") + 1 + F.coalesce("seen_b", F.lit(0))
                               + F.coalesce("tag_b", F.lit(0))))
     if reach is not None:
         per_bucket = (per_bucket.join(reach, (per_bucket["bucket_id"] == reach["bucket_id"])
                                       & (per_bucket["depth"] == reach["cut"]), "left")
                       .select(per_bucket["*"], F.greatest("depth", F.coalesce("reach", "depth")).alias("_d"))
                       .drop("depth").withColumnRenamed("_d", "depth"))
-    wanted = per_bucket.select("user_id", "bucket_id", F.explode(F.sequence(F.lit(1), F.col("depth"))).alias("brank"))
+    wanted = per_bucket.select(*carried, "bucket_id",
+                               F.explode(F.sequence(F.lit(1), F.col("depth"))).alias("brank"))
     item_cols = ["content_id", "category", "tags", "difficulty_level", "engagement_part", "recency_part",
                  "featured_part"]
     # The head of every bucket is read by every user: broadcast it (its size is buckets x (limit + 1))
     # rather than shuffling all users onto a few hot (bucket, rank) keys.
-    head = F.broadcast(ranked.filter(F.col("brank") <= limit + 1).select("bucket_id", "brank", *item_cols))
-    deep = ranked.filter(F.col("brank") > limit + 1).select("bucket_id", "brank", *item_cols)
-    from_head = wanted.filter(F.col("brank") <= limit + 1).join(head, ["bucket_id", "brank"])
-    from_deep = wanted.filter(F.col("brank") > limit + 1).join(deep, ["bucket_id", "brank"])
-    from_tags = tag_hits.join(pub.select(*item_cols), "content_id")
-    cands = (from_head.select("user_id", *item_cols)
-             .unionByName(from_deep.select("user_id", *item_cols))
-             .unionByName(from_tags.select("user_id", *item_cols))
-             .dropDuplicates(["user_id", "content_id"])
-             .join(seen, ["user_id", "content_id"], "left_anti"))
-    scored = _personal_terms(cands.join(profiles, "user_id"), seed)
-    scored = (scored.join(seen_total, "user_id", "left")
-              .withColumn("_n_cand", F.lit(n_pub) - F.coalesce("seen_total", F.lit(0)))
-              .withColumn("score_key", quantize("score")))
+    shallow = limit + 1
+    head = F.broadcast(ranked.filter(F.col("brank") <= shallow).select("bucket_id", "brank", *item_cols))
+    deep = ranked.filter(F.col("brank") > shallow).select("bucket_id", "brank", *item_cols)
+    from_head = wanted.filter(F.col("brank") <= shallow).join(head, ["bucket_id", "brank"])
+    from_deep = wanted.filter(F.col("brank") > shallow).join(deep, ["bucket_id", "brank"])
+    from_tags = (tag_hits.join(user_side.select(*carried), "user_id")
+                 .join(pub.select(*item_cols), "content_id"))
+    # Bucket heads minus seen and tag-matched articles, plus unseen tag matches: each pair once.
+    pair = ["user_id", "content_id"]
+    skip = seen.unionByName(tag_hits.select(*pair))
+    cands = (from_head.select(*carried, *item_cols).unionByName(from_deep.select(*carried, *item_cols))
+             .join(skip, pair, "left_anti")
+             .unionByName(from_tags.select(*carried, *item_cols).join(seen, pair, "left_anti")))
+    scored = _personal_terms(cands, seed).withColumn("score_key", quantize("score"))
     feed = diversify(scored, limit, n_candidates="_n_cand").select(
         "user_id", F.col("rank").cast("int"), "content_id", "score")
 
     # Users with no unseen article fall back to the most viewed list, seen articles included.
-    fallback_users = (profiles.select("user_id").join(seen_total, "user_id", "left")
-                      .filter(F.lit(n_pub) - F.coalesce("seen_total", F.lit(0)) <= 0).select("user_id"))
+    fallback_users = user_side.filter(F.col("_n_cand") <= 0).select("user_id")
     # At most ``limit`` rows: the same list for every such user.
     popular = [(int(r["rank"]), int(r["content_id"]))
                for r in top_viewed(contents, limit).select("rank", "content_id").collect()]

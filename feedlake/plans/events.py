@@ -12,7 +12,7 @@ from feedlake.operators import events as ev
 from feedlake.operators import stats as st
 from feedlake.plans.common import tables
 from feedlake.plans.maintenance import apply_command_log
-from feedlake.plans.recommendations import personalized_feed_rows
+from feedlake.plans.recommendations import PERSONALIZED_FEED_SQL, personalized_feed_rows
 from feedlake.session import scratch_path
 
 
@@ -106,3 +106,11 @@ def encode_rec_feedback(spark: SparkSession, base_dir: str) -> DataFrame:
         F.lit("recommendations").alias("topic"), F.col("user_id").cast("string").alias("key"), "user_id",
         "content_id", F.lit(True).alias("recommended"), F.lit(False).alias("clicked"),
         F.col("rank").cast("int").alias("position"), F.lit("recommendation").alias("feedback_type"))
+
+
+ENCODE_REC_FEEDBACK_SQL = f"""
+WITH feed AS ({PERSONALIZED_FEED_SQL})
+SELECT 'recommendations' AS topic, CAST(user_id AS VARCHAR) AS key, user_id, content_id, true AS recommended,
+       false AS clicked, CAST(rank AS INTEGER) AS position, 'recommendation' AS feedback_type
+FROM feed
+"""

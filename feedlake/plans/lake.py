@@ -104,3 +104,75 @@ def lake_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     flags = flags.dropDuplicates(["topic", "partition", "offset"])
     return rows.join(flags, ["topic", "partition", "offset"], "left").select(
         "sink", "topic", "partition", "offset", "parse_ok", "year", "month", "day")
+
+
+def _json_field_sql(name: str, kind: str) -> str:
+    """A payload field read strictly: null when missing, null or of another JSON type."""
+    path = f"'$.{name}'"
+    if kind == "bigint":
+        return (f"CASE WHEN json_type(j, {path}) IN ('BIGINT', 'UBIGINT') "
+                f"THEN TRY_CAST(json_extract(j, {path}) AS BIGINT) END")
+    if kind == "int":
+        return (f"CASE WHEN json_type(j, {path}) IN ('BIGINT', 'UBIGINT') "
+                f"THEN TRY_CAST(json_extract(j, {path}) AS INTEGER) END")
+    if kind == "list":
+        return (f"CASE WHEN json_type(j, {path}) = 'ARRAY' "
+                f"THEN CAST(json_extract_string(j, '$.{name}[*]') AS VARCHAR[]) END")
+    if kind == "time":
+        return f"CAST(TRY_CAST(json_extract_string(j, {path}) AS TIMESTAMP) AS TIMESTAMPTZ)"
+    return f"json_extract_string(j, {path})"
+
+
+ENVELOPE_CTE = """
+v AS (
+  SELECT *, CASE WHEN json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT'
+                 THEN decode(value) END AS j
+  FROM envelopes
+)
+"""
+
+
+def _ingest_sql(topic: str, fields: list[tuple[str, str]], date_field: str) -> str:
+    cols = ",\n       ".join(f"{_json_field_sql(n, k)} AS {n}" for n, k in fields)
+    date = _json_field_sql(date_field, "time")
+    return f"""
+WITH {ENVELOPE_CTE}
+SELECT topic, "partition", "offset",
+       {cols},
+       "timestamp" AS kafka_timestamp,
+       year({date}) AS year, month({date}) AS month, day({date}) AS day
+FROM v WHERE topic = '{topic}'
+"""
+
+
+_INTERACTION_FIELDS = [("user_id", "bigint"), ("content_id", "bigint"), ("interaction_type", "str"),
+                       ("duration", "int"), ("rating", "int"), ("session_id", "str"), ("event_id", "str"),
+                       ("source", "str"), ("timestamp", "time")]
+
+
+INGEST_USER_INTERACTIONS_SQL = _ingest_sql("user-interactions", _INTERACTION_FIELDS, "timestamp")
+INGEST_CONTENT_VIEWS_SQL = _ingest_sql("content-views", _INTERACTION_FIELDS, "timestamp")
+INGEST_CONTENT_REACTIONS_SQL = _ingest_sql("content-reactions", _INTERACTION_FIELDS, "timestamp")
+INGEST_NEW_CONTENT_SQL = _ingest_sql("new-content", [
+    ("content_id", "bigint"), ("title", "str"), ("category", "str"), ("author", "str"), ("tags", "list"),
+    ("difficulty_level", "str"), ("created_at", "time"), ("event_id", "str"), ("source", "str")], "created_at")
+INGEST_USER_EVENTS_SQL = _ingest_sql("user-events", [
+    ("user_id", "bigint"), ("event_type", "str"), ("email", "str"), ("name", "str"), ("preferences", "list"),
+    ("timestamp", "time"), ("event_id", "str"), ("source", "str")], "timestamp")
+INGEST_SEARCH_EVENTS_SQL = _ingest_sql("search-events", [
+    ("user_id", "bigint"), ("query", "str"), ("category", "str"), ("results_count", "int"),
+    ("timestamp", "time"), ("event_id", "str"), ("source", "str")], "timestamp")
+
+PARSE_EVENTS_SQL = f"""
+WITH {ENVELOPE_CTE}
+SELECT topic, "partition", "offset", "timestamp" AS kafka_timestamp, decode("key") AS key_text,
+       {_json_field_sql('event_id', 'str')} AS event_id, {_json_field_sql('source', 'str')} AS source,
+       {_json_field_sql('timestamp', 'time')} AS event_time,
+       CASE WHEN topic IN ('content-views', 'content-reactions', 'user-interactions', 'user-events', 'search-events',
+                           'analytics-metrics', 'recommendations') THEN {_json_field_sql('user_id', 'bigint')} END
+         AS user_id,
+       CASE WHEN topic IN ('content-views', 'content-reactions', 'user-interactions', 'new-content',
+                           'recommendations') THEN {_json_field_sql('content_id', 'bigint')} END AS content_id,
+       j IS NULL AS is_corrupt
+FROM v
+"""

@@ -14,6 +14,7 @@ from feedlake.functions.columns import decode_json_list, encode_json_list
 from feedlake.operators import accounts as acc
 from feedlake.operators import maintenance as mnt
 from feedlake.plans.common import materialize, tables
+from feedlake.plans.recommendations import json_list_sql
 
 REPLAY_BATCHES = 10
 
@@ -59,6 +60,56 @@ def delete_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
     return _replay(spark, base_dir, ("delete",))["snapshot"]
 
 
+DELETE_INTERACTIONS_SQL = """
+WITH d AS (SELECT * FROM commands WHERE op = 'delete'),
+gone AS (
+  SELECT i.interaction_id FROM interactions i JOIN d
+    ON d.interaction_id IS NOT NULL AND d.interaction_id = i.interaction_id AND d.user_id = i.user_id
+  UNION
+  SELECT i.interaction_id FROM interactions i JOIN d
+    ON d.interaction_id IS NULL AND d.user_id = i.user_id AND d.content_id = i.content_id
+   AND d.interaction_type = i.interaction_type
+)
+SELECT * FROM interactions WHERE interaction_id NOT IN (SELECT interaction_id FROM gone)
+"""
+
+UPSERT_INTERACTIONS_SQL = f"""
+WITH v AS ({VALIDATE_INTERACTIONS_SQL}),
+u AS (SELECT m.* FROM commands m JOIN v USING (seq) WHERE v.valid AND m.op = 'upsert'),
+k AS (
+  SELECT user_id, content_id, interaction_type, min(seq) AS first_seq, arg_min(ts, seq) AS first_ts,
+         arg_max(rating, seq) FILTER (WHERE rating IS NOT NULL) AS rating,
+         arg_max(duration, seq) FILTER (WHERE duration IS NOT NULL) AS duration,
+         arg_max(ts, seq) FILTER (WHERE rating IS NOT NULL OR duration IS NOT NULL) AS touched
+  FROM u GROUP BY ALL
+)
+SELECT coalesce(i.interaction_id, k.first_seq) AS interaction_id,
+       coalesce(i.user_id, k.user_id) AS user_id, coalesce(i.content_id, k.content_id) AS content_id,
+       coalesce(i.interaction_type, k.interaction_type) AS interaction_type,
+       CASE WHEN k.rating IS NOT NULL THEN k.rating ELSE i.rating END AS rating,
+       CASE WHEN k.duration IS NOT NULL THEN k.duration ELSE i.duration END AS duration,
+       coalesce(i.created_at, k.first_ts) AS created_at,
+       coalesce(k.touched, i.updated_at, k.first_ts) AS updated_at
+FROM interactions i FULL JOIN k USING (user_id, content_id, interaction_type)
+"""
+
+# Each toggle flips presence; a re-added row is fresh (id and times of the toggle that added it).
+TOGGLE_INTERACTIONS_SQL = f"""
+WITH v AS ({VALIDATE_INTERACTIONS_SQL}),
+t AS (SELECT m.* FROM commands m JOIN v USING (seq) WHERE v.valid AND m.op = 'toggle'),
+k AS (
+  SELECT user_id, content_id, interaction_type, count(*) AS n, max(seq) AS last_seq, arg_max(ts, seq) AS last_ts
+  FROM t GROUP BY ALL
+),
+j AS (SELECT * FROM interactions i FULL JOIN k USING (user_id, content_id, interaction_type))
+SELECT interaction_id, user_id, content_id, interaction_type, rating, duration, created_at, updated_at
+FROM j WHERE n IS NULL
+UNION ALL
+SELECT last_seq, user_id, content_id, interaction_type, NULL, NULL, last_ts, last_ts
+FROM j WHERE n IS NOT NULL AND ((interaction_id IS NULL AND n % 2 = 1) OR (interaction_id IS NOT NULL AND n % 2 = 0))
+"""
+
+
 def command_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
     """One outcome per command of the whole log."""
     return _replay(spark, base_dir)["outcomes"]
@@ -235,6 +286,38 @@ def insert_contents(spark: SparkSession, base_dir: str) -> DataFrame:
     return acc.insert_contents(edits)
 
 
+def _truthy_sql(expr: str) -> str:
+    return f"coalesce({expr} NOT IN ('false', '0', '', '[]', '{{}}', '0.0', 'null'), false)"
+
+
+INSERT_CONTENTS_SQL = f"""
+WITH e AS (
+  SELECT *, CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' THEN body END AS j
+  FROM content_edits WHERE op = 'insert'
+), ok AS (
+  SELECT * FROM e
+  WHERE j IS NOT NULL AND len(json_keys(j)) > 0
+    AND coalesce(json_extract_string(j, '$.title'), '') <> '' AND coalesce(json_extract_string(j, '$.category'), '') <> ''
+)
+SELECT seq AS content_id, json_extract_string(j, '$.title') AS title, json_extract_string(j, '$.excerpt') AS excerpt,
+       json_extract_string(j, '$.content') AS body, json_extract_string(j, '$.author') AS author,
+       json_extract_string(j, '$.category') AS category,
+       coalesce(CASE WHEN json_type(j, '$.tags') = 'ARRAY' THEN CAST(json_extract_string(j, '$.tags[*]') AS VARCHAR[])
+                END, CAST([] AS VARCHAR[])) AS tags,
+       json_extract_string(j, '$.image_url') AS image_url, json_extract_string(j, '$.external_url') AS external_url,
+       CASE WHEN json_type(j, '$.duration') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(j, '$.duration') AS INTEGER)
+       END AS duration,
+       json_extract_string(j, '$.difficulty_level') AS difficulty_level,
+       CASE WHEN json_exists(j, '$.is_published') THEN {_truthy_sql("json_extract_string(j, '$.is_published')")}
+            ELSE true END AS is_published,
+       CASE WHEN json_exists(j, '$.is_featured') THEN {_truthy_sql("json_extract_string(j, '$.is_featured')")}
+            ELSE false END AS is_featured,
+       CAST(0 AS BIGINT) AS view_count, CAST(0 AS BIGINT) AS like_count, ts AS created_at, ts AS updated_at,
+       ts AS published_at
+FROM ok
+"""
+
+
 def patch_contents(spark: SparkSession, base_dir: str) -> DataFrame:
     """The catalogue after every accepted admin patch."""
     contents, edits = tables(spark, base_dir, "contents", "content_edits")
@@ -251,6 +334,40 @@ def delete_contents(spark: SparkSession, base_dir: str) -> DataFrame:
     return kept
 
 
+def _patched_sql(field: str, column: str, kind: str = "str") -> str:
+    v = f"p.{field}.v"
+    if kind == "int":
+        v = f"TRY_CAST({v} AS INTEGER)"
+    elif kind == "bool":
+        v = f"CASE WHEN {v} IS NULL THEN NULL ELSE {_truthy_sql(v)} END"
+    return f"CASE WHEN p.{field} IS NOT NULL THEN {v} ELSE c.{column} END AS {column}"
+
+
+PATCH_CONTENTS_SQL = f"""
+WITH e AS (
+  SELECT m.*, CASE WHEN json_valid(m.body) AND json_type(m.body) = 'OBJECT' THEN m.body END AS j
+  FROM content_edits m WHERE m.op = 'patch' AND m.content_id IN (SELECT content_id FROM contents)
+), ok AS (
+  SELECT * FROM e WHERE j IS NOT NULL AND len(json_keys(j)) > 0
+    AND NOT (json_exists(j, '$.title') AND json_extract_string(j, '$.title') IS NULL)
+    AND NOT (json_exists(j, '$.category') AND json_extract_string(j, '$.category') IS NULL)
+), p AS (
+  SELECT content_id, max(ts) AS ts,
+         {", ".join(f"arg_max({{'v': json_extract_string(j, '$.{f}')}}, seq) FILTER (WHERE json_exists(j, '$.{f}')) AS {f}"
+                    for f in acc.CONTENT_PATCH_FIELDS)}
+  FROM ok GROUP BY content_id
+)
+SELECT c.content_id, {_patched_sql('title', 'title')}, {_patched_sql('excerpt', 'excerpt')},
+       {_patched_sql('content', 'body')}, {_patched_sql('author', 'author')}, {_patched_sql('category', 'category')},
+       {json_list_sql('c.tags')} AS tags, {_patched_sql('image_url', 'image_url')},
+       {_patched_sql('external_url', 'external_url')}, {_patched_sql('duration', 'duration', 'int')},
+       {_patched_sql('difficulty_level', 'difficulty_level')}, {_patched_sql('is_published', 'is_published', 'bool')},
+       {_patched_sql('is_featured', 'is_featured', 'bool')}, c.view_count, c.like_count, c.created_at,
+       coalesce(p.ts, c.updated_at) AS updated_at, c.published_at
+FROM contents c LEFT JOIN p USING (content_id)
+"""
+
+
 DELETE_CONTENTS_SQL = """
 SELECT * FROM interactions
 WHERE content_id NOT IN (SELECT content_id FROM content_edits WHERE op = 'delete' AND content_id IS NOT NULL)

@@ -363,3 +363,26 @@ def feed_summary(spark: SparkSession, base_dir: str) -> DataFrame:
         F.lit(n_cat).cast("long").alias("category_count"))
 
 
+
+
+ANNOTATED_FEED_SQL = f"""
+WITH feed AS ({PERSONALIZED_FEED_SQL})
+SELECT f.user_id, f.rank, f.content_id,
+       coalesce(bool_or(i.interaction_type = 'like'), false) AS is_liked,
+       coalesce(bool_or(i.interaction_type = 'favorite'), false) AS is_saved
+FROM feed f LEFT JOIN interactions i ON i.user_id = f.user_id AND i.content_id = f.content_id
+GROUP BY f.user_id, f.rank, f.content_id
+"""
+
+FEED_SUMMARY_SQL = f"""
+WITH feed AS ({PERSONALIZED_FEED_SQL}),
+lp AS (
+  SELECT i.user_id, count(DISTINCT i.content_id) AS n FROM interactions i JOIN contents c USING (content_id)
+  WHERE i.interaction_type = 'like' AND c.is_published GROUP BY i.user_id
+)
+SELECT f.user_id, count(*) AS feed_size, count(*) FILTER (WHERE coalesce(c.is_featured, false)) AS featured_in_feed,
+       coalesce(any_value(lp.n), 0) AS liked_published,
+       (SELECT count(DISTINCT category) FROM contents WHERE is_published) AS category_count
+FROM feed f LEFT JOIN contents c USING (content_id) LEFT JOIN lp USING (user_id)
+GROUP BY f.user_id
+"""

@@ -135,10 +135,15 @@ def trigrams(c) -> F.Column:
     return F.when(F.length(col) >= 3, F.array_distinct(grams)).otherwise(F.array().cast("array<string>"))
 
 
-def _match_condition(fields: list[str]) -> F.Column:
+def _match_condition(fields: list[str], literal: bool = False) -> F.Column:
+    """The term occurs in one of the fields (and the category filter holds).
+
+    A literal term (no wildcard or escape) needs no pattern: substring search.
+    """
     cond = None
     for f in fields:
-        c = F.like(F.col(f), F.col("k_pattern"))
+        c = F.contains(F.col(f), F.col("k_term")) if literal else F.like(F.col(f), F.col("k_pattern"))
+        c = F.coalesce(c, F.lit(False))
         cond = c if cond is None else (cond | c)
     return cond & (F.col("k_category").isNull() | (F.col("k_category") == F.col("category")))
 
@@ -171,7 +176,7 @@ def _term_matches(keys: DataFrame, contents: DataFrame, fields: list[str]) -> Da
                   Window.partitionBy("k_term", "k_category").orderBy(F.col("_df").asc(), F.col("gram").asc())))
               .filter(F.col("_r") == 1).drop("_r", "_df"))
     candidates = rarest.join(postings, "gram").drop("gram").join(pub, "content_id")
-    via_index = candidates.filter(_match_condition(fields))
+    via_index = candidates.filter(_match_condition(fields, literal=True))
 
     n = other.count()
     if n > MAX_SEARCH_KEYS:

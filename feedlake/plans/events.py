@@ -10,8 +10,8 @@ from feedlake.operators import accounts as acc
 from feedlake.operators import catalog as cat
 from feedlake.operators import events as ev
 from feedlake.operators import stats as st
-from feedlake.plans.common import tables
-from feedlake.plans.maintenance import apply_command_log
+from feedlake.operators import maintenance as mnt
+from feedlake.plans.common import materialize, tables
 from feedlake.plans.recommendations import PERSONALIZED_FEED_SQL, personalized_feed_rows
 from feedlake.session import scratch_path
 
@@ -25,11 +25,12 @@ def route_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
 def publish_interaction_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Interaction events of the command log as (seq, topic, key, value), written to envelope files."""
     contents, interactions, commands = tables(spark, base_dir, "contents", "interactions", "commands")
-    events = apply_command_log(contents, interactions, commands)["events"]
-    messages = ev.interaction_messages(events)
-    ev.publish_events(ev.envelope_rows(messages.join(events.select("seq", "ts"), "seq"), "ts"),
-                      scratch_path(spark, "interaction-events"))
-    return messages
+    outcomes = mnt.replay_commands(interactions, contents, commands)["outcomes"]
+    events = mnt.events_from_outcomes(commands, outcomes)
+    messages = materialize(ev.interaction_messages(events).join(events.select("seq", "ts"), "seq"),
+                           "interaction-messages")
+    ev.publish_events(ev.envelope_rows(messages, "ts"), scratch_path(spark, "interaction-events"))
+    return messages.select("seq", "topic", "key", "value")
 
 
 def encode_new_content(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -65,9 +66,9 @@ def search_and_log(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("ts").alias("timestamp"))
     value = ev.encode_value(["user_id", "query", "category", "results_count"],
                             ev.stable_uuid(F.lit("search-events"), "search_id"), F.col("timestamp"))
-    ev.publish_events(ev.envelope_rows(out.withColumn("value", value), "timestamp"),
-                      scratch_path(spark, "search-events"))
-    return out
+    stored = materialize(out.withColumn("value", value), "search-messages")
+    ev.publish_events(ev.envelope_rows(stored, "timestamp"), scratch_path(spark, "search-events"))
+    return stored.drop("value")
 
 
 def encode_metrics(spark: SparkSession, base_dir: str) -> DataFrame:

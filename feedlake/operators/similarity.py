@@ -17,6 +17,16 @@ from feedlake.operators.ranking import top_k_per
 # Members per salt group of a hot key: a block joins at most this many squared.
 HOT_KEY_ROWS = 2_000
 
+# Hot-key tables up to this many keys are broadcast; larger ones are joined by shuffle.
+MAX_BROADCAST_HOT_KEYS = 1_000_000
+
+
+def _hot_join(df: DataFrame, salts: DataFrame, key: str) -> DataFrame:
+    """Attach each row's salt count (1 for ordinary keys); broadcast only a checked-size hot-key table."""
+    n_hot = salts.count()
+    side = F.broadcast(salts) if n_hot <= MAX_BROADCAST_HOT_KEYS else salts
+    return df.join(side, key, "left").withColumn("_s", F.coalesce("_s", F.lit(1)))
+
 
 def _salts(edges: DataFrame, key: str, hot_rows: int) -> DataFrame:
     """(key, salts) for keys with more than ``hot_rows`` members.
@@ -36,8 +46,7 @@ def co_occurrences(edges: DataFrame, key: str, member: str, hot_rows: int = HOT_
     blocks (g, 0..s-1) and the right copy to blocks (0..s-1, g), so each pair
     meets in exactly one block.
     """
-    salted = (edges.join(F.broadcast(_salts(edges, key, hot_rows)), key, "left")
-              .withColumn("_s", F.coalesce("_s", F.lit(1)))
+    salted = (_hot_join(edges, _salts(edges, key, hot_rows), key)
               .withColumn("_g", F.pmod(F.xxhash64(F.col(member)), F.col("_s")).cast("int")))
     left = salted.select(key, F.col(member).alias("member_a"), F.col("_g").alias("_bi"),
                          F.explode(F.sequence(F.lit(0), F.col("_s") - 1)).alias("_bj"))
@@ -200,9 +209,9 @@ def preference_similarity(users: DataFrame, contents: DataFrame, hot_rows: int =
     tokens = arts.select("content_id", F.explode(F.array_distinct(
         F.concat(F.array("category"), F.col("_tags")))).alias("token"))
     salts = _salts(tokens, "token", hot_rows)
-    t = (tokens.join(F.broadcast(salts), "token", "left").withColumn("_s", F.coalesce("_s", F.lit(1)))
+    t = (_hot_join(tokens, salts, "token")
          .withColumn("_g", F.pmod(F.xxhash64("content_id"), F.col("_s")).cast("int")).drop("_s"))
-    p = (prefs.join(F.broadcast(salts), "token", "left").withColumn("_s", F.coalesce("_s", F.lit(1)))
+    p = (_hot_join(prefs, salts, "token")
          .select("user_id", "token", F.explode(F.sequence(F.lit(0), F.col("_s") - 1)).alias("_g")))
     matches = p.join(t, ["token", "_g"]).groupBy("user_id", "content_id").agg(F.count(F.lit(1)).alias("matches"))
     return matches.join(arts.select("content_id", F.size("_tags").alias("_n")), "content_id").select(

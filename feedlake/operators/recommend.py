@@ -35,7 +35,7 @@ DIFFICULTY_POINTS = 0.3
 FEATURED_POINTS = 0.5
 NOISE_SPAN = 0.1
 
-# Upper bound on distinct (category, difficulty) buckets paired with every user.
+# Upper bound on distinct (category, difficulty) buckets of the catalogue.
 MAX_BUCKETS = 20_000
 
 
@@ -220,20 +220,60 @@ def top_viewed(contents: DataFrame, limit: int = 10) -> DataFrame:
         F.col("rank").cast("int"), "content_id", "view_count")
 
 
+def _feed_lists(bucket_rows):
+    """Ranked lists a user's candidates are drawn from, and how users and articles map to them.
+
+    Within a category a user's personal terms differ only by the difficulty
+    bonus (and tag matches), so a user with preferred level ``p`` sees each
+    category as two lists - its articles of level ``p`` and the rest - and a
+    user without one (or whose level the category lacks) as one list.
+    Returns (list ids, user routes {level -> list ids}, article routes
+    {(category, level) -> list ids}, lookup {(level, category, article level) -> list id}).
+    """
+    levels: dict = {}
+    for r in bucket_rows:
+        levels.setdefault(r["category"], set())
+        if r["difficulty_level"] is not None:
+            levels[r["category"]].add(r["difficulty_level"])
+    ids: dict = {}
+    for c in sorted(levels):
+        ids[("all", c, None)] = len(ids)
+        for d in sorted(levels[c]):
+            ids[("only", c, d)] = len(ids)
+            ids[("minus", c, d)] = len(ids)
+    known = sorted({d for ds in levels.values() for d in ds})
+
+    def list_for(pref, c, d):
+        if pref not in levels[c]:
+            return ids[("all", c, None)]
+        return ids[("only", c, pref)] if d == pref else ids[("minus", c, pref)]
+
+    user_routes = {pref: sorted({list_for(pref, c, d) for c in levels
+                                 for d in (levels[c] | {None})}) for pref in known + [None]}
+    article_routes = {(r["category"], r["difficulty_level"]): sorted(
+        {ids[("all", r["category"], None)]}
+        | ({ids[("only", r["category"], r["difficulty_level"])]} if r["difficulty_level"] is not None else set())
+        | {ids[("minus", r["category"], d)] for d in levels[r["category"]] if d != r["difficulty_level"]})
+        for r in bucket_rows}
+    lookup = {(pref, r["category"], r["difficulty_level"]): list_for(pref, r["category"], r["difficulty_level"])
+              for pref in known + [None] for r in bucket_rows}
+    return len(ids), known, user_routes, article_routes, lookup
+
+
 def personalized_feed(users: DataFrame, contents: DataFrame, interactions: DataFrame, as_of,
                       limit: int = 10, seed: int | None = None) -> DataFrame:
     """Ten unseen published articles per user, scored and diversified across categories.
 
-    Exact without scoring every (user, article) pair.  Within a
-    (category, difficulty) bucket a user's personal terms are the same for
-    every article except tag matches, so the order there is the
-    article-only base order.  The list takes at most ``cap = max(1, limit // 3)``
-    articles per category first, and only reaches deeper when those capped
-    heads hold fewer than ``limit`` articles (known exactly from the user's
-    per-category seen counts) or the user has ``limit`` candidates or fewer.
-    So each user reads, from every bucket, its first
-    ``depth + 1 + seen + matched`` articles by base (``depth`` = cap, or
-    ``limit`` for users who need the deeper list; with noise, every article
+    Exact without scoring every (user, article) pair.  Within a category a
+    user's personal terms differ only by tag matches and the difficulty bonus,
+    so each user sees a category as one or two lists in article-only base
+    order (see ``_feed_lists``).  The feed takes at most
+    ``cap = max(1, limit // 3)`` articles per category first, and only reaches
+    deeper when those capped heads hold fewer than ``limit`` articles (known
+    exactly from the user's per-category seen counts) or the user has
+    ``limit`` candidates or fewer.  So each user reads, from each of its
+    lists, the first ``depth + 1 + seen + matched`` articles (``depth`` = cap,
+    or ``limit`` for users needing the deeper list; with noise, every article
     within the noise span of that cut as well), plus every article matching a
     preferred tag, found by an equi-join.  Users with nothing unseen get the
     most viewed articles, score null.
@@ -252,33 +292,48 @@ def personalized_feed(users: DataFrame, contents: DataFrame, interactions: DataF
         MAX_BUCKETS + 1).collect()
     if len(bucket_rows) > MAX_BUCKETS:
         raise ValueError(f"more than {MAX_BUCKETS} (category, difficulty) buckets")
-    buckets = spark.createDataFrame(
-        [(i, r["category"], r["difficulty_level"]) for i, r in enumerate(bucket_rows)],
-        "bucket_id int, b_category string, b_difficulty string")
-    n_buckets = len(bucket_rows)
+    n_lists, known_levels, user_routes, article_routes, lookup = _feed_lists(bucket_rows)
     n_pub = sum(r["n"] for r in bucket_rows)
     per_category: dict = {}
     for r in bucket_rows:
         per_category[r["category"]] = per_category.get(r["category"], 0) + r["n"]
     capped_total = sum(min(cap, n) for n in per_category.values())
+    # Small lookup tables, all bounded by the taxonomy size.
     cat_sizes = spark.createDataFrame(list(per_category.items()), "category string, cat_n long")
-
-    pub = pub.join(F.broadcast(buckets), (pub["category"] == buckets["b_category"])
-                   & pub["difficulty_level"].eqNullSafe(buckets["b_difficulty"])).drop("b_category", "b_difficulty")
-    ranked = rank_within(pub, ["bucket_id"], [quantize("base").desc(), F.col("content_id").asc()], "brank")
+    art_route = spark.createDataFrame([(c, d, ls) for (c, d), ls in article_routes.items()],
+                                      "r_category string, r_difficulty string, list_ids array<int>")
+    usr_route = spark.createDataFrame([(p, ls) for p, ls in user_routes.items()],
+                                      "r_level string, list_ids array<int>")
+    item_list = spark.createDataFrame([(p, c, d, i) for (p, c, d), i in lookup.items()],
+                                      "r_level string, r_category string, r_difficulty string, list_id int")
+
+    route_level = F.when(F.col("pref_difficulty").isin(known_levels), F.col("pref_difficulty")) if known_levels \
+        else F.lit(None).cast("string")
+    on_lists = (pub.join(F.broadcast(art_route), (pub["category"] == art_route["r_category"])
+                         & pub["difficulty_level"].eqNullSafe(art_route["r_difficulty"]))
+                .select(*[c for c in pub.columns], F.explode("list_ids").alias("list_id")))
+    ranked = rank_within(on_lists, ["list_id"], [quantize("base").desc(), F.col("content_id").asc()], "brank")
     reach = None
     if seed is not None:
         # Noise can lift an article by up to twice its span past the cut, so a cut
         # at rank r must reach every article whose base is within that of rank r.
         span = int(round(2 * NOISE_SPAN * 1e6)) + 1
-        w = Window.partitionBy("bucket_id").orderBy(F.col("_bq").desc()).rangeBetween(
+        w = Window.partitionBy("list_id").orderBy(F.col("_bq").desc()).rangeBetween(
             Window.unboundedPreceding, span)
         reach = (ranked.withColumn("_bq", quantize("base"))
-                 .select("bucket_id", F.col("brank").alias("cut"), F.count(F.lit(1)).over(w).alias("reach")))
+                 .select("list_id", F.col("brank").alias("cut"), F.count(F.lit(1)).over(w).alias("reach")))
 
     seen = interactions.select("user_id", "content_id").distinct()
-    seen_pub = seen.join(pub.select("content_id", "bucket_id", "category"), "content_id")
-    seen_bucket = seen_pub.groupBy("user_id", "bucket_id").agg(F.count(F.lit(1)).alias("seen_b"))
+    seen_pub = seen.join(pub.select("content_id", "category", "difficulty_level"), "content_id")
+
+    def to_list(pairs: DataFrame) -> DataFrame:
+        """(user, article) pairs tagged with the list the article sits in for that user."""
+        j = pairs.join(levels, "user_id").join(
+            F.broadcast(item_list), F.col("_level").eqNullSafe(F.col("r_level"))
+            & (F.col("category") == F.col("r_category"))
+            & F.col("difficulty_level").eqNullSafe(F.col("r_difficulty")))
+        return j.drop("r_level", "r_category", "r_difficulty", "_level")
+
     # Per user: candidates left, and how many articles the capped category heads hold.
     seen_cat = (seen_pub.groupBy("user_id", "category").agg(F.count(F.lit(1)).alias("seen_c"))
                 .join(F.broadcast(cat_sizes), "category")
@@ -289,44 +344,46 @@ def personalized_feed(users: DataFrame, contents: DataFrame, interactions: DataF
                  .withColumn("_n_cand", F.lit(n_pub) - F.coalesce("seen_total", F.lit(0)))
                  .withColumn("_capped", F.lit(capped_total) - F.coalesce("_lost", F.lit(0)))
                  .withColumn("_depth", F.when((F.col("_n_cand") <= limit) | (F.col("_capped") < limit),
-                                              F.lit(limit)).otherwise(F.lit(cap))))
+                                              F.lit(limit)).otherwise(F.lit(cap)))
+                 .withColumn("_level", route_level))
     # One row per user, read three times below: stored once in the checkpoint folder.
     checkpoint_root(spark)
     user_side = user_side.checkpoint(eager=True)
+    levels = user_side.select("user_id", "_level")
+    seen_list = to_list(seen_pub).groupBy("user_id", "list_id").agg(F.count(F.lit(1)).alias("seen_b"))
 
-    # Articles carrying a preferred tag (their personal terms differ within the bucket).
-    tag_hits = (profiles.select("user_id", F.explode("prefs").alias("token"))
-                .join(pub.select("content_id", "bucket_id", F.explode(F.array_distinct("tags")).alias("token")),
-                      "token")
-                .select("user_id", "content_id", "bucket_id").distinct())
-    tag_bucket = tag_hits.groupBy("user_id", "bucket_id").agg(F.count(F.lit(1)).alias("tag_b"))
+    # Articles carrying a preferred tag (their personal terms differ within the list).
+    tag_hits = (user_side.select("user_id", F.explode("prefs").alias("token"))
+                .join(pub.select("content_id", "category", "difficulty_level",
+                                 F.explode(F.array_distinct("tags")).alias("token")), "token")
+                .select("user_id", "content_id", "category", "difficulty_level").distinct())
+    tag_list = to_list(tag_hits).groupBy("user_id", "list_id").agg(F.count(F.lit(1)).alias("tag_b"))
 
     carried = ["user_id", "prefs", "pref_difficulty", "_n_cand"]
-    per_bucket = (user_side.select(*carried, "_depth",
-                                   F.explode(F.sequence(F.lit(0), F.lit(n_buckets - 1))).alias("bucket_id"))
-                  .join(seen_bucket, ["user_id", "bucket_id"], "left")
-                  .join(tag_bucket, ["user_id", "bucket_id"], "left")
-                  .withColumn("depth", F.col("_depth") + 1 + F.coalesce("seen_b", F.lit(0))
-                              + F.coalesce("tag_b", F.lit(0))))
+    per_list = (user_side.join(F.broadcast(usr_route), F.col("_level").eqNullSafe(F.col("r_level")))
+                .select(*carried, "_depth", F.explode("list_ids").alias("list_id"))
+                .join(seen_list, ["user_id", "list_id"], "left")
+                .join(tag_list, ["user_id", "list_id"], "left")
+                .withColumn("depth", F.col("_depth") + 1 + F.coalesce("seen_b", F.lit(0))
+                            + F.coalesce("tag_b", F.lit(0))))
     if reach is not None:
-        per_bucket = (per_bucket.join(reach, (per_bucket["bucket_id"] == reach["bucket_id"])
-                                      & (per_bucket["depth"] == reach["cut"]), "left")
-                      .select(per_bucket["*"], F.greatest("depth", F.coalesce("reach", "depth")).alias("_d"))
-                      .drop("depth").withColumnRenamed("_d", "depth"))
-    wanted = per_bucket.select(*carried, "bucket_id",
-                               F.explode(F.sequence(F.lit(1), F.col("depth"))).alias("brank"))
+        per_list = (per_list.join(reach, (per_list["list_id"] == reach["list_id"])
+                                  & (per_list["depth"] == reach["cut"]), "left")
+                    .select(per_list["*"], F.greatest("depth", F.coalesce("reach", "depth")).alias("_d"))
+                    .drop("depth").withColumnRenamed("_d", "depth"))
+    wanted = per_list.select(*carried, "list_id", F.explode(F.sequence(F.lit(1), F.col("depth"))).alias("brank"))
     item_cols = ["content_id", "category", "tags", "difficulty_level", "engagement_part", "recency_part",
                  "featured_part"]
-    # The head of every bucket is read by every user: broadcast it (its size is buckets x (limit + 1))
-    # rather than shuffling all users onto a few hot (bucket, rank) keys.
+    # The head of every list is read by every user: broadcast it (its size is lists x (limit + 1))
+    # rather than shuffling all users onto a few hot (list, rank) keys.
     shallow = limit + 1
-    head = F.broadcast(ranked.filter(F.col("brank") <= shallow).select("bucket_id", "brank", *item_cols))
-    deep = ranked.filter(F.col("brank") > shallow).select("bucket_id", "brank", *item_cols)
-    from_head = wanted.filter(F.col("brank") <= shallow).join(head, ["bucket_id", "brank"])
-    from_deep = wanted.filter(F.col("brank") > shallow).join(deep, ["bucket_id", "brank"])
-    from_tags = (tag_hits.join(user_side.select(*carried), "user_id")
+    head = F.broadcast(ranked.filter(F.col("brank") <= shallow).select("list_id", "brank", *item_cols))
+    deep = ranked.filter(F.col("brank") > shallow).select("list_id", "brank", *item_cols)
+    from_head = wanted.filter(F.col("brank") <= shallow).join(head, ["list_id", "brank"])
+    from_deep = wanted.filter(F.col("brank") > shallow).join(deep, ["list_id", "brank"])
+    from_tags = (tag_hits.select("user_id", "content_id").join(user_side.select(*carried), "user_id")
                  .join(pub.select(*item_cols), "content_id"))
-    # Bucket heads minus seen and tag-matched articles, plus unseen tag matches: each pair once.
+    # List heads minus seen and tag-matched articles, plus unseen tag matches: each pair once.
     pair = ["user_id", "content_id"]
     skip = seen.unionByName(tag_hits.select(*pair))
     cands = (from_head.select(*carried, *item_cols).unionByName(from_deep.select(*carried, *item_cols))

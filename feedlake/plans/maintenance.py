@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.columns import decode_json_list, encode_json_list
 from feedlake.operators import accounts as acc
+from feedlake.operators import events as ev
 from feedlake.operators import maintenance as mnt
 from feedlake.plans.common import materialize, tables
+from feedlake.session import scratch_path
 from feedlake.plans.recommendations import json_list_sql
 
 REPLAY_BATCHES = 10
@@ -132,6 +134,9 @@ def apply_interaction_commands(spark: SparkSession, base_dir: str) -> DataFrame:
     out = apply_command_log(contents, interactions, commands)
     materialize(out["contents"], "contents")
     materialize(out["outcomes"], "command-outcomes")
+    events = out["events"]
+    messages = ev.interaction_messages(events).join(events.select("seq", "ts"), "seq")
+    ev.publish_events(ev.envelope_rows(messages, "ts"), scratch_path(spark, "interaction-events"))
     return materialize(out["interactions"], "interactions")
 
 
@@ -186,10 +191,19 @@ def batched_command_replay(spark: SparkSession, base_dir: str) -> DataFrame:
 def register_users(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accepted signups as new users; stores the users snapshot with them appended."""
     users, signups = tables(spark, base_dir, "users", "signups")
-    new = acc.register_users(users, signups)
+    new = materialize(acc.register_users(users, signups), "new-users")
     materialize(acc.signup_outcomes(users, signups).select("seq", "accepted", "reject_reason"), "signup-outcomes")
     appended = users.unionByName(new.withColumn("preferences", encode_json_list("preferences")))
     materialize(appended, "users")
+    payload = new.select("user_id", F.lit("signup").alias("event_type"), "email", "name",
+                         F.coalesce("preferences", F.array().cast("array<string>")).alias("preferences"),
+                         "created_at")
+    signup_events = payload.select(
+        F.lit("user-events").alias("topic"), F.col("user_id").cast("string").alias("key"), "created_at",
+        ev.encode_value(["user_id", "event_type", "email", "name", "preferences"],
+                        ev.stable_uuid(F.lit("user-events"), F.lit("signup"), "user_id"), F.col("created_at"))
+        .alias("value"))
+    ev.publish_events(ev.envelope_rows(signup_events, "created_at"), scratch_path(spark, "user-events"))
     return new
 
 

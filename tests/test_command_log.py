@@ -11,10 +11,15 @@ TYPES = {"view", "like", "dislike", "favorite", "share", "bookmark"}
 
 
 def sequential_model(contents, interactions, commands):
-    """Apply commands one by one to a dict keyed by (user, content, type)."""
+    """Apply commands one by one to a dict keyed by (user, content, type), walking both counters."""
     published = {c["content_id"] for c in contents if c["is_published"]}
     state = {(r["user_id"], r["content_id"], r["interaction_type"]): dict(r) for r in interactions}
     outcomes = {}
+    views = {c["content_id"]: c["view_count"] or 0 for c in contents}
+    likes = {c["content_id"]: c["like_count"] or 0 for c in contents}
+
+    def like_step(cid, step):
+        likes[cid] = max(0, likes[cid] + step)
     for c in sorted(commands, key=lambda r: r["seq"]):
         op, seq, ts = c["op"], c["seq"], c["ts"]
         if op in ("read", "upsert", "toggle"):
@@ -34,6 +39,8 @@ def sequential_model(contents, interactions, commands):
                 continue
         fresh = dict(interaction_id=seq, user_id=c["user_id"], content_id=c["content_id"],
                      interaction_type=c["interaction_type"], rating=None, duration=None, created_at=ts, updated_at=ts)
+        if op == "read" or (op == "upsert" and c["interaction_type"] == "view"):
+            views[c["content_id"]] += 1
         if op == "read":
             outcomes[seq] = ("counted", None)
             if c["user_id"] is not None:
@@ -42,6 +49,8 @@ def sequential_model(contents, interactions, commands):
                     state[key] = dict(fresh, interaction_type="view")
         elif op == "upsert":
             key = (c["user_id"], c["content_id"], c["interaction_type"])
+            if key[2] == "like":
+                like_step(key[1], 1)
             if key in state:
                 row = state[key]
                 outcomes[seq] = ("updated", None)
@@ -62,6 +71,8 @@ def sequential_model(contents, interactions, commands):
             else:
                 state[key] = fresh
                 outcomes[seq] = ("added", None)
+            if key[2] == "like":
+                like_step(key[1], -1 if outcomes[seq][0] == "removed" else 1)
         else:
             if c["interaction_id"] is not None:
                 hit = [k for k, r in state.items()
@@ -70,11 +81,13 @@ def sequential_model(contents, interactions, commands):
                 k = (c["user_id"], c["content_id"], c["interaction_type"])
                 hit = [k] if k in state else []
             if hit:
+                if hit[0][2] == "like":
+                    like_step(hit[0][1], -1)
                 del state[hit[0]]
                 outcomes[seq] = ("deleted", None)
             else:
                 outcomes[seq] = ("rejected", "not_found")
-    return state, outcomes
+    return state, outcomes, views, likes
 
 
 def _rows(df):
@@ -89,12 +102,16 @@ def test_replay_equals_the_sequential_model(spark, scale):
         interactions = interactions.dropDuplicates(["user_id", "content_id", "interaction_type"]).dropDuplicates(
             ["interaction_id"])
         contents = contents.dropDuplicates(["content_id"])
-    state, outcomes = sequential_model(_rows(contents), _rows(interactions), _rows(commands))
+    state, outcomes, want_views, want_likes = sequential_model(_rows(contents), _rows(interactions), _rows(commands))
     out = mnt.replay_commands(interactions, contents, commands)
     got = {(r.user_id, r.content_id, r.interaction_type): r.asDict() for r in out["snapshot"].collect()}
     assert got == state
     got_out = {r.seq: (r.outcome, r.reject_reason) for r in out["outcomes"].collect()}
     assert got_out == outcomes
+    views = {r.content_id: r.view_count for r in mnt.view_counters(contents, commands).collect()}
+    likes = {r.content_id: r.like_count for r in mnt.like_counters(contents, out["like_deltas"]).collect()}
+    assert views == want_views
+    assert likes == want_likes
 
 
 def test_ten_batches_equal_one_pass(spark):

@@ -12,7 +12,7 @@ from feedlake.sources.tables import read_table
 # Fixed evaluation time of the scheduled reports (replaces the wall clock).
 AS_OF = _dt.datetime(2026, 4, 1, tzinfo=_dt.timezone.utc)
 
-# The same instant as SQL text for the reference queries.
+# The same instant as SQL text, for the SQL statements of the jobs.
 AS_OF_SQL = "TIMESTAMPTZ '2026-04-01 00:00:00+00'"
 
 
@@ -25,7 +25,7 @@ def tables(spark: SparkSession, base_dir: str, *names: str) -> tuple[DataFrame,
 def materialize(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
 
-    Used where a job's contract is to store a table; it also cuts lineage so
+    Used where a job's purpose includes storing a table; it also cuts lineage so
     later stages restart from the stored table if executors are lost.
     """
     path = scratch_path(df.sparkSession, name)

@@ -54,3 +54,20 @@ def test_noisy_feed_equals_scoring_every_pair(spark):
     assert users_with_rows == profiles.count()
     want = sorted(map(tuple, feed.collect()))
     assert got == want
+
+
+def test_floored_like_walk_across_seq_ranges(spark, monkeypatch):
+    from feedlake.operators import maintenance as mnt
+    from tests.builders import article, table
+
+    monkeypatch.setattr(mnt, "WALK_CHUNK_BITS", 2)
+    rng = random.Random(3)
+    starts = {1: 0, 2: 3, 3: 1}
+    deltas = [(seq, rng.choice([1, 2, 3]), rng.choice([-1, -1, 1])) for seq in range(1, 80)]
+    contents = table(spark, "contents", [article(c, likes=n) for c, n in starts.items()] + [article(4, likes=5)])
+    got = {r.content_id: r.like_count for r in mnt.like_counters(
+        contents, spark.createDataFrame(deltas, "seq long, content_id long, like_delta int")).collect()}
+    want = dict(starts, **{4: 5})
+    for _, cid, step in deltas:
+        want[cid] = max(0, want[cid] + step)
+    assert got == want

@@ -67,7 +67,7 @@ def test_floored_like_walk_across_seq_ranges(spark, monkeypatch):
     contents = table(spark, "contents", [article(c, likes=n) for c, n in starts.items()] + [article(4, likes=5)])
     got = {r.content_id: r.like_count for r in mnt.like_counters(
         contents, spark.createDataFrame(deltas, "seq long, content_id long, like_delta int")).collect()}
-    want = dict(starts, **{4: 5})
+    want = {**starts, 4: 5}
     for _, cid, step in deltas:
         want[cid] = max(0, want[cid] + step)
     assert got == want

@@ -61,7 +61,7 @@ WITH v AS (
          CASE WHEN json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT' THEN decode(value) END AS j
   FROM envelopes WHERE topic IN ('content-views', 'content-reactions', 'user-interactions')
 ), r AS (
-  SELECT topic, time_bucket(INTERVAL 5 MINUTE, "timestamp", TIMESTAMPTZ '1970-01-01 00:00:00+00') AS ws,
+  SELECT topic, time_bucket(INTERVAL 5 MINUTE, "timestamp" AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS ws,
          TRY_CAST(json_extract(j, '$.user_id') AS BIGINT) AS user_id,
          TRY_CAST(json_extract(j, '$.content_id') AS BIGINT) AS content_id
   FROM v
@@ -119,7 +119,7 @@ def _json_field_sql(name: str, kind: str) -> str:
         return (f"CASE WHEN json_type(j, {path}) = 'ARRAY' "
                 f"THEN CAST(json_extract_string(j, '$.{name}[*]') AS VARCHAR[]) END")
     if kind == "time":
-        return f"CAST(TRY_CAST(json_extract_string(j, {path}) AS TIMESTAMP) AS TIMESTAMPTZ)"
+        return f"(TRY_CAST(json_extract_string(j, {path}) AS TIMESTAMP) AT TIME ZONE 'UTC')"
     return f"json_extract_string(j, {path})"
 
 
@@ -134,7 +134,7 @@ v AS (
 
 def _ingest_sql(topic: str, fields: list[tuple[str, str]], date_field: str) -> str:
     cols = ",\n       ".join(f"{_json_field_sql(n, k)} AS {n}" for n, k in fields)
-    date = _json_field_sql(date_field, "time")
+    date = f"TRY_CAST(json_extract_string(j, '$.{date_field}') AS TIMESTAMP)"
     return f"""
 WITH {ENVELOPE_CTE}
 SELECT topic, "partition", "offset",

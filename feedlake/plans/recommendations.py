@@ -30,7 +30,7 @@ WITH w AS (
                                    WHEN 'favorite' THEN 3e0 WHEN 'share' THEN 4e0 END) AS score
   FROM interactions
   WHERE interaction_type IN ('view', 'like', 'favorite', 'share')
-    AND created_at >= TIMESTAMPTZ '2026-04-01 00:00:00+00' - INTERVAL 7 DAY
+    AND created_at >= TIMESTAMPTZ '2026-03-25 00:00:00+00'
   GROUP BY content_id
 ), r AS (
   SELECT content_id, score, row_number() OVER (ORDER BY score DESC, content_id) AS rank
@@ -170,7 +170,7 @@ WITH w AS (
                                      WHEN 'favorite' THEN 3e0 WHEN 'bookmark' THEN 2.5e0 END) AS weight
   FROM interactions i JOIN contents c USING (content_id)
   WHERE i.interaction_type IN ('view', 'like', 'favorite', 'bookmark')
-    AND i.created_at >= TIMESTAMPTZ '2026-04-01 00:00:00+00' - INTERVAL 30 DAY
+    AND i.created_at >= TIMESTAMPTZ '2026-03-02 00:00:00+00'
   GROUP BY i.user_id, c.category
 )
 SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY weight DESC, category) AS INTEGER) AS rank,
@@ -198,7 +198,7 @@ WITH j AS (
          CASE i.interaction_type WHEN 'view' THEN 1e0 ELSE 3e0 END AS weight
   FROM interactions i JOIN contents c USING (content_id)
   WHERE i.interaction_type IN ('view', 'like', 'favorite')
-    AND i.created_at >= TIMESTAMPTZ '2026-04-01 00:00:00+00' - INTERVAL 30 DAY
+    AND i.created_at >= TIMESTAMPTZ '2026-03-02 00:00:00+00'
 ), t AS (
   SELECT user_id, 'category' AS kind, category AS token, weight FROM j
   UNION ALL

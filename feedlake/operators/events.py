@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.functions.columns import iso_micros_text
+from feedlake.functions.columns import col_or_name, iso_micros_text
 
 SOURCE = "feed-api"
 INTERACTION_PAYLOAD = ["user_id", "content_id", "interaction_type", "duration", "rating", "session_id"]
@@ -19,8 +19,8 @@ INTERACTION_PAYLOAD = ["user_id", "content_id", "interaction_type", "duration",
 
 def stable_uuid(*parts) -> F.Column:
     """UUID-shaped text hashed from the given columns: identical on every rerun."""
-    h = F.sha2(F.concat_ws("\u0001", *[F.coalesce(F.col(p).cast("string") if isinstance(p, str) else p.cast("string"),
-                                                  F.lit("\u0000")) for p in parts]), 256)
+    cols = [col_or_name(p).cast("string") for p in parts]
+    h = F.sha2(F.concat_ws("\u0001", *[F.coalesce(c, F.lit("\u0000")) for c in cols]), 256)
     return F.concat_ws("-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.substring(h, 13, 4),
                        F.substring(h, 17, 4), F.substring(h, 21, 12))
 

@@ -257,3 +257,12 @@ def test_malformed_event_is_kept_and_flagged(spark):
     row = ps.ingest_content_views(env).first()
     assert (row.user_id, row.year, row.month, row.day) == (None, None, None, None)
     assert ps.parse_events(env).first().is_corrupt
+
+
+def test_paginate_numbers_pages_per_key(spark):
+    from feedlake.operators.ranking import paginate
+    df = spark.createDataFrame([(1, i) for i in range(5)] + [(2, 0)], "k long, v long")
+    rows = paginate(df, ["k"], [F.col("v").asc()], per_page=2).orderBy("k", "rank").collect()
+    assert [(r.k, r["rank"], r.page, r.total, r.pages) for r in rows] == [
+        (1, 1, 1, 5, 3), (1, 2, 1, 5, 3), (1, 3, 2, 5, 3), (1, 4, 2, 5, 3), (1, 5, 3, 5, 3), (2, 1, 1, 1, 1)]
+    assert paginate(df, [], [F.col("k").asc(), F.col("v").asc()], per_page=0).first().pages == 1

@@ -75,14 +75,21 @@ def publish_events(envelopes: DataFrame, path: str, retries: int = 3) -> None:
 
     The write is idempotent (overwrite of one path) and each message's
     event_id is derived from its identity, so a retry republishes identical
-    messages.  Against Kafka the same rows go to ``format("kafka")`` with
-    ``kafka.acks=all`` and ``kafka.retries``; this build writes envelope files
+    messages.  A ``kafka://host:port`` path sends the rows to each row's
+    topic with ``acks=all``, the retry count and one request in flight (needs
+    the spark-sql-kafka package); any other path gets envelope Parquet
     partitioned by topic.
     """
     last = None
     for _ in range(retries + 1):
         try:
-            envelopes.write.mode("overwrite").partitionBy("topic").parquet(path)
+            if path.startswith("kafka://"):
+                (envelopes.select("key", "value", "topic").write.format("kafka")
+                 .option("kafka.bootstrap.servers", path[len("kafka://"):])
+                 .option("kafka.acks", "all").option("kafka.retries", str(retries))
+                 .option("kafka.max.in.flight.requests.per.connection", "1").save())
+            else:
+                envelopes.write.mode("overwrite").partitionBy("topic").parquet(path)
             return
         except Exception as exc:
             last = exc

@@ -12,7 +12,8 @@ from feedlake.operators import events as ev
 from feedlake.operators import stats as st
 from feedlake.operators import maintenance as mnt
 from feedlake.plans.common import materialize, tables
-from feedlake.plans.recommendations import PERSONALIZED_FEED_SQL, personalized_feed_rows
+from feedlake.plans.maintenance import REGISTER_USERS_SQL
+from feedlake.plans.recommendations import PERSONALIZED_FEED_SQL, json_list_sql, personalized_feed_rows
 from feedlake.session import scratch_path
 
 
@@ -22,6 +23,23 @@ def route_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
     return ev.route_interactions(interactions)
 
 
+def stable_uuid_sql(*parts: str) -> str:
+    """The hashed message ids of ``stable_uuid`` in SQL: SHA-256 of the parts joined by chr(1)."""
+    joined = " || chr(1) || ".join(f"coalesce(CAST({p} AS VARCHAR), chr(0))" for p in parts)
+    h = f"sha256({joined})"
+    return (f"(substr({h}, 1, 8) || '-' || substr({h}, 9, 4) || '-' || substr({h}, 13, 4) || '-' "
+            f"|| substr({h}, 17, 4) || '-' || substr({h}, 21, 12))")
+
+
+ROUTE_INTERACTIONS_SQL = f"""
+SELECT CASE WHEN interaction_type = 'view' THEN 'content-views'
+            WHEN interaction_type IN ('like', 'dislike') THEN 'content-reactions' ELSE 'user-interactions' END AS topic,
+       CAST(user_id AS VARCHAR) AS key, user_id, content_id, interaction_type, duration, rating,
+       {stable_uuid_sql("'session'", "interaction_id")} AS session_id, created_at AS timestamp
+FROM interactions
+"""
+
+
 def publish_interaction_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Interaction events of the command log as (seq, topic, key, value), written to envelope files."""
     contents, interactions, commands = tables(spark, base_dir, "contents", "interactions", "commands")
@@ -39,6 +57,14 @@ def encode_new_content(spark: SparkSession, base_dir: str) -> DataFrame:
     return ev.encode_new_content(contents, decode_json_list("tags"))
 
 
+ENCODE_NEW_CONTENT_SQL = f"""
+SELECT 'new-content' AS topic, CAST(content_id AS VARCHAR) AS key, content_id, title, category, author,
+       {json_list_sql('tags')} AS tags, difficulty_level, created_at,
+       {stable_uuid_sql("'new-content'", "content_id")} AS event_id
+FROM contents
+"""
+
+
 def encode_user_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accepted signups and counted logins as user-events keyed by user."""
     users, signups, logins = tables(spark, base_dir, "users", "signups", "logins")
@@ -55,6 +81,30 @@ def encode_user_events(spark: SparkSession, base_dir: str) -> DataFrame:
         "event_type", "email", "name", "preferences", "timestamp")
 
 
+ENCODE_USER_EVENTS_SQL = f"""
+WITH signup AS ({REGISTER_USERS_SQL}),
+a AS (
+  SELECT seq, ts, lower(regexp_replace(email, '^[ \\t\\n\\r\\f\\x0B]+|[ \\t\\n\\r\\f\\x0B]+$', '', 'g')) AS e
+  FROM logins WHERE succeeded
+),
+login AS (
+  SELECT a.seq, u.user_id, 'login' AS event_type, u.email, u.name, {json_list_sql('u.preferences')} AS preferences,
+         a.ts AS "timestamp"
+  FROM a JOIN users u ON u.email = a.e
+  WHERE u.is_active AND regexp_full_match(a.e, '^[a-z0-9._%+-]+@[a-z0-9.-]+\\.[a-z]{{2,}}$')
+),
+e AS (
+  SELECT user_id AS seq, user_id, 'signup' AS event_type, email, name,
+         coalesce(preferences, CAST([] AS VARCHAR[])) AS preferences, created_at AS "timestamp"
+  FROM signup
+  UNION ALL SELECT * FROM login
+)
+SELECT 'user-events' AS topic, CAST(user_id AS VARCHAR) AS key, seq, user_id, event_type, email, name, preferences,
+       "timestamp"
+FROM e
+"""
+
+
 def search_and_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accepted searches with their hit counts as search events; written to envelope files."""
     contents, searches = tables(spark, base_dir, "contents", "searches")

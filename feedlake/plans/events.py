@@ -11,6 +11,7 @@ from feedlake.operators import catalog as cat
 from feedlake.operators import events as ev
 from feedlake.operators import stats as st
 from feedlake.operators import maintenance as mnt
+from feedlake.plans.catalog import SEARCH_KEYS_CTE
 from feedlake.plans.common import materialize, tables
 from feedlake.plans.maintenance import REGISTER_USERS_SQL
 from feedlake.plans.recommendations import PERSONALIZED_FEED_SQL, json_list_sql, personalized_feed_rows
@@ -121,6 +122,14 @@ def search_and_log(spark: SparkSession, base_dir: str) -> DataFrame:
     return stored.drop("value")
 
 
+SEARCH_AND_LOG_SQL = f"""
+WITH {SEARCH_KEYS_CTE}
+SELECT s.search_id, 'search-events' AS topic, CAST(s.user_id AS VARCHAR) AS key, s.user_id, s.term AS query,
+       s.category, (SELECT count(*) FROM m WHERE m.search_id = s.search_id) AS results_count, s.ts AS "timestamp"
+FROM s WHERE s.accepted
+"""
+
+
 def encode_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """The nine platform counts as analytics-metrics events without a key."""
     users, contents, interactions = tables(spark, base_dir, "users", "contents", "interactions")

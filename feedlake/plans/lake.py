@@ -176,3 +176,26 @@ SELECT topic, "partition", "offset", "timestamp" AS kafka_timestamp, decode("key
        j IS NULL AS is_corrupt
 FROM v
 """
+
+
+TOPIC_WINDOW_METRICS_SQL = f"""
+WITH w AS ({WINDOW_METRICS_SQL})
+SELECT w.*, year(window_start AT TIME ZONE 'UTC') AS year, month(window_start AT TIME ZONE 'UTC') AS month,
+       day(window_start AT TIME ZONE 'UTC') AS day
+FROM w
+WHERE window_end <= (SELECT max("timestamp") FROM envelopes
+                     WHERE topic IN ('content-views', 'content-reactions', 'user-interactions')) - INTERVAL 10 MINUTE
+"""
+
+LAKE_INGEST_SQL = f"""
+WITH {ENVELOPE_CTE},
+d AS (
+  SELECT topic, "partition", "offset", j IS NOT NULL AS parse_ok,
+         TRY_CAST(json_extract_string(j, CASE WHEN topic = 'new-content' THEN '$.created_at' ELSE '$.timestamp' END)
+                  AS TIMESTAMP) AS t
+  FROM v WHERE topic IN ('content-views', 'content-reactions', 'user-interactions', 'new-content', 'user-events',
+                         'search-events')
+)
+SELECT topic AS sink, topic, "partition", "offset", parse_ok, year(t) AS year, month(t) AS month, day(t) AS day
+FROM d
+"""

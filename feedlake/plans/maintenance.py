@@ -425,3 +425,44 @@ def apply_content_edits(spark: SparkSession, base_dir: str) -> DataFrame:
     materialize(out["outcomes"], "edit-outcomes")
     materialize(out["interactions"], "interactions")
     return materialize(out["contents"], "contents").withColumn("tags", decode_json_list("tags"))
+
+
+_FIELD_AGGS = ", ".join(
+    f"arg_max({{'v': json_extract_string(j, '$.{f}')}}, seq) FILTER (WHERE json_exists(j, '$.{f}')) AS {f}"
+    for f in acc.CONTENT_PATCH_FIELDS)
+
+APPLY_CONTENT_EDITS_SQL = f"""
+WITH ins AS ({INSERT_CONTENTS_SQL}),
+cat AS (
+  SELECT content_id, title, excerpt, body, author, category, {json_list_sql('tags')} AS tags, image_url, external_url,
+         duration, difficulty_level, is_published, is_featured, view_count, like_count, created_at, updated_at,
+         published_at, CAST(NULL AS BIGINT) AS born
+  FROM contents
+  UNION ALL SELECT ins.*, ins.content_id AS born FROM ins
+),
+del AS (
+  SELECT d.content_id, min(d.seq) AS gone FROM content_edits d JOIN cat USING (content_id)
+  WHERE d.op = 'delete' AND (cat.born IS NULL OR d.seq > cat.born) GROUP BY d.content_id
+),
+e AS (
+  SELECT m.*, CASE WHEN json_valid(m.body) AND json_type(m.body) = 'OBJECT' THEN m.body END AS j
+  FROM content_edits m WHERE m.op = 'patch'
+),
+ok AS (
+  SELECT e.* FROM e JOIN cat USING (content_id) LEFT JOIN del USING (content_id)
+  WHERE e.j IS NOT NULL AND len(json_keys(e.j)) > 0
+    AND NOT (json_exists(e.j, '$.title') AND json_extract_string(e.j, '$.title') IS NULL)
+    AND NOT (json_exists(e.j, '$.category') AND json_extract_string(e.j, '$.category') IS NULL)
+    AND (cat.born IS NULL OR e.seq > cat.born) AND (del.gone IS NULL OR e.seq < del.gone)
+),
+p AS (SELECT content_id, max(ts) AS ts, {_FIELD_AGGS} FROM ok GROUP BY content_id)
+SELECT c.content_id, {_patched_sql('title', 'title')}, {_patched_sql('excerpt', 'excerpt')},
+       {_patched_sql('content', 'body')}, {_patched_sql('author', 'author')}, {_patched_sql('category', 'category')},
+       c.tags, {_patched_sql('image_url', 'image_url')},
+       {_patched_sql('external_url', 'external_url')}, {_patched_sql('duration', 'duration', 'int')},
+       {_patched_sql('difficulty_level', 'difficulty_level')}, {_patched_sql('is_published', 'is_published', 'bool')},
+       {_patched_sql('is_featured', 'is_featured', 'bool')}, c.view_count, c.like_count, c.created_at,
+       coalesce(p.ts, c.updated_at) AS updated_at, c.published_at
+FROM cat c LEFT JOIN p USING (content_id)
+WHERE c.content_id NOT IN (SELECT content_id FROM del)
+"""

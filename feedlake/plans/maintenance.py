@@ -466,3 +466,65 @@ SELECT c.content_id, {_patched_sql('title', 'title')}, {_patched_sql('excerpt',
 FROM cat c LEFT JOIN p USING (content_id)
 WHERE c.content_id NOT IN (SELECT content_id FROM del)
 """
+
+
+# (field, condition for a patch to set it, value it sets, stored value) for profile patches.
+_PATCH_FIELDS = [
+    ("name", "json_exists(j, '$.name') AND (mode = 'admin' OR {trim} <> '')",
+     "{trim}", "u.name"),
+    ("preferences", "json_type(j, '$.preferences') = 'ARRAY'",
+     "CAST(json_extract_string(j, '$.preferences[*]') AS VARCHAR[])", json_list_sql("u.preferences")),
+    ("avatar", "mode <> 'admin' AND json_exists(j, '$.avatar')", "json_extract_string(j, '$.avatar')", "u.avatar"),
+    ("is_active", "mode = 'admin' AND json_exists(j, '$.is_active')",
+     _truthy_sql("json_extract_string(j, '$.is_active')"), "u.is_active"),
+    ("is_admin", "mode = 'admin' AND json_exists(j, '$.is_admin')",
+     _truthy_sql("json_extract_string(j, '$.is_admin')"), "u.is_admin"),
+]
+_TRIM_NAME = "regexp_replace(json_extract_string(j, '$.name'), '^[ \\t\\n\\r\\f\\x0B]+|[ \\t\\n\\r\\f\\x0B]+$', '', 'g')"
+
+
+def _patch_field_ctes() -> str:
+    parts = []
+    for f, cond, value, stored in _PATCH_FIELDS:
+        cond, value = cond.replace("{trim}", _TRIM_NAME), value.replace("{trim}", _TRIM_NAME)
+        parts.append(f"""s_{f} AS (
+  SELECT ok.user_id, ok.seq, ok.ts, ok.mode, {value} AS v, {stored} AS stored
+  FROM ok JOIN users u USING (user_id) WHERE {cond}
+),
+c_{f} AS (
+  SELECT *, CASE WHEN row_number() OVER (PARTITION BY user_id ORDER BY seq) = 1 THEN stored
+                 ELSE lag(v) OVER (PARTITION BY user_id ORDER BY seq) END IS DISTINCT FROM v AS changed
+  FROM s_{f}
+),
+l_{f} AS (SELECT user_id, arg_max({{'v': v}}, seq) AS last FROM s_{f} GROUP BY user_id)""")
+    return ",\n".join(parts)
+
+
+APPLY_USER_PATCHES_SQL = f"""
+WITH e AS (
+  SELECT p.*, CASE WHEN json_valid(p.patch) AND json_type(p.patch) = 'OBJECT' THEN p.patch END AS j
+  FROM user_patches p
+), ok AS (
+  SELECT * FROM e
+  WHERE user_id IN (SELECT user_id FROM users) AND j IS NOT NULL AND len(json_keys(j)) > 0
+    AND NOT (json_exists(j, '$.name') AND json_extract_string(j, '$.name') IS NULL)
+),
+{_patch_field_ctes()},
+ch AS (
+  {" UNION ALL ".join(f"SELECT seq FROM c_{f} WHERE changed" for f, *_ in _PATCH_FIELDS)}
+),
+st AS (
+  SELECT user_id, max(ts) AS ts FROM ok WHERE mode = 'admin' OR seq IN (SELECT seq FROM ch) GROUP BY user_id
+)
+SELECT u.user_id,
+       CASE WHEN l_name.last IS NOT NULL THEN l_name.last.v ELSE u.name END AS name,
+       CASE WHEN l_preferences.last IS NOT NULL THEN l_preferences.last.v ELSE {json_list_sql('u.preferences')} END
+         AS preferences,
+       CASE WHEN l_avatar.last IS NOT NULL THEN l_avatar.last.v ELSE u.avatar END AS avatar,
+       CASE WHEN l_is_active.last IS NOT NULL THEN l_is_active.last.v ELSE u.is_active END AS is_active,
+       CASE WHEN l_is_admin.last IS NOT NULL THEN l_is_admin.last.v ELSE u.is_admin END AS is_admin,
+       coalesce(st.ts, u.updated_at) AS updated_at
+FROM users u
+LEFT JOIN l_name USING (user_id) LEFT JOIN l_preferences USING (user_id) LEFT JOIN l_avatar USING (user_id)
+LEFT JOIN l_is_active USING (user_id) LEFT JOIN l_is_admin USING (user_id) LEFT JOIN st USING (user_id)
+"""

@@ -17,8 +17,10 @@ def _published_ids(contents: DataFrame) -> DataFrame:
     return contents.filter(F.col("is_published")).select("content_id")
 
 
-def user_activity(interactions: DataFrame, contents: DataFrame) -> DataFrame:
-    """Every user's interactions newest first, with the article's title and category."""
+def user_activity(interactions: DataFrame, contents: DataFrame, type_: str | None = None) -> DataFrame:
+    """Every user's interactions (optionally of one type) newest first, with the article's title and category."""
+    if type_ is not None:
+        interactions = interactions.filter(F.col("interaction_type") == type_)
     ranked = rank_within(interactions.select("user_id", "interaction_id", "content_id", "interaction_type",
                                              "created_at"), ["user_id"], newest_first())
     return ranked.join(contents.select("content_id", "title", "category"), "content_id", "left").select(
@@ -26,9 +28,11 @@ def user_activity(interactions: DataFrame, contents: DataFrame) -> DataFrame:
 
 
 def interaction_audit(interactions: DataFrame, users: DataFrame, contents: DataFrame,
-                      per_page: int = 50) -> DataFrame:
-    """All interactions newest first, paged, with user and article details."""
+                      per_page: int = 50, type_: str | None = None) -> DataFrame:
+    """All interactions (optionally of one type) newest first, paged, with user and article details."""
     per_page = max(1, min(200, per_page))
+    if type_ is not None:
+        interactions = interactions.filter(F.col("interaction_type") == type_)
     ranked = rank_within(interactions.select("interaction_id", "user_id", "content_id", "interaction_type",
                                              "created_at"), [], newest_first())
     return (ranked
@@ -75,8 +79,15 @@ def interacted_contents(interactions: DataFrame, contents: DataFrame) -> DataFra
                  F.bool_or(F.col("interaction_type") == "like").alias("liked")))
 
 
-def history_contents(interactions: DataFrame, contents: DataFrame) -> DataFrame:
-    """Distinct union of liked and otherwise interacted articles per user, liked ones first."""
+# History page modes: the interaction types each shows ("all" is every type).
+HISTORY_MODES = {"liked": ["like"], "viewed": ["view"], "favorite": ["favorite"], "all": None}
+
+
+def history_contents(interactions: DataFrame, contents: DataFrame, mode: str = "all") -> DataFrame:
+    """Per user, the distinct articles of the history page; in mode "all" liked ones come first."""
+    kinds = HISTORY_MODES[mode]
+    if kinds is not None:
+        interactions = interactions.filter(F.col("interaction_type").isin(kinds))
     per_item = (interactions.join(contents.select("content_id"), "content_id", "left_semi")
                 .groupBy("user_id", "content_id")
                 .agg(F.bool_or(F.col("interaction_type") == "like").alias("liked"),
@@ -115,6 +126,12 @@ def recent_content_interactions(interactions: DataFrame, contents: DataFrame, li
         "created_at")
 
 
+def unseen_contents(candidates: DataFrame, interactions: DataFrame) -> DataFrame:
+    """(user, article) candidates the user has no interaction of any type with, dislikes included."""
+    seen = interactions.select("user_id", "content_id").distinct()
+    return candidates.join(seen, ["user_id", "content_id"], "left_anti")
+
+
 def user_content_status(interactions: DataFrame, contents: DataFrame) -> DataFrame:
     """Per (user, published article) touched: liked, saved, viewed, read time and last rating."""
     t = F.col("interaction_type")

@@ -65,8 +65,32 @@ BROWSE_ORDERS = {
 }
 
 
-def browse_contents(contents: DataFrame, per_page: int = 20) -> DataFrame:
-    """The published catalogue in each browse order, fully ranked and paged."""
+def lookup_contents(contents: DataFrame, ids: DataFrame) -> DataFrame:
+    """Published articles named in ``ids`` (a ``content_id`` column), body included."""
+    return contents.filter(F.col("is_published")).join(ids.select("content_id").distinct(), "content_id", "left_semi")
+
+
+def _browse_filter(contents: DataFrame, category: str | None, search: str | None,
+                   difficulty: str | None) -> DataFrame:
+    out = contents
+    if category is not None:
+        out = out.filter(F.col("category") == category)
+    if difficulty is not None:
+        out = out.filter(F.col("difficulty_level") == difficulty)
+    if search:
+        pattern = like_term_pattern(F.lit(search))
+        out = out.filter(F.like(F.col("title"), pattern) | F.like(F.col("excerpt"), pattern))
+    return out
+
+
+def browse_contents(contents: DataFrame, per_page: int = 20, category: str | None = None,
+                    search: str | None = None, difficulty: str | None = None) -> DataFrame:
+    """The published catalogue in each browse order, fully ranked and paged.
+
+    Optional filters are ANDed: exact category, exact difficulty, and a
+    search term found in the title or excerpt.
+    """
+    contents = _browse_filter(contents, category, search, difficulty)
     pub = contents.filter(F.col("is_published")).select(
         "content_id", "created_at", "view_count", "like_count", "is_featured")
     total = pub.count()
@@ -90,8 +114,14 @@ ADMIN_FILTERS = {
 }
 
 
-def admin_contents(contents: DataFrame) -> DataFrame:
-    """Admin article list per status filter, newest first."""
+def admin_contents(contents: DataFrame, category: str | None = None, search: str | None = None) -> DataFrame:
+    """Admin article list per status filter, newest first; optional exact category and a search
+    term found in the title or author."""
+    if category is not None:
+        contents = contents.filter(F.col("category") == category)
+    if search:
+        pattern = like_term_pattern(F.lit(search))
+        contents = contents.filter(F.like(F.col("title"), pattern) | F.like(F.col("author"), pattern))
     base = contents.select("content_id", "created_at", "is_published", "is_featured")
     out = None
     for name, cond in ADMIN_FILTERS.items():

@@ -39,6 +39,15 @@ def encode_value(payload_cols: list[str], event_id: F.Column, timestamp: F.Colum
                               F.lit(SOURCE).alias("source")), {"ignoreNullFields": "false"})
 
 
+def encode_envelope(df: DataFrame, topic: str, key: str | None, payload_cols: list[str], id_cols: list[str],
+                    timestamp: str) -> DataFrame:
+    """Rows as (topic, key, value) messages: ``key`` column as text (null when ``key`` is None), the
+    payload columns as JSON with event_id (hashed from the topic and ``id_cols``), timestamp and source."""
+    key_col = F.col(key).cast("string") if key else F.lit(None).cast("string")
+    value = encode_value(payload_cols, stable_uuid(F.lit(topic), *id_cols), F.col(timestamp))
+    return df.select(F.lit(topic).alias("topic"), key_col.alias("key"), value.alias("value"))
+
+
 def route_interactions(interactions: DataFrame) -> DataFrame:
     """Every stored interaction as the producer routes it: topic, key and payload fields."""
     return interactions.select(

@@ -217,3 +217,8 @@ def preference_similarity(users: DataFrame, contents: DataFrame, hot_rows: int =
     return matches.join(arts.select("content_id", F.size("_tags").alias("_n")), "content_id").select(
         "user_id", "content_id", F.col("matches").cast("int"),
         (F.col("matches") / (F.lit(1) + F.col("_n"))).alias("score"))
+
+
+def relevant_contents(users: DataFrame, contents: DataFrame) -> DataFrame:
+    """(user, article) pairs where some stated preference equals the category or a tag."""
+    return preference_similarity(users, contents).select("user_id", "content_id")

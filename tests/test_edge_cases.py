@@ -266,3 +266,25 @@ def test_paginate_numbers_pages_per_key(spark):
     assert [(r.k, r["rank"], r.page, r.total, r.pages) for r in rows] == [
         (1, 1, 1, 5, 3), (1, 2, 1, 5, 3), (1, 3, 2, 5, 3), (1, 4, 2, 5, 3), (1, 5, 3, 5, 3), (2, 1, 1, 1, 1)]
     assert paginate(df, [], [F.col("k").asc(), F.col("v").asc()], per_page=0).first().pages == 1
+
+
+def test_operator_filters_and_helpers(spark):
+    import json as _json
+    from feedlake.operators import events as ev
+    contents = table(spark, "contents", [article(1, category="a", title="Spark notes"), article(2, category="b"),
+                                         article(3, category="a", published=False)])
+    inter = table(spark, "interactions", [interaction(1, 1, 1, "like"), interaction(2, 1, 2, "view")])
+    assert [r.content_id for r in cat.browse_contents(contents, category="a").filter("sort_by = 'recent'")
+            .collect()] == [1]
+    assert {r.content_id for r in cat.browse_contents(contents, search="park").collect()} == {1}
+    assert {r.content_id for r in cat.admin_contents(contents, category="a").filter("status = 'all'")
+            .collect()} == {1, 3}
+    ids = spark.createDataFrame([(1,), (3,)], "content_id long")
+    assert [r.content_id for r in cat.lookup_contents(contents, ids).collect()] == [1]
+    assert [r.content_id for r in act.user_activity(inter, contents, "view").collect()] == [2]
+    assert [r.content_id for r in act.history_contents(inter, contents, "liked").collect()] == [1]
+    cands = spark.createDataFrame([(1, 1), (1, 3)], "user_id long, content_id long")
+    assert [r.content_id for r in act.unseen_contents(cands, inter).collect()] == [3]
+    msg = ev.encode_envelope(inter, "user-interactions", "user_id", ["user_id", "content_id"], ["interaction_id"],
+                             "created_at").first()
+    assert msg.key == "1" and _json.loads(msg.value)["source"] == "feed-api"

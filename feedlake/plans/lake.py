@@ -76,7 +76,8 @@ def topic_window_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Watermarked streaming window metrics over all envelopes, read back from the date-partitioned table."""
     use_utc(spark)
     out = scratch_path(spark, "lake")
-    query = lake.run_window_metrics(spark, f"{base_dir.rstrip('/')}/envelopes.parquet", out, trigger=None)
+    query = lake.run_window_metrics(spark, f"{base_dir.rstrip('/')}/envelopes.parquet", out, trigger=None,
+                                    state_partitions=spark.sparkContext.defaultParallelism)
     query.awaitTermination()
     return spark.read.parquet(f"{out}/topic-window-metrics").select(
         "window_start", "window_end", "topic", "event_count", "unique_users", "unique_content", "year", "month", "day")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.llm.common import documents, row_id, small_side, stored, stored_table
+from feedlake.llm.common import documents, row_id, set_apart, small_side, stored, stored_table
 
 # 2^10 registers estimate within 3.3 %; four times that on either side is counted exactly.
 SKETCH_BITS, MARGIN = 10, 0.13
@@ -43,22 +43,22 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = 5, whole_share: float =
     whole, for removal of near duplicates to judge. So no text becomes empty.
     Blank lines stay. Null texts stay null. A null source is a site of its own.
     """
-    split = F.split("text", "\n")
-    row = row_id(F.col("doc_id"), F.col("text"))
-    site = F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit(""))
+    names = docs.columns
+    docs, restored = set_apart(docs)
+    text = F.col("in_text")
+    split, row = F.split(text, "\n"), row_id(F.col("in_doc_id"), text)
+    site = F.coalesce(F.concat(F.lit("="), F.col("in_source")), F.lit(""))
     lines = docs.select(row.alias("row"), site.alias("site"), F.explode(F.transform(split, line_hash)).alias("hash"))
     lines = stored_table(lines.filter(F.col("hash").isNotNull()), "lines")
     wide = stored(widespread_lines(lines.select("hash", "site"), min_sites))
-    hits = stored(lines.join(small_side(wide), "hash", "left_semi").groupBy("row").agg(F.collect_set("hash").alias("_hits")))
-    marked = docs.withColumn("_row", row).join(
-        small_side(hits.withColumnRenamed("row", "_row"), 4_000_000, F.size("_hits")), "_row", "left")
-    kept = F.filter(split, lambda line: ~F.coalesce(F.array_contains(F.col("_hits"), line_hash(line)), F.lit(False)))
-    marked = marked.withColumn("_kept", F.when(F.col("_hits").isNotNull(), kept))
-    rest = F.array_join("_kept", "\n")
-    cleaned = F.col("_hits").isNotNull() & (F.length(rest) > F.length("text") * (1 - whole_share))
-    removed = F.when(cleaned, F.size(split) - F.size("_kept")).otherwise(0)
-    return marked.select(*[F.when(cleaned, rest).otherwise(F.col("text")).alias("text") if c == "text" else docs[c]
-                           for c in docs.columns], removed.alias("_removed"))
+    hits = stored(lines.join(small_side(wide), "hash", "left_semi").groupBy("row").agg(F.collect_set("hash").alias("hits")))
+    marked = docs.withColumn("row", row).join(small_side(hits, 4_000_000, F.size("hits")), "row", "left")
+    kept = F.filter(split, lambda line: ~F.coalesce(F.array_contains(F.col("hits"), line_hash(line)), F.lit(False)))
+    marked = marked.withColumn("kept", F.when(F.col("hits").isNotNull(), kept))
+    rest = F.array_join("kept", "\n")
+    cleaned = F.col("hits").isNotNull() & (F.length(rest) > F.length(text) * (1 - whole_share))
+    restored[names.index("text")] = F.when(cleaned, rest).otherwise(text).alias("text")
+    return marked.select(*restored, F.when(cleaned, F.size(split) - F.size("kept")).otherwise(0).alias("_removed"))
 
 
 def line_report(spark: SparkSession, base_dir: str) -> DataFrame:

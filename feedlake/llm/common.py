@@ -40,6 +40,11 @@ def small_side(df: DataFrame, most: int = 200_000, cells: Column | None = None)
     return F.broadcast(df) if n <= most else df
 
 
+def set_apart(docs: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """``docs`` with ``in_`` before each name, so that no column an operator adds can clash; and the way back."""
+    return docs.toDF(*(f"in_{c}" for c in docs.columns)), [F.col(f"`in_{c}`").alias(c) for c in docs.columns]
+
+
 def words(text: Column) -> Column:
     """The words of a text in order; none for null."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACES), "")

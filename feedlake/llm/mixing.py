@@ -12,10 +12,12 @@ and a document is then taken by comparing its own key with that cut.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedlake.llm.common import documents, small_side, stored, words
+from feedlake.llm.common import documents, set_apart, small_side, stored, words
 
 # Key ranges per factor e of the key. Whatever the qualities are, a range holds under 0.3 % of a source.
 RANGES_PER_E = 128
@@ -23,7 +25,7 @@ RANGES_PER_E = 128
 
 def symbol_quality(text: Column) -> Column:
     """Quality from 0.05 to 1: the square of the share of characters that are no markup symbols."""
-    kept = F.length(F.regexp_replace(text, r"[#*$%&|<>]+", "")) / F.length(text)
+    kept = F.try_divide(F.length(F.regexp_replace(text, r"[#*$%&|<>]+", "")), F.length(text))
     return F.greatest(F.lit(0.05), F.coalesce(kept * kept, F.lit(0.05)))
 
 
@@ -52,26 +54,30 @@ def source_targets(sources: DataFrame, share: float, max_epochs: float) -> DataF
     return levels.withColumn("target", F.least(limit, F.col("_level") * F.col("weight"))).drop("_level")
 
 
-def draw(docs: DataFrame, size: Column, quality: Column, weights: list[float], share: float = 1.5,
+def draw(docs: DataFrame, size: Callable[[Column], Column], quality: Callable[[Column], Column], weights: list[float], share: float = 1.5,
          max_epochs: float = 2.0, seed: int = 7) -> DataFrame:
     """``docs`` with a struct ``_mix``: size, source_size, target, copies.
 
-    ``docs`` needs doc_id, text and source; other columns pass through. A source's
+    ``docs`` needs doc_id, text and source; other columns pass through. ``size``
+    and ``quality`` (above 0) are read from the text. A source's
     taken words (copies x size) differ from its target by half of one document at
     most. Rows without words, and tables without any, take nothing from a target;
     rows without words have the copies that their key gives. A null source is a
     source of its own. Rows that agree in id and text are taken together. The
     draw depends on ids, texts and ``seed`` alone, so reruns agree.
     """
-    unit = (F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(1 << 52)) + F.lit(0.5)) / F.lit(float(1 << 52))
-    ranged = docs.withColumn("_size", size.cast("long")).withColumn("_key", F.ln(-F.ln(unit) / quality))
+    docs, restored = set_apart(docs)
+    unit = (F.pmod(F.xxhash64("in_doc_id", "in_text", F.lit(seed)), F.lit(1 << 52)) + F.lit(0.5)) / F.lit(float(1 << 52))
+    text = F.col("in_text")
+    ranged = docs.withColumns({"source": F.col("in_source"), "_size": size(text).cast("long"),
+                               "_key": F.ln(-F.ln(unit) / quality(text))})
     ranged = ranged.withColumn("_range", F.floor(F.col("_key") * RANGES_PER_E))
     narrow = stored(ranged.select("source", "_size", "_key", "_range"))
 
     sums = narrow.groupBy("source", "_range").agg(F.sum("_size").alias("_words"))
     sources = sums.groupBy("source").agg(F.sum("_words").alias("source_size"))
     targets = source_targets(cycled_weights(sources, weights), share, max_epochs)
-    epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
+    epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     targets = stored(targets.withColumn("_epochs", epochs.cast("int")).withColumn(
         "_left", F.col("target") - F.col("_epochs") * F.col("source_size")).withColumnRenamed("source", "_source"))
 
@@ -92,20 +98,20 @@ def draw(docs: DataFrame, size: Column, quality: Column, weights: list[float], s
     drawn = (F.col("_range") < F.col("_last")) | ((F.col("_range") == F.col("_last")) & (F.col("_key") <= F.col("_cut")))
     copies = F.col("_epochs") + F.coalesce(drawn, F.lit(False)).cast("int")
     mixed = ranged.join(small_side(stored(plan)), same, "left")
-    return mixed.select(*[docs[c] for c in docs.columns], F.struct(
+    return mixed.select(*restored, F.struct(
         F.col("_size").alias("size"), "source_size", "target", copies.alias("copies")).alias("_mix"))
 
 
 def mix_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words of each document a mix of 1.5 epochs takes, sources weighing 5, 2, 1 in turn."""
     docs = documents(spark, base_dir, "doc_id", "text", "source")
-    mixed = draw(docs, F.size(words(F.col("text"))), symbol_quality(F.col("text")), [5.0, 2.0, 1.0])
+    mixed = draw(docs, lambda text: F.size(words(text)), symbol_quality, [5.0, 2.0, 1.0])
     return mixed.select("doc_id", "_mix.size", "_mix.source_size", "_mix.target",
                         (F.col("_mix.size") * F.col("_mix.copies")).alias("taken"), "_mix.copies")
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The documents of the same mix, each as often as it is taken; columns as given."""
-    mixed = draw(docs, F.size(words(F.col("text"))), symbol_quality(F.col("text")), [5.0, 2.0, 1.0])
+    mixed = draw(docs, lambda text: F.size(words(text)), symbol_quality, [5.0, 2.0, 1.0])
     repeated = mixed.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_mix.copies"))))
     return repeated.select(*docs.columns)

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedlake.llm.common import documents, row_id, small_side, stored, stored_table
+from feedlake.llm.common import documents, row_id, set_apart, small_side, stored, stored_table
 from feedlake.llm.graph import components
 from feedlake.llm.text import mix64, shingle_hashes, text_slices, word_hashes
 
@@ -225,7 +225,7 @@ def distinct_documents(docs: DataFrame) -> DataFrame:
 
     Of rows that repeat wholly in id and text, one stays.
     """
-    firsts = near_duplicates(docs).filter("first").groupBy(F.col("row").alias("_row")).agg(F.count(F.lit(1)).alias("_times"))
-    kept = docs.withColumn("_row", row_id(F.col("doc_id"), F.col("text"))).join(small_side(stored(firsts), 2_000_000), "_row")
-    repeated = kept.filter("_times > 1").dropDuplicates(["_row"])
-    return kept.filter("_times = 1").union(repeated).select(*docs.columns)
+    firsts = near_duplicates(docs).filter("first").groupBy("row").agg(F.count(F.lit(1)).alias("times"))
+    docs, restored = set_apart(docs)
+    kept = docs.withColumn("row", row_id(F.col("in_doc_id"), F.col("in_text"))).join(small_side(stored(firsts), 2_000_000), "row")
+    return kept.filter("times = 1").union(kept.filter("times > 1").dropDuplicates(["row"])).select(*restored)

@@ -181,7 +181,7 @@ def nearest(vectors: DataFrame, is_query, k: int = 20, recall: float = 0.94) ->
     asked = placed.filter(is_query)
     sizes = placed.groupBy(F.get("parts", F.lit(0)).alias("part")).agg(F.count(F.lit(1)).alias("n")).collect()
     # Parts above a block's size are cut by hash; a row for each of at most 32 parts.
-    cuts = F.create_map(*(F.lit(x) for r in sizes for x in (r["part"], r["n"] // BLOCK_VECTORS + 1))) if sizes else F.create_map()
+    cuts = F.create_map(*map(F.lit, (-1, 1, *(x for r in sizes for x in (r["part"], r["n"] // BLOCK_VECTORS + 1)))))
     query_blocks = asked.count() // BLOCK_QUERIES + 1
     part = F.get("parts", F.lit(0))
     candidates = placed.select("vec_id", "embedding", part.alias("part"), F.pmod(F.xxhash64("vec_id"), cuts[part]).alias("block"),

@@ -196,13 +196,13 @@ def test_toxicity_on_held_out_texts(spark):
             words.insert(chance.randrange(len(words)), chance.choice(bad))
         texts.append(" ".join(words))
     docs = documents(spark, texts, lang=["xx"] * len(texts)).withColumn("label", F.element_at(F.array(*map(F.lit, labels)), F.col("doc_id").cast("int") + 1))
-    of_text = toxicity.toxicity_of(spark, toxicity.train(docs.filter("doc_id < 800")))
+    of_text = toxicity.toxicity_of(spark, toxicity.train(docs, docs.filter("doc_id < 800")))
     scores = [r[0] for r in docs.orderBy("doc_id").select(of_text(F.col("text"))).collect()]
     right = [(s >= 0.5) == bool(y) for s, y in zip(scores[800:], labels[800:])]
     assert sum(right) >= 0.95 * len(right)
     odd = [r[0] for r in documents(spark, ODD).select(of_text(F.col("text"))).collect()]
     assert all(0 <= s < 0.5 for s in odd)
-    assert toxicity.train(docs.filter("label = 0")) is None
+    assert toxicity.train(docs, docs.filter("label = 0")) is None
 
 
 def test_languages_on_held_out_texts(spark):

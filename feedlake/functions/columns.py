@@ -38,14 +38,35 @@ def as_of_literal(as_of) -> Column:
     return F.timestamp_micros(F.lit(micros))
 
 
+def strict_json(c) -> Column:
+    """Text that is exactly one well-formed JSON value, as a variant; null for any other text.
+
+    The parser ignores what follows a value, so the text must also hold inside a
+    list and as a field of an object: nothing but a single value passes both.
+    """
+    text = col_or_name(c)
+    inside = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return F.when(listed.isNotNull(), F.try_variant_get(inside, "$.v", "variant"))
+
+
+def json_type(value: Column) -> Column:
+    """The JSON type of a variant: string, number, boolean, list, object or null; null for no value."""
+    kind = F.schema_of_variant(value)
+    return (F.when(kind == "STRING", "string").when(kind == "BOOLEAN", "boolean").when(kind == "VOID", "null")
+            .when(kind.startswith("ARRAY"), "list").when(kind.startswith("OBJECT"), "object")
+            .when(kind.isNotNull(), "number"))
+
+
 def decode_json_list(c) -> Column:
-    """JSON text holding a list -> its elements in order, duplicates kept.
+    """JSON text holding a list -> its string elements in order, duplicates kept.
 
     Null, empty or malformed text and any JSON value that is not a list give
     an empty list.
     """
-    parsed = F.from_json(col_or_name(c), "array<string>")
-    return F.coalesce(F.filter(parsed, lambda x: x.isNotNull()), F.array().cast("array<string>"))
+    elements = F.try_variant_get(strict_json(c), "$", "array<variant>")
+    strings = F.filter(elements, lambda x: json_type(x) == "string")
+    return F.coalesce(F.transform(strings, lambda x: F.try_variant_get(x, "$", "string")), F.array().cast("array<string>"))
 
 
 def encode_json_list(c) -> Column:
@@ -74,13 +95,13 @@ def age_days(created_at, as_of) -> Column:
 
 
 def engagement_score(view_count, like_count, created_at, as_of) -> Column:
-    """0 without views; else (likes/views*100 + views*0.1) * max(0.1, 1 - age/365)."""
+    """0 without views; else (likes/views*100 + views*0.1) * max(0.1, 1 - age/365). Null without a date."""
     views = F.coalesce(col_or_name(view_count), F.lit(0)).cast("double")
     likes = F.coalesce(col_or_name(like_count), F.lit(0)).cast("double")
     age = age_days(created_at, as_of).cast("double")
     factor = F.greatest(F.lit(0.1), F.lit(1.0) - age / F.lit(365.0))
     raw = ((likes / views) * F.lit(100.0) + views * F.lit(0.1)) * factor
-    return F.when(views == 0, F.lit(0.0)).otherwise(raw)
+    return F.when(age.isNotNull(), F.when(views == 0, F.lit(0.0)).otherwise(raw))
 
 
 def quantize(c, scale: float = 1e6) -> Column:
@@ -116,14 +137,14 @@ def like_term_pattern(term) -> Column:
     literal.  Spark rejects an escape before an ordinary character, so such
     escapes are dropped (the character is literal either way).
     """
-    t = F.regexp_replace(col_or_name(term), r"(\\[%_\\])|\\(.)", "$1$2")
+    t = F.regexp_replace(col_or_name(term), r"(?s)(\\[%_\\])|\\(.)", "$1$2")
     return F.concat(F.lit("%"), t, F.lit("%"))
 
 
-def truthy(c) -> Column:
-    """JSON truth of a value parsed as text: null, false, 0, "" and empty containers are false."""
-    v = col_or_name(c)
-    return ~(
-        v.isNull()
-        | v.isin("false", "0", "", "[]", "{}", "0.0", "null")
-    )
+def truthy(value: Column) -> Column:
+    """Truth of a JSON value held as a variant: null, false, 0, "" and empty containers are false."""
+    text = F.try_variant_get(value, "$", "string")
+    kind = json_type(value)
+    return F.coalesce(F.when(kind == "string", text != "").when(kind == "boolean", text == "true")
+                      .when(kind == "number", text.try_cast("double") != 0)
+                      .when(kind.isin("list", "object"), ~text.isin("[]", "{}")), F.lit(False))

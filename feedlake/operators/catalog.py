@@ -185,8 +185,8 @@ def _term_matches(keys: DataFrame, contents: DataFrame, fields: list[str]) -> Da
     index: each term joins only the postings of its rarest trigram, and the
     candidates are then checked with the exact LIKE predicate.  Terms with
     wildcards, escapes or fewer than three characters have no usable
-    trigram; their (size-checked) key list is broadcast against the article
-    scan instead.
+    trigram and are matched against the article scan instead; their list is
+    broadcast up to ``MAX_SEARCH_KEYS`` keys and dealt out to tasks beyond.
     """
     pub = contents.filter(F.col("is_published")).select("content_id", "category", "created_at", *fields)
     k = keys.select(F.col("term").alias("k_term"), F.col("category").alias("k_category"),
@@ -208,10 +208,10 @@ def _term_matches(keys: DataFrame, contents: DataFrame, fields: list[str]) -> Da
     candidates = rarest.join(postings, "gram").drop("gram").join(pub, "content_id")
     via_index = candidates.filter(_match_condition(fields, literal=True))
 
-    n = other.count()
-    if n > MAX_SEARCH_KEYS:
-        raise ValueError(f"{n} distinct wildcard search keys exceed the broadcast bound {MAX_SEARCH_KEYS}")
-    via_scan = pub.join(F.broadcast(other.drop("_lit")), _match_condition(fields))
+    patterns = other.drop("_lit")
+    if patterns.limit(MAX_SEARCH_KEYS + 1).count() <= MAX_SEARCH_KEYS:
+        patterns = F.broadcast(patterns)
+    via_scan = pub.join(patterns, _match_condition(fields))
     cols = ["k_term", "k_category", "content_id", "created_at"]
     return via_index.select(*cols).unionByName(via_scan.select(*cols))
 

@@ -35,6 +35,9 @@ DIFFICULTY_POINTS = 0.3
 FEATURED_POINTS = 0.5
 NOISE_SPAN = 0.1
 
+# Stands for the missing score of an article without a date while the feed is ranked.
+UNDATED = -1e9
+
 # Upper bound on distinct (category, difficulty) buckets of the catalogue.
 MAX_BUCKETS = 20_000
 
@@ -285,6 +288,10 @@ def personalized_feed(users: DataFrame, contents: DataFrame, interactions: DataF
         contents.filter(F.col("is_published")).withColumn("tags", decode_json_list("tags")), as_of).select(
         "content_id", "category", "tags", "difficulty_level", "is_featured", "view_count",
         "engagement_part", "recency_part", "featured_part")
+    # Articles without a date have no score and rank last, by id alone.
+    undated = F.col("engagement_part").isNull()
+    pub = pub.withColumns({"featured_part": F.when(undated, 0.0).otherwise(F.col("featured_part")),
+                           "engagement_part": F.coalesce("engagement_part", F.lit(UNDATED))})
     pub = pub.withColumn("base", F.col("engagement_part") + F.col("recency_part") + F.col("featured_part"))
 
     # The (category, difficulty) vocabulary: bounded by the taxonomy, not by data volume.
@@ -389,7 +396,9 @@ def personalized_feed(users: DataFrame, contents: DataFrame, interactions: DataF
     cands = (from_head.select(*carried, *item_cols).unionByName(from_deep.select(*carried, *item_cols))
              .join(skip, pair, "left_anti")
              .unionByName(from_tags.select(*carried, *item_cols).join(seen, pair, "left_anti")))
-    scored = _personal_terms(cands, seed).withColumn("score_key", quantize("score"))
+    scored = _personal_terms(cands, seed)
+    scored = scored.withColumn("score", F.when(F.col("score") > UNDATED / 2, F.col("score")))
+    scored = scored.withColumn("score_key", F.coalesce(quantize("score"), quantize(F.lit(UNDATED))))
     feed = diversify(scored, limit, n_candidates="_n_cand").select(
         "user_id", F.col("rank").cast("int"), "content_id", "score")
 

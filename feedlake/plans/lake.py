@@ -79,7 +79,9 @@ def topic_window_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     query = lake.run_window_metrics(spark, f"{base_dir.rstrip('/')}/envelopes.parquet", out, trigger=None,
                                     state_partitions=spark.sparkContext.defaultParallelism)
     query.awaitTermination()
-    return spark.read.parquet(f"{out}/topic-window-metrics").select(
+    # Without a closed window there is no file to take the columns from.
+    schema = ps.watermarked_window_metrics(_envelopes(spark, base_dir)).schema
+    return spark.read.schema(schema).parquet(f"{out}/topic-window-metrics").select(
         "window_start", "window_end", "topic", "event_count", "unique_users", "unique_content", "year", "month", "day")
 
 
@@ -92,15 +94,14 @@ def lake_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     failed = {k: v for k, v in errors.items() if v}
     if failed:
         raise RuntimeError(f"lake sinks failed: {failed}")
-    parts = []
-    for topic in ps.INGESTERS:
-        t = spark.read.parquet(f"{out}/{topic}")
+    parts, env = [], _envelopes(spark, base_dir)
+    for topic, ingest in ps.INGESTERS.items():
+        t = spark.read.schema(ingest(env).schema).parquet(f"{out}/{topic}")
         parts.append(t.select(F.lit(topic).alias("sink"), "topic", "partition", "offset",
                               "year", "month", "day"))
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
-    env = _envelopes(spark, base_dir)
     flags = ps.parse_events(env).select("topic", "partition", "offset", (~F.col("is_corrupt")).alias("parse_ok"))
     flags = flags.dropDuplicates(["topic", "partition", "offset"])
     return rows.join(flags, ["topic", "partition", "offset"], "left").select(

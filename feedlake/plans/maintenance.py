@@ -366,7 +366,7 @@ WITH e AS (
     AND NOT (json_exists(j, '$.title') AND json_extract_string(j, '$.title') IS NULL)
     AND NOT (json_exists(j, '$.category') AND json_extract_string(j, '$.category') IS NULL)
 ), p AS (
-  SELECT content_id, max(ts) AS ts,
+  SELECT content_id, arg_max(ts, seq) AS ts,
          {", ".join(f"arg_max({{'v': json_extract_string(j, '$.{f}')}}, seq) FILTER (WHERE json_exists(j, '$.{f}')) AS {f}"
                     for f in acc.CONTENT_PATCH_FIELDS)}
   FROM ok GROUP BY content_id
@@ -455,7 +455,7 @@ ok AS (
     AND NOT (json_exists(e.j, '$.category') AND json_extract_string(e.j, '$.category') IS NULL)
     AND (cat.born IS NULL OR e.seq > cat.born) AND (del.gone IS NULL OR e.seq < del.gone)
 ),
-p AS (SELECT content_id, max(ts) AS ts, {_FIELD_AGGS} FROM ok GROUP BY content_id)
+p AS (SELECT content_id, arg_max(ts, seq) AS ts, {_FIELD_AGGS} FROM ok GROUP BY content_id)
 SELECT c.content_id, {_patched_sql('title', 'title')}, {_patched_sql('excerpt', 'excerpt')},
        {_patched_sql('content', 'body')}, {_patched_sql('author', 'author')}, {_patched_sql('category', 'category')},
        c.tags, {_patched_sql('image_url', 'image_url')},
@@ -514,7 +514,7 @@ ch AS (
   {" UNION ALL ".join(f"SELECT seq FROM c_{f} WHERE changed" for f, *_ in _PATCH_FIELDS)}
 ),
 st AS (
-  SELECT user_id, max(ts) AS ts FROM ok WHERE mode = 'admin' OR seq IN (SELECT seq FROM ch) GROUP BY user_id
+  SELECT user_id, arg_max(ts, seq) AS ts FROM ok WHERE mode = 'admin' OR seq IN (SELECT seq FROM ch) GROUP BY user_id
 )
 SELECT u.user_id,
        CASE WHEN l_name.last IS NOT NULL THEN l_name.last.v ELSE u.name END AS name,

@@ -51,7 +51,8 @@ def engagement_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # Engagement: 0 without views, else (likes/views*100 + views*0.1) * max(0.1, 1 - age/365).
 ENGAGEMENT_SQL = """
-CASE WHEN coalesce(view_count, 0) = 0 THEN 0e0
+CASE WHEN created_at IS NULL THEN NULL
+     WHEN coalesce(view_count, 0) = 0 THEN 0e0
      ELSE (coalesce(like_count, 0)::DOUBLE / view_count::DOUBLE * 100e0 + view_count::DOUBLE * 1e-1)
           * greatest(1e-1, 1e0 - floor((epoch_us(TIMESTAMPTZ '2026-04-01 00:00:00+00') - epoch_us(created_at))
                                        / 86400000000)::DOUBLE / 365e0) END

@@ -1,16 +1,20 @@
 """Decoding event envelopes (Kafka rows) into typed, flattened per-topic rows.
 
 Every function here is ``DataFrame -> DataFrame`` and works on batch and
-streaming input alike.  Payloads are decoded with ``from_json`` against the
-topic's schema; a malformed value keeps its row with null payload fields and
-null date parts, flagged by ``is_corrupt``.
+streaming input alike.  Payloads are decoded strictly against the topic's
+schema: a field of another JSON type is null, and a malformed value keeps its
+row with null payload fields and null date parts, flagged by ``is_corrupt``.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedlake.functions.columns import json_type, strict_json
+
 INTERACTION_TOPICS = ["content-views", "content-reactions", "user-interactions"]
 LAKE_TOPICS = INTERACTION_TOPICS + ["new-content", "user-events", "search-events"]
 SUBSCRIBED_TOPICS = LAKE_TOPICS + ["analytics-metrics"]
@@ -39,15 +43,35 @@ def event_time(text) -> F.Column:
 
 
 def _value_text(df: DataFrame) -> DataFrame:
-    return df.withColumn("_text", F.col("value").cast("string"))
+    """Adds the value as JSON; null unless it is exactly one well-formed object."""
+    value = strict_json(F.col("value").cast("string"))
+    return df.withColumn("_json", value).withColumn("_json", F.when(json_type(F.col("_json")) == "object", F.col("_json")))
 
 
 def _is_corrupt() -> F.Column:
-    return F.json_object_keys("_text").isNull()
+    return F.col("_json").isNull()
+
+
+class Payload:
+    """The fields of a JSON value, each null when missing or of another JSON type than declared."""
+
+    KINDS = {"bigint": "number", "int": "number", "double": "number", "boolean": "boolean", "string": "string"}
+
+    def __init__(self, ddl: str) -> None:
+        self.types = dict(re.findall(r"(\w+) (\w+(?:<[^>]*>)?)", ddl))
+
+    def __getitem__(self, name: str) -> F.Column:
+        kind, path = self.types[name], f"$.{name}"
+        found = json_type(F.try_variant_get("_json", path, "variant"))
+        expected = self.KINDS.get(kind, "list" if kind.startswith("array") else "object")
+        value = F.try_variant_get("_json", path, kind)
+        if kind in ("bigint", "int"):  # a fraction is no id
+            value = F.when(F.schema_of_variant(F.try_variant_get("_json", path, "variant")) == "BIGINT", value)
+        return F.when(found == expected, value)
 
 
-def _payload(schema_name: str) -> F.Column:
-    return F.from_json("_text", PAYLOAD_SCHEMAS[schema_name])
+def _payload(schema_name: str) -> Payload:
+    return Payload(PAYLOAD_SCHEMAS[schema_name])
 
 
 def _date_parts(ts: F.Column) -> list[F.Column]:
@@ -57,7 +81,7 @@ def _date_parts(ts: F.Column) -> list[F.Column]:
 def parse_events(envelopes: DataFrame) -> DataFrame:
     """Every envelope with its coordinates, payload identity fields and a corruption flag."""
     common = "user_id bigint, content_id bigint, " + COMMON
-    p = F.from_json("_text", common)
+    p = Payload(common)
     topic = F.col("topic")
     return _value_text(envelopes).select(
         "topic", "partition", "offset", F.col("timestamp").alias("kafka_timestamp"),
@@ -134,7 +158,7 @@ INGESTERS = {
 
 
 def _metric_rows(envelopes: DataFrame) -> DataFrame:
-    p = F.from_json("_text", "user_id bigint, content_id bigint")
+    p = Payload("user_id bigint, content_id bigint")
     return (_value_text(envelopes.filter(F.col("topic").isin(INTERACTION_TOPICS)))
             .select("topic", F.window("timestamp", "5 minutes").alias("w"), F.col("timestamp"),
                     p["user_id"].alias("user_id"), p["content_id"].alias("content_id")))

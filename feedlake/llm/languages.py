@@ -23,7 +23,8 @@ from feedlake.operators.ranking import top_k_per
 
 BUCKETS, GRAM_SIZES = 4096, (1, 2, 3)
 # Labelled documents that are learned from: of each language, and in all.
-PER_LANGUAGE, SAMPLE = 1500, 4000
+# Spark trims groups before the shuffle up to 1000 rows each, so that a common language stays where it is.
+PER_LANGUAGE, SAMPLE = 1000, 4000
 
 
 def gram_counts(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -114,7 +115,7 @@ def follow_the_leader(rows: np.ndarray, labels: np.ndarray, classes: int, epochs
 def train(docs: DataFrame) -> Classifier | None:
     """A classifier from the text and lang of ``docs``; none if no row has both.
 
-    Document frequencies cover all rows. Weights are learned from at most 1500 rows
+    Document frequencies cover all rows. Weights are learned from at most 1000 rows
     of each language and 4000 in all, those whose texts have the smallest hashes,
     languages in turn.
     """

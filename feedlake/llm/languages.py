@@ -19,12 +19,10 @@ from pyspark.sql import functions as F
 
 from feedlake.llm.common import documents, in_fold
 from feedlake.llm.text import text_bytes, text_slices
-from feedlake.operators.ranking import top_k_per
 
 BUCKETS, GRAM_SIZES = 4096, (1, 2, 3)
-# Labelled documents that are learned from: of each language, and in all.
-# Spark trims groups before the shuffle up to 1000 rows each, so that a common language stays where it is.
-PER_LANGUAGE, SAMPLE = 1000, 4000
+# Labelled documents that weights are learned from, shared equally among the languages.
+SAMPLE = 4000
 
 
 def gram_counts(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -112,24 +110,36 @@ def follow_the_leader(rows: np.ndarray, labels: np.ndarray, classes: int, epochs
     return weights(z, n)
 
 
+def labelled_sample(known: DataFrame, most: int = SAMPLE) -> DataFrame:
+    """About ``most`` different texts of ``known`` (text, lang), every language with an equal share, as (lang, text, place).
+
+    A text's hash decides whether it falls into its language's share, so rows are
+    chosen where they lie, however common the language. A language with fewer
+    rows than its share gives all. ``place`` runs from 0 to 1 within the share.
+    """
+    # A sample of ``most`` rows can't show more languages than that: the commonest count.
+    sizes = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most).collect()
+    share = most // max(1, len(sizes))
+    scales = known.sparkSession.createDataFrame([(r["lang"], max(1.0, r["count"] / share)) for r in sizes], "lang string, scale double")
+    place = (F.xxhash64("text") / F.lit(2.0 ** 64) + 0.5) * F.col("scale")
+    return known.join(F.broadcast(scales), "lang").select("lang", "text", place.alias("place")).filter("place <= 1").distinct()
+
+
 def train(docs: DataFrame) -> Classifier | None:
     """A classifier from the text and lang of ``docs``; none if no row has both.
 
-    Document frequencies cover all rows. Weights are learned from at most 1000 rows
-    of each language and 4000 in all, those whose texts have the smallest hashes,
-    languages in turn.
+    Document frequencies cover all rows. Weights are learned from at most ``SAMPLE``
+    rows (see ``labelled_sample``).
     """
     known = docs.filter(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("text", "lang")
-    order = F.xxhash64("text")
-    chosen = top_k_per(known.select("lang", "text", order.alias("order")), "lang", [F.col("order"), F.col("text")], PER_LANGUAGE)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for b in batches for part in text_slices(b)):
             counts = [np.minimum(c, 65535).astype(np.uint16).tobytes() for c in gram_counts(batch["text"])]
-            yield pa.RecordBatch.from_arrays([batch["lang"], pa.array(counts, pa.binary())], ["lang", "counts"])
+            yield pa.RecordBatch.from_arrays([batch["lang"], batch["place"], pa.array(counts, pa.binary())], ["lang", "place", "counts"])
 
-    sample = chosen.orderBy("rank", "order", "lang").limit(SAMPLE).select("lang", "text").mapInArrow(
-        count, "lang string, counts binary").toArrow()
+    sample = labelled_sample(known).mapInArrow(count, "lang string, place double, counts binary").orderBy(
+        "place", "lang", "counts").limit(SAMPLE).toArrow()
     if not len(sample):
         return None
     total, have = document_frequencies(known)

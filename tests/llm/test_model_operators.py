@@ -217,3 +217,12 @@ def test_languages_on_held_out_texts(spark):
     odd = [r.guess.lang_pred for r in languages.identify(documents(spark, [None, "", "12 !", "ka"]), classifier).orderBy("doc_id").collect()]
     assert odd[:3] == ["und"] * 3 and odd[3] in syllables
     assert languages.train(documents(spark, texts[:5], lang=[None] * 5)) is None
+
+
+def test_language_sample_takes_equal_shares_and_each_text_once(spark):
+    texts = [f"text {i}" for i in range(6000)] + ["copy"] * 3000 + ["rare one", "rare two"]
+    names = ["aa"] * 4000 + ["bb"] * 5000 + ["cc"] * 2
+    rows = languages.labelled_sample(documents(spark, texts, lang=names).select("text", "lang"), 900).collect()
+    counts = Counter(r.lang for r in rows)
+    assert len({(r.lang, r.text) for r in rows}) == len(rows) and counts["cc"] == 2
+    assert 240 <= counts["aa"] <= 360 and 70 <= counts["bb"] <= 180

@@ -38,8 +38,8 @@ NOISE_SPAN = 0.1
 # Stands for the missing score of an article without a date while the feed is ranked.
 UNDATED = -1e9
 
-# Upper bound on distinct (category, difficulty) buckets of the catalogue.
-MAX_BUCKETS = 20_000
+# Lookup tables of the feed up to this many rows are broadcast; larger ones are joined by shuffle.
+MAX_BROADCAST_ROWS = 200_000
 
 
 def _weight(weights: dict) -> F.Column:
@@ -223,67 +223,47 @@ def top_viewed(contents: DataFrame, limit: int = 10) -> DataFrame:
         F.col("rank").cast("int"), "content_id", "view_count")
 
 
-def _feed_lists(bucket_rows):
-    """Ranked lists a user's candidates are drawn from, and how users and articles map to them.
+def _categories(pub: DataFrame, cap: int, slack: float) -> DataFrame:
+    """One row per category, numbered by ``place`` from the one with the best article down.
 
-    Within a category a user's personal terms differ only by the difficulty
-    bonus (and tag matches), so a user with preferred level ``p`` sees each
-    category as two lists - its articles of level ``p`` and the rest - and a
-    user without one (or whose level the category lacks) as one list.
-    Returns (list ids, user routes {level -> list ids}, article routes
-    {(category, level) -> list ids}, lookup {(level, category, article level) -> list id}).
+    ``cat_n`` counts its articles, ``capped`` at most ``cap`` of them, ``levels`` its
+    difficulty levels.  ``reach`` is the last place whose best article comes within
+    ``slack`` of this category's.
     """
-    levels: dict = {}
-    for r in bucket_rows:
-        levels.setdefault(r["category"], set())
-        if r["difficulty_level"] is not None:
-            levels[r["category"]].add(r["difficulty_level"])
-    ids: dict = {}
-    for c in sorted(levels):
-        ids[("all", c, None)] = len(ids)
-        for d in sorted(levels[c]):
-            ids[("only", c, d)] = len(ids)
-            ids[("minus", c, d)] = len(ids)
-    known = sorted({d for ds in levels.values() for d in ds})
-
-    def list_for(pref, c, d):
-        if pref not in levels[c]:
-            return ids[("all", c, None)]
-        return ids[("only", c, pref)] if d == pref else ids[("minus", c, pref)]
-
-    user_routes = {pref: sorted({list_for(pref, c, d) for c in levels
-                                 for d in (levels[c] | {None})}) for pref in known + [None]}
-    article_routes = {(r["category"], r["difficulty_level"]): sorted(
-        {ids[("all", r["category"], None)]}
-        | ({ids[("only", r["category"], r["difficulty_level"])]} if r["difficulty_level"] is not None else set())
-        | {ids[("minus", r["category"], d)] for d in levels[r["category"]] if d != r["difficulty_level"]})
-        for r in bucket_rows}
-    lookup = {(pref, r["category"], r["difficulty_level"]): list_for(pref, r["category"], r["difficulty_level"])
-              for pref in known + [None] for r in bucket_rows}
-    return len(ids), known, user_routes, article_routes, lookup
+    best = (pub.groupBy("category").agg(F.count(F.lit(1)).alias("cat_n"), F.max(quantize("base")).alias("best"),
+                                        F.countDistinct("difficulty_level").alias("levels"))
+            .withColumn("capped", F.least(F.lit(cap), F.col("cat_n"))))
+    near = Window.orderBy(F.col("best").desc()).rangeBetween(Window.unboundedPreceding, int(round(slack * 1e6)) + 2)
+    return best.select("category", "cat_n", "capped", "levels",
+                       F.row_number().over(Window.orderBy(F.col("best").desc(), "category")).alias("place"),
+                       F.count(F.lit(1)).over(near).alias("reach"))
 
 
 def personalized_feed(users: DataFrame, contents: DataFrame, interactions: DataFrame, as_of,
                       limit: int = 10, seed: int | None = None) -> DataFrame:
     """Ten unseen published articles per user, scored and diversified across categories.
 
-    Exact without scoring every (user, article) pair.  Within a category a
-    user's personal terms differ only by tag matches and the difficulty bonus,
-    so each user sees a category as one or two lists in article-only base
-    order (see ``_feed_lists``).  The feed takes at most
-    ``cap = max(1, limit // 3)`` articles per category first, and only reaches
-    deeper when those capped heads hold fewer than ``limit`` articles (known
-    exactly from the user's per-category seen counts) or the user has
-    ``limit`` candidates or fewer.  So each user reads, from each of its
-    lists, the first ``depth + 1 + seen + matched`` articles (``depth`` = cap,
-    or ``limit`` for users needing the deeper list; with noise, every article
-    within the noise span of that cut as well), plus every article matching a
-    preferred tag, found by an equi-join.  Users with nothing unseen get the
-    most viewed articles, score null.
+    Exact without scoring every (user, article) pair.  Tag matches aside, a
+    user's score of an article is its base score plus a category bonus plus a
+    bonus for the preferred level.  So the best of a category are among the
+    first of two lists in base order: all its articles, and those of that level.
+
+    * How deep: the feed takes ``cap = max(1, limit // 3)`` articles per category
+      first, and goes on to ``limit`` only where those heads hold fewer than
+      ``limit`` unseen articles.  Seen and tag-matched articles are passed over,
+      so each adds one to the depth.
+    * Which categories: those the user has seen, prefers or matches by tag, and
+      of the others those whose best article can still enter the feed.
+
+    Articles matching a preferred tag are found by an equi-join.  Noise widens
+    both cuts by its span.  Users with nothing unseen get the most viewed
+    articles, score null.
     """
     spark = contents.sparkSession
+    checkpoint_root(spark)
     cap = max(1, limit // 3)
-    profiles = feed_profiles(users, contents, interactions, as_of)
+    # Read five times below: one row per user.
+    profiles = feed_profiles(users, contents, interactions, as_of).checkpoint()
     pub = with_base_score(
         contents.filter(F.col("is_published")).withColumn("tags", decode_json_list("tags")), as_of).select(
         "content_id", "category", "tags", "difficulty_level", "is_featured", "view_count",
@@ -294,107 +274,85 @@ def personalized_feed(users: DataFrame, contents: DataFrame, interactions: DataF
                            "engagement_part": F.coalesce("engagement_part", F.lit(UNDATED))})
     pub = pub.withColumn("base", F.col("engagement_part") + F.col("recency_part") + F.col("featured_part"))
 
-    # The (category, difficulty) vocabulary: bounded by the taxonomy, not by data volume.
-    bucket_rows = pub.groupBy("category", "difficulty_level").agg(F.count(F.lit(1)).alias("n")).limit(
-        MAX_BUCKETS + 1).collect()
-    if len(bucket_rows) > MAX_BUCKETS:
-        raise ValueError(f"more than {MAX_BUCKETS} (category, difficulty) buckets")
-    n_lists, known_levels, user_routes, article_routes, lookup = _feed_lists(bucket_rows)
-    n_pub = sum(r["n"] for r in bucket_rows)
-    per_category: dict = {}
-    for r in bucket_rows:
-        per_category[r["category"]] = per_category.get(r["category"], 0) + r["n"]
-    capped_total = sum(min(cap, n) for n in per_category.values())
-    # Small lookup tables, all bounded by the taxonomy size.
-    cat_sizes = spark.createDataFrame(list(per_category.items()), "category string, cat_n long")
-    art_route = spark.createDataFrame([(c, d, ls) for (c, d), ls in article_routes.items()],
-                                      "r_category string, r_difficulty string, list_ids array<int>")
-    usr_route = spark.createDataFrame([(p, ls) for p, ls in user_routes.items()],
-                                      "r_level string, list_ids array<int>")
-    item_list = spark.createDataFrame([(p, c, d, i) for (p, c, d), i in lookup.items()],
-                                      "r_level string, r_category string, r_difficulty string, list_id int")
-
-    route_level = F.when(F.col("pref_difficulty").isin(known_levels), F.col("pref_difficulty")) if known_levels \
-        else F.lit(None).cast("string")
-    on_lists = (pub.join(F.broadcast(art_route), (pub["category"] == art_route["r_category"])
-                         & pub["difficulty_level"].eqNullSafe(art_route["r_difficulty"]))
-                .select(*[c for c in pub.columns], F.explode("list_ids").alias("list_id")))
-    ranked = rank_within(on_lists, ["list_id"], [quantize("base").desc(), F.col("content_id").asc()], "brank")
-    reach = None
-    if seed is not None:
-        # Noise can lift an article by up to twice its span past the cut, so a cut
-        # at rank r must reach every article whose base is within that of rank r.
-        span = int(round(2 * NOISE_SPAN * 1e6)) + 1
-        w = Window.partitionBy("list_id").orderBy(F.col("_bq").desc()).rangeBetween(
-            Window.unboundedPreceding, span)
-        reach = (ranked.withColumn("_bq", quantize("base"))
-                 .select("list_id", F.col("brank").alias("cut"), F.count(F.lit(1)).over(w).alias("reach")))
+    slack = DIFFICULTY_POINTS + (2 * NOISE_SPAN if seed is not None else 0.0)
+    categories = _categories(pub, cap, slack).checkpoint()
+    n_categories, n_pub, n_capped, n_levels = (x or 0 for x in categories.agg(
+        F.count(F.lit(1)), F.sum("cat_n"), F.sum("capped"), F.sum("levels")).first())
 
-    seen = interactions.select("user_id", "content_id").distinct()
-    seen_pub = seen.join(pub.select("content_id", "category", "difficulty_level"), "content_id")
-
-    def to_list(pairs: DataFrame) -> DataFrame:
-        """(user, article) pairs tagged with the list the article sits in for that user."""
-        j = pairs.join(levels, "user_id").join(
-            F.broadcast(item_list), F.col("_level").eqNullSafe(F.col("r_level"))
-            & (F.col("category") == F.col("r_category"))
-            & F.col("difficulty_level").eqNullSafe(F.col("r_difficulty")))
-        return j.drop("r_level", "r_category", "r_difficulty", "_level")
-
-    # Per user: candidates left, and how many articles the capped category heads hold.
-    seen_cat = (seen_pub.groupBy("user_id", "category").agg(F.count(F.lit(1)).alias("seen_c"))
-                .join(F.broadcast(cat_sizes), "category")
-                .select("user_id", "seen_c", (F.least(F.lit(cap), F.col("cat_n"))
-                                              - F.least(F.lit(cap), F.col("cat_n") - F.col("seen_c"))).alias("_lost")))
-    seen_user = seen_cat.groupBy("user_id").agg(F.sum("seen_c").alias("seen_total"), F.sum("_lost").alias("_lost"))
-    user_side = (profiles.join(seen_user, "user_id", "left")
-                 .withColumn("_n_cand", F.lit(n_pub) - F.coalesce("seen_total", F.lit(0)))
-                 .withColumn("_capped", F.lit(capped_total) - F.coalesce("_lost", F.lit(0)))
-                 .withColumn("_depth", F.when((F.col("_n_cand") <= limit) | (F.col("_capped") < limit),
-                                              F.lit(limit)).otherwise(F.lit(cap)))
-                 .withColumn("_level", route_level))
-    # One row per user, read three times below: stored once in the checkpoint folder.
-    checkpoint_root(spark)
-    user_side = user_side.checkpoint(eager=True)
-    levels = user_side.select("user_id", "_level")
-    seen_list = to_list(seen_pub).groupBy("user_id", "list_id").agg(F.count(F.lit(1)).alias("seen_b"))
+    def lookup(df: DataFrame, rows: int) -> DataFrame:
+        return F.broadcast(df) if rows <= MAX_BROADCAST_ROWS else df
+
+    # Every article is on its category's list (level '') and on that of its own level.
+    level_lists = F.array_compact(F.array(F.struct(F.lit(False).alias("own"), F.lit("").alias("level")), F.when(
+        F.col("difficulty_level").isNotNull(), F.struct(F.lit(True).alias("own"), F.col("difficulty_level").alias("level")))))
+    on_lists = pub.withColumn("_l", F.explode(level_lists)).select(*pub.columns, "_l.own", "_l.level")
+    keys = ["category", "own", "level"]
+    ranked = rank_within(on_lists, keys, [quantize("base").desc(), F.col("content_id").asc()], "brank")
 
-    # Articles carrying a preferred tag (their personal terms differ within the list).
-    tag_hits = (user_side.select("user_id", F.explode("prefs").alias("token"))
-                .join(pub.select("content_id", "category", "difficulty_level",
-                                 F.explode(F.array_distinct("tags")).alias("token")), "token")
-                .select("user_id", "content_id", "category", "difficulty_level").distinct())
-    tag_list = to_list(tag_hits).groupBy("user_id", "list_id").agg(F.count(F.lit(1)).alias("tag_b"))
+    # What each user has to do with a category: articles seen, and articles to pass over on its lists.
+    seen = interactions.select("user_id", "content_id").distinct()
+    wishes = profiles.select("user_id", F.explode("prefs").alias("token"))
+    tag_hits = (wishes.join(pub.select("content_id", "category", F.explode(F.array_distinct("tags")).alias("token")), "token")
+                .select("user_id", "content_id", "category").distinct())
+    marks = (seen.join(pub.select("content_id", "category"), "content_id")
+             .select("user_id", "category", F.lit(1).alias("seen"), F.lit(1).alias("passed"))
+             .unionByName(tag_hits.select("user_id", "category", F.lit(0).alias("seen"), F.lit(1).alias("passed")))
+             .unionByName(wishes.select("user_id", F.col("token").alias("category"), F.lit(0).alias("seen"),
+                                        F.lit(0).alias("passed"))))
+    touched = (marks.groupBy("user_id", "category").agg(F.sum("seen").alias("seen"), F.sum("passed").alias("passed"))
+               .join(lookup(categories.select("category", "cat_n", "capped"), n_categories), "category")
+               .withColumn("lost", F.col("capped") - F.least(F.lit(cap), F.col("cat_n") - F.col("seen")))
+               .select("user_id", "category", "seen", "passed", "lost").checkpoint())
+    totals = touched.groupBy("user_id").agg(F.sum("seen").alias("_seen"), F.sum("lost").alias("_lost"),
+                                            F.count(F.lit(1)).alias("_touched"))
+    none = F.lit(0)
+    user_side = (profiles.join(totals, "user_id", "left")
+                 .withColumn("_n_cand", F.lit(n_pub) - F.coalesce("_seen", none))
+                 .withColumn("_capped", F.lit(n_capped) - F.coalesce("_lost", none))
+                 .withColumn("_depth", F.when((F.col("_n_cand") <= limit) | (F.col("_capped") < limit), limit).otherwise(cap))
+                 # Of so many leading categories, ``limit`` are untouched: their best articles outdo what lies out of reach.
+                 .withColumn("place", F.least(F.lit(limit) + F.coalesce("_touched", none), F.lit(n_categories)))
+                 .drop("_seen", "_lost", "_touched", "_capped"))
 
     carried = ["user_id", "prefs", "pref_difficulty", "_n_cand"]
-    per_list = (user_side.join(F.broadcast(usr_route), F.col("_level").eqNullSafe(F.col("r_level")))
-                .select(*carried, "_depth", F.explode("list_ids").alias("list_id"))
-                .join(seen_list, ["user_id", "list_id"], "left")
-                .join(tag_list, ["user_id", "list_id"], "left")
-                .withColumn("depth", F.col("_depth") + 1 + F.coalesce("seen_b", F.lit(0))
-                            + F.coalesce("tag_b", F.lit(0))))
-    if reach is not None:
-        per_list = (per_list.join(reach, (per_list["list_id"] == reach["list_id"])
-                                  & (per_list["depth"] == reach["cut"]), "left")
-                    .select(per_list["*"], F.greatest("depth", F.coalesce("reach", "depth")).alias("_d"))
-                    .drop("depth").withColumnRenamed("_d", "depth"))
-    wanted = per_list.select(*carried, "list_id", F.explode(F.sequence(F.lit(1), F.col("depth"))).alias("brank"))
+    leading = (user_side.select("user_id", "place").join(lookup(categories.select("place", "reach"), n_categories), "place")
+               .select("user_id", F.explode(F.sequence(F.lit(1).cast("long"), "reach")).alias("place"))
+               .join(lookup(categories.select(F.col("place").cast("long"), "category"), n_categories), "place")
+               .select("user_id", "category"))
+    own_level = F.col("pref_difficulty").isNotNull()
+    per_list = (leading.join(touched.select("user_id", "category", "passed"), ["user_id", "category"], "full")
+                .join(user_side.select(*carried, "_depth"), "user_id")
+                .withColumn("depth", F.col("_depth") + 1 + F.coalesce("passed", none))
+                .withColumn("own", F.explode(F.when(own_level, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))))
+                .withColumn("level", F.when(F.col("own"), F.col("pref_difficulty")).otherwise(""))
+                .select(*carried, *keys, "depth"))
+    if seed is not None:
+        # Noise can lift an article by up to twice its span past the cut, so a cut
+        # at rank r must reach every article whose base is within that of rank r.
+        w = Window.partitionBy(*keys).orderBy(F.col("_bq").desc()).rangeBetween(
+            Window.unboundedPreceding, int(round(2 * NOISE_SPAN * 1e6)) + 1)
+        reach = (ranked.withColumn("_bq", quantize("base"))
+                 .select(*keys, F.col("brank").alias("depth"), F.count(F.lit(1)).over(w).alias("_reach")))
+        per_list = (per_list.join(reach, [*keys, "depth"], "left")
+                    .withColumn("depth", F.greatest("depth", F.coalesce("_reach", "depth"))).drop("_reach"))
+    wanted = per_list.select(*carried, *keys, F.explode(F.sequence(F.lit(1).cast("long"), F.col("depth").cast("long"))).alias("brank"))
     item_cols = ["content_id", "category", "tags", "difficulty_level", "engagement_part", "recency_part",
                  "featured_part"]
-    # The head of every list is read by every user: broadcast it (its size is lists x (limit + 1))
-    # rather than shuffling all users onto a few hot (list, rank) keys.
+    listed = ranked.select("own", "level", F.col("brank").cast("long"), *item_cols)
+    # Every user reads the heads of the leading lists: broadcast, they don't gather all users on a few hot keys.
     shallow = limit + 1
-    head = F.broadcast(ranked.filter(F.col("brank") <= shallow).select("list_id", "brank", *item_cols))
-    deep = ranked.filter(F.col("brank") > shallow).select("list_id", "brank", *item_cols)
-    from_head = wanted.filter(F.col("brank") <= shallow).join(head, ["list_id", "brank"])
-    from_deep = wanted.filter(F.col("brank") > shallow).join(deep, ["list_id", "brank"])
+    head = lookup(listed.filter(F.col("brank") <= shallow), (n_categories + n_levels) * shallow)
+    from_lists = (wanted.filter(F.col("brank") <= shallow).join(head, [*keys, "brank"]).select(*carried, *item_cols, "own")
+                  .unionByName(wanted.filter(F.col("brank") > shallow).join(
+                      listed.filter(F.col("brank") > shallow), [*keys, "brank"]).select(*carried, *item_cols, "own"))
+                  # Articles of the preferred level come from its own list.
+                  .filter(F.col("own") | ~F.col("difficulty_level").eqNullSafe(F.col("pref_difficulty"))
+                          | F.col("pref_difficulty").isNull()))
     from_tags = (tag_hits.select("user_id", "content_id").join(user_side.select(*carried), "user_id")
                  .join(pub.select(*item_cols), "content_id"))
-    # List heads minus seen and tag-matched articles, plus unseen tag matches: each pair once.
+    # Listed articles minus seen and tag-matched ones, plus unseen tag matches: each pair once.
     pair = ["user_id", "content_id"]
-    skip = seen.unionByName(tag_hits.select(*pair))
-    cands = (from_head.select(*carried, *item_cols).unionByName(from_deep.select(*carried, *item_cols))
-             .join(skip, pair, "left_anti")
+    cands = (from_lists.select(*carried, *item_cols).join(seen.unionByName(tag_hits.select(*pair)), pair, "left_anti")
              .unionByName(from_tags.select(*carried, *item_cols).join(seen, pair, "left_anti")))
     scored = _personal_terms(cands, seed)
     scored = scored.withColumn("score", F.when(F.col("score") > UNDATED / 2, F.col("score")))

@@ -32,9 +32,9 @@ def interaction_topic(type_col: str = "interaction_type") -> F.Column:
             .otherwise("user-interactions"))
 
 
-def encode_value(payload_cols: list[str], event_id: F.Column, timestamp: F.Column) -> F.Column:
-    """UTF-8 JSON text of the payload plus event_id, timestamp and source; nulls kept."""
-    fields = [F.col(c) for c in payload_cols if c not in ("event_id", "timestamp", "source")]
+def encode_value(payload_cols: list[str | F.Column], event_id: F.Column, timestamp: F.Column) -> F.Column:
+    """UTF-8 JSON text of the payload (names or named columns) plus event_id, timestamp and source; nulls kept."""
+    fields = [col_or_name(c) for c in payload_cols if not isinstance(c, str) or c not in ("event_id", "timestamp", "source")]
     return F.to_json(F.struct(*fields, event_id.alias("event_id"), iso_micros_text(timestamp).alias("timestamp"),
                               F.lit(SOURCE).alias("source")), {"ignoreNullFields": "false"})
 

@@ -208,17 +208,30 @@ def preference_similarity(users: DataFrame, contents: DataFrame, hot_rows: int =
     arts = contents.select("content_id", decode_json_list("tags").alias("_tags"), "category")
     tokens = arts.select("content_id", F.explode(F.array_distinct(
         F.concat(F.array("category"), F.col("_tags")))).alias("token"))
+    matches = _token_matches(prefs, tokens, hot_rows).groupBy("user_id", "content_id").agg(F.count(F.lit(1)).alias("matches"))
+    return matches.join(arts.select("content_id", F.size("_tags").alias("_n")), "content_id").select(
+        "user_id", "content_id", F.col("matches").cast("int"),
+        (F.col("matches") / (F.lit(1) + F.col("_n"))).alias("score"))
+
+
+def _token_matches(prefs: DataFrame, tokens: DataFrame, hot_rows: int) -> DataFrame:
+    """(user, token) joined to (article, token), with the articles of a hot token split into groups."""
     salts = _salts(tokens, "token", hot_rows)
     t = (_hot_join(tokens, salts, "token")
          .withColumn("_g", F.pmod(F.xxhash64("content_id"), F.col("_s")).cast("int")).drop("_s"))
     p = (_hot_join(prefs, salts, "token")
          .select("user_id", "token", F.explode(F.sequence(F.lit(0), F.col("_s") - 1)).alias("_g")))
-    matches = p.join(t, ["token", "_g"]).groupBy("user_id", "content_id").agg(F.count(F.lit(1)).alias("matches"))
-    return matches.join(arts.select("content_id", F.size("_tags").alias("_n")), "content_id").select(
-        "user_id", "content_id", F.col("matches").cast("int"),
-        (F.col("matches") / (F.lit(1) + F.col("_n"))).alias("score"))
+    return p.join(t, ["token", "_g"])
+
 
+def relevant_contents(users: DataFrame, announcements: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """(user, article) pairs where some stated preference equals the category or a tag.
 
-def relevant_contents(users: DataFrame, contents: DataFrame) -> DataFrame:
-    """(user, article) pairs where some stated preference equals the category or a tag."""
-    return preference_similarity(users, contents).select("user_id", "content_id")
+    ``announcements`` (content_id, category, tags as a list) may repeat an
+    article; those without an id are left out.
+    """
+    prefs = users.select("user_id", F.explode(F.array_distinct(decode_json_list("preferences"))).alias("token"))
+    labels = F.concat(F.array("category"), F.coalesce("tags", F.array().cast("array<string>")))
+    tokens = (announcements.filter(F.col("content_id").isNotNull())
+              .select("content_id", F.explode(labels).alias("token")).dropna().distinct())
+    return _token_matches(prefs, tokens, hot_rows).select("user_id", "content_id").distinct()

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.functions.columns import decode_json_list
+from feedlake.functions.columns import as_of_literal, decode_json_list, iso_micros_text
 from feedlake.operators import accounts as acc
 from feedlake.operators import catalog as cat
 from feedlake.operators import events as ev
 from feedlake.operators import stats as st
 from feedlake.operators import maintenance as mnt
 from feedlake.plans.catalog import SEARCH_KEYS_CTE
-from feedlake.plans.common import materialize, tables
+from feedlake.plans.common import AS_OF, materialize, tables
 from feedlake.plans.maintenance import REGISTER_USERS_SQL
 from feedlake.plans.recommendations import PERSONALIZED_FEED_SQL, json_list_sql, personalized_feed_rows
 from feedlake.session import scratch_path
@@ -52,10 +52,26 @@ def publish_interaction_events(spark: SparkSession, base_dir: str) -> DataFrame:
     return messages.select("seq", "topic", "key", "value")
 
 
+def _published(rows: DataFrame, name: str, payload: list, identity: list[str], sent: F.Column) -> DataFrame:
+    """Rows (with topic and key) stored once, and their JSON messages written to envelope files.
+
+    ``identity`` names the columns that tell a topic's messages apart; ``sent`` is the
+    message's timestamp, which ``identity`` can name as ``_sent``.
+    """
+    value = ev.encode_value(payload, ev.stable_uuid("topic", *identity), F.col("_sent"))
+    stored = materialize(rows.withColumn("_sent", sent).withColumn("_value", value), f"{name}-messages")
+    messages = stored.select("topic", "key", F.col("_value").alias("value"), "_sent")
+    ev.publish_events(ev.envelope_rows(messages, "_sent"), scratch_path(rows.sparkSession, name))
+    return stored.drop("_sent", "_value")
+
+
 def encode_new_content(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every article's metadata as a new-content event."""
+    """Every article's metadata as a new-content event; the messages are published."""
     (contents,) = tables(spark, base_dir, "contents")
-    return ev.encode_new_content(contents, decode_json_list("tags"))
+    payload = ["content_id", "title", "category", "author", "tags", "difficulty_level",
+               iso_micros_text("created_at").alias("created_at")]
+    return _published(ev.encode_new_content(contents, decode_json_list("tags")), "new-content", payload, ["content_id"],
+                      as_of_literal(AS_OF))
 
 
 ENCODE_NEW_CONTENT_SQL = f"""
@@ -67,7 +83,7 @@ FROM contents
 
 
 def encode_user_events(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Accepted signups and counted logins as user-events keyed by user."""
+    """Accepted signups and counted logins as user-events keyed by user; the messages are published."""
     users, signups, logins = tables(spark, base_dir, "users", "signups", "logins")
     signed = acc.register_users(users, signups).select(
         F.col("user_id").alias("seq"), "user_id", F.lit("signup").alias("event_type"), "email", "name",
@@ -77,9 +93,11 @@ def encode_user_events(spark: SparkSession, base_dir: str) -> DataFrame:
         users.select("user_id", "email", "name", decode_json_list("preferences").alias("preferences")), "user_id"
     ).select("seq", "user_id", F.lit("login").alias("event_type"), "email", "name", "preferences",
              F.col("ts").alias("timestamp"))
-    return signed.unionByName(logged).select(
+    events = signed.unionByName(logged).select(
         F.lit("user-events").alias("topic"), F.col("user_id").cast("string").alias("key"), "seq", "user_id",
         "event_type", "email", "name", "preferences", "timestamp")
+    return _published(events, "user-events", ["user_id", "event_type", "email", "name", "preferences"],
+                      ["event_type", "seq"], F.col("timestamp"))
 
 
 ENCODE_USER_EVENTS_SQL = f"""
@@ -115,11 +133,7 @@ def search_and_log(spark: SparkSession, base_dir: str) -> DataFrame:
         "search_id", F.lit("search-events").alias("topic"), F.col("user_id").cast("string").alias("key"),
         "user_id", F.col("term").alias("query"), "category", F.col("total_hits").alias("results_count"),
         F.col("ts").alias("timestamp"))
-    value = ev.encode_value(["user_id", "query", "category", "results_count"],
-                            ev.stable_uuid(F.lit("search-events"), "search_id"), F.col("timestamp"))
-    stored = materialize(out.withColumn("value", value), "search-messages")
-    ev.publish_events(ev.envelope_rows(stored, "timestamp"), scratch_path(spark, "search-events"))
-    return stored.drop("value")
+    return _published(out, "search-events", ["user_id", "query", "category", "results_count"], ["search_id"], F.col("timestamp"))
 
 
 SEARCH_AND_LOG_SQL = f"""
@@ -131,15 +145,17 @@ FROM s WHERE s.accepted
 
 
 def encode_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The nine platform counts as analytics-metrics events without a key."""
+    """The nine platform counts as analytics-metrics events without a key; the messages are published."""
     users, contents, interactions = tables(spark, base_dir, "users", "contents", "interactions")
     stats = st.platform_stats(users, contents, interactions)
     stack = "stack({n}, {pairs}) as (metric_name, metric_value)".format(
         n=len(st.PLATFORM_COLUMNS), pairs=", ".join(f"'{c}', cast({c} as double)" for c in st.PLATFORM_COLUMNS))
-    return stats.selectExpr(stack).select(
+    metrics = stats.selectExpr(stack).select(
         F.lit("analytics-metrics").alias("topic"), F.lit(None).cast("string").alias("key"), "metric_name",
         "metric_value", F.create_map().cast("map<string,string>").alias("tags"),
         F.lit(None).cast("long").alias("user_id"))
+    return _published(metrics, "analytics-metrics", ["metric_name", "metric_value", "tags", "user_id"],
+                      ["metric_name", "_sent"], as_of_literal(AS_OF))
 
 
 ENCODE_METRICS_SQL = """
@@ -160,12 +176,14 @@ FROM (UNPIVOT (
 
 
 def encode_rec_feedback(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every personalised feed row as a recommendations feedback event."""
+    """Every personalised feed row as a recommendations feedback event; the messages are published."""
     feed = personalized_feed_rows(spark, base_dir)
-    return feed.select(
+    events = feed.select(
         F.lit("recommendations").alias("topic"), F.col("user_id").cast("string").alias("key"), "user_id",
         "content_id", F.lit(True).alias("recommended"), F.lit(False).alias("clicked"),
         F.col("rank").cast("int").alias("position"), F.lit("recommendation").alias("feedback_type"))
+    return _published(events, "recommendations", ["user_id", "content_id", "recommended", "clicked", "position", "feedback_type"],
+                      ["user_id", "content_id", "_sent"], as_of_literal(AS_OF))
 
 
 ENCODE_REC_FEEDBACK_SQL = f"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.plans.common import tables
+from feedlake.plans.common import materialize, tables
 from feedlake.session import scratch_path, use_utc
 from feedlake.streaming import ingest as lake
 from feedlake.streaming import parse as ps
@@ -21,28 +21,33 @@ def parse_events(spark: SparkSession, base_dir: str) -> DataFrame:
     return ps.parse_events(_envelopes(spark, base_dir))
 
 
+def _lake_table(rows: DataFrame, topic: str) -> DataFrame:
+    """A topic's rows written to its date-partitioned table and read back."""
+    return materialize(rows, topic, partition_by=["year", "month", "day"])
+
+
 def ingest_user_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ps.ingest_user_interactions(_envelopes(spark, base_dir))
+    return _lake_table(ps.ingest_user_interactions(_envelopes(spark, base_dir)), "user-interactions")
 
 
 def ingest_content_views(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ps.ingest_content_views(_envelopes(spark, base_dir))
+    return _lake_table(ps.ingest_content_views(_envelopes(spark, base_dir)), "content-views")
 
 
 def ingest_content_reactions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ps.ingest_content_reactions(_envelopes(spark, base_dir))
+    return _lake_table(ps.ingest_content_reactions(_envelopes(spark, base_dir)), "content-reactions")
 
 
 def ingest_new_content(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ps.ingest_new_content(_envelopes(spark, base_dir))
+    return _lake_table(ps.ingest_new_content(_envelopes(spark, base_dir)), "new-content")
 
 
 def ingest_user_events(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ps.ingest_user_events(_envelopes(spark, base_dir))
+    return _lake_table(ps.ingest_user_events(_envelopes(spark, base_dir)), "user-events")
 
 
 def ingest_search_events(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ps.ingest_search_events(_envelopes(spark, base_dir))
+    return _lake_table(ps.ingest_search_events(_envelopes(spark, base_dir)), "search-events")
 
 
 def window_metrics(spark: SparkSession, base_dir: str) -> DataFrame:

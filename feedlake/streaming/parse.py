@@ -175,8 +175,8 @@ def window_metrics(envelopes: DataFrame, approximate: bool = False, rsd: float =
         users = F.approx_count_distinct("user_id", rsd)
         items = F.approx_count_distinct("content_id", rsd)
     else:
-        users = F.size(F.collect_set("user_id"))
-        items = F.size(F.collect_set("content_id"))
+        users = F.count_distinct("user_id")
+        items = F.count_distinct("content_id")
     agg = rows.groupBy("w", "topic").agg(F.count(F.lit(1)).alias("event_count"), users.alias("unique_users"),
                                          items.alias("unique_content"))
     out = agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "topic",

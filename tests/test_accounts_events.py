@@ -4,6 +4,7 @@ import json
 
 from pyspark.sql import functions as F
 
+from feedlake.functions.columns import decode_json_list
 from feedlake.operators import accounts as acc
 from feedlake.operators import events as ev
 from feedlake.operators import recommend as rec
@@ -80,7 +81,6 @@ def test_noisy_feed_stays_within_the_noise_span_and_reruns_agree(spark):
     counts = noisy.groupBy("user_id").count().collect()
     assert all(r["count"] <= 10 for r in counts)
     from feedlake.operators.recommend import _personal_terms, feed_profiles, with_base_score
-    from feedlake.functions.columns import decode_json_list
     prof = feed_profiles(users, contents, interactions, AS_OF)
     pub = with_base_score(contents.filter("is_published").withColumn("tags", decode_json_list("tags")), AS_OF)
     exact = _personal_terms(noisy.select("user_id", "content_id").join(prof, "user_id").join(pub, "content_id"))
@@ -115,3 +115,24 @@ def test_encoded_messages_parse_back(spark):
     row = ps.ingest_content_reactions(env).first()
     assert (row.user_id, row.content_id, row.interaction_type, row.event_id) == (7, 3, "like", payload["event_id"])
     assert row.timestamp == ts().replace(tzinfo=None)
+
+
+def test_published_messages_parse_back(spark, tmp_path, monkeypatch):
+    from feedlake.plans import events as jobs
+
+    monkeypatch.setattr(jobs, "scratch_path", lambda spark, name: str(tmp_path / name))
+    base = data_dir("sf0.001")
+    for job, topic in ((jobs.encode_new_content, "new-content"), (jobs.encode_user_events, "user-events"),
+                       (jobs.encode_metrics, "analytics-metrics"), (jobs.encode_rec_feedback, "recommendations")):
+        rows = job(spark, base)
+        sent = [json.loads(r.value) for r in spark.read.parquet(str(tmp_path / topic)).select("value").collect()]
+        assert len(sent) == rows.count() == len({m["event_id"] for m in sent}) > 0
+        assert all(m["source"] == "feed-api" and len(m["timestamp"]) == 26 for m in sent)
+        assert set(rows.columns) - {"topic", "key", "seq"} <= set(sent[0])
+    env = spark.read.parquet(str(tmp_path / "new-content")).withColumns(
+        {"topic": F.lit("new-content"), "partition": F.lit(0), "offset": F.lit(0).cast("long")})
+    cols = ["content_id", "title", "tags", "created_at", "event_id"]
+    (contents,) = tables(spark, base, "contents")
+    want = ev.encode_new_content(contents, decode_json_list("tags")).select(*cols)
+    assert sorted(map(tuple, ps.ingest_new_content(env).select(*cols).collect()), key=repr) == sorted(
+        map(tuple, want.collect()), key=repr)

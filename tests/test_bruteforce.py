@@ -71,3 +71,26 @@ def test_floored_like_walk_across_seq_ranges(spark, monkeypatch):
     for _, cid, step in deltas:
         want[cid] = max(0, want[cid] + step)
     assert got == want
+
+
+def test_feed_of_a_catalogue_with_very_many_categories(spark, monkeypatch):
+    from tests.builders import article, interaction, table
+
+    rng = random.Random(8)
+    levels = [None, "beginner", "advanced"]
+    contents = table(spark, "contents", [
+        article(i, f"c{i % 21000}" if i % 5 else "c1", views=rng.randrange(60), likes=rng.randrange(9), age_days=rng.randrange(60),
+                difficulty=rng.choice(levels), tags='["t1"]' if i % 4000 == 0 else None) for i in range(1, 24001)])
+    users = table(spark, "users", [dict(user_id=u, preferences=p) for u, p in enumerate(
+        ['["c1", "t1"]', '["c7"]', None, "[]", '["none"]'])])
+    interactions = table(spark, "interactions", [
+        interaction(n, n % 4, rng.randrange(1, 24001), rng.choice(["view", "like"])) for n in range(900)])
+    profiles = rec.feed_profiles(users, contents, interactions, AS_OF)
+    pub = rec.with_base_score(contents.withColumn("tags", decode_json_list("tags")), AS_OF)
+    seen = interactions.select("user_id", "content_id").distinct()
+    scored = rec._personal_terms(profiles.crossJoin(pub).join(seen, ["user_id", "content_id"], "left_anti")).withColumn(
+        "score_key", quantize("score"))
+    want = sorted(map(tuple, diversify(scored, 10).select("user_id", "rank", "content_id", "score").collect()))
+    for most in (rec.MAX_BROADCAST_ROWS, 10):
+        monkeypatch.setattr(rec, "MAX_BROADCAST_ROWS", most)
+        assert sorted(map(tuple, rec.personalized_feed(users, contents, interactions, AS_OF).collect())) == want

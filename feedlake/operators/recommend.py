@@ -19,6 +19,7 @@ from feedlake.functions.columns import (
     quantize,
 )
 from feedlake.operators.ranking import diversify, rank_within, top_k, top_k_per
+from feedlake.operators.similarity import join_on_hot_key
 from feedlake.session import checkpoint_root
 
 # Interaction weights of the three rankers; types not listed are ignored.
@@ -292,7 +293,8 @@ def personalized_feed(users: DataFrame, contents: DataFrame, interactions: DataF
     # What each user has to do with a category: articles seen, and articles to pass over on its lists.
     seen = interactions.select("user_id", "content_id").distinct()
     wishes = profiles.select("user_id", F.explode("prefs").alias("token"))
-    tag_hits = (wishes.join(pub.select("content_id", "category", F.explode(F.array_distinct("tags")).alias("token")), "token")
+    tags = pub.select("content_id", "category", F.explode(F.array_distinct("tags")).alias("token"))
+    tag_hits = (join_on_hot_key(wishes, tags, "token", "content_id")
                 .select("user_id", "content_id", "category").distinct())
     marks = (seen.join(pub.select("content_id", "category"), "content_id")
              .select("user_id", "category", F.lit(1).alias("seen"), F.lit(1).alias("passed"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.functions.columns import decode_json_list, engagement_score, quantize
-from feedlake.operators.ranking import top_k_per
+from feedlake.operators.ranking import top_k, top_k_per
 
 # Members per salt group of a hot key: a block joins at most this many squared.
 HOT_KEY_ROWS = 2_000
@@ -56,6 +56,19 @@ def co_occurrences(edges: DataFrame, key: str, member: str, hot_rows: int = HOT_
     return pairs.groupBy("member_a", "member_b").agg(F.count(F.lit(1)).alias("shared"))
 
 
+def join_on_hot_key(left: DataFrame, right: DataFrame, key: str, member: str, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """``left`` joined to ``right`` on ``key``, with a hot key's ``right`` rows split into groups by ``member``.
+
+    The left rows of such a key are repeated for each group, so they should be the fewer.
+    """
+    salts = _salts(right, key, hot_rows)
+    split = (_hot_join(right, salts, key)
+             .withColumn("_g", F.pmod(F.xxhash64(member), F.col("_s")).cast("int")).drop("_s"))
+    repeated = (_hot_join(left, salts, key)
+                .withColumn("_g", F.explode(F.sequence(F.lit(0), F.col("_s") - 1))).drop("_s"))
+    return repeated.join(split, [key, "_g"]).drop("_g")
+
+
 def liked_sets(users: DataFrame, interactions: DataFrame) -> DataFrame:
     """Distinct (user, content) like edges of known users, drafts and unknown articles included."""
     return (interactions.filter(F.col("interaction_type") == "like")
@@ -144,7 +157,7 @@ def similar_contents(contents: DataFrame, as_of, limit: int = 5) -> DataFrame:
     sizes = pub.groupBy("category").agg(F.count(F.lit(1)).alias("_cat_n"))
     heads = _category_heads(pub, [F.col("engagement").desc(), F.col("content_id").asc()], limit + 1).select(
         "category", F.col("content_id").alias("similar_id"), F.col("engagement").alias("_e"))
-    peers = (pub.select("content_id", "category").join(F.broadcast(heads), "category")
+    peers = (pub.select("content_id", "category").join(heads, "category")
              .filter(F.col("similar_id") != F.col("content_id"))
              .select("content_id", "similar_id", F.col("_e").alias("engagement"),
                      F.lit(None).cast("double").alias("jaccard"), F.lit(0).alias("_tier")))
@@ -152,7 +165,8 @@ def similar_contents(contents: DataFrame, as_of, limit: int = 5) -> DataFrame:
              .select("content_id", "category", "tags", (F.lit(limit) - (F.col("_cat_n") - 1)).alias("_need")))
     t_edges = short.select("content_id", F.explode("tags").alias("tag"))
     o_edges = pub.select(F.col("content_id").alias("similar_id"), F.explode("tags").alias("tag"))
-    shared = (t_edges.join(o_edges, "tag").groupBy("content_id", "similar_id").agg(F.count(F.lit(1)).alias("_sh")))
+    shared = (join_on_hot_key(t_edges, o_edges, "tag", "similar_id")
+              .groupBy("content_id", "similar_id").agg(F.count(F.lit(1)).alias("_sh")))
     other = pub.select(F.col("content_id").alias("similar_id"), F.col("category").alias("_oc"),
                        F.size("tags").alias("_on"), F.col("engagement"))
     matches = (shared.join(short, "content_id").join(other, "similar_id")
@@ -171,29 +185,29 @@ def similar_contents(contents: DataFrame, as_of, limit: int = 5) -> DataFrame:
 def related_contents(contents: DataFrame, limit: int = 5) -> DataFrame:
     """For every published article: same-category peers by id, then the newest of other categories.
 
-    The newest articles outside a category are each among their own
-    category's newest ``limit``, so only those (categories x limit rows) are
-    paired with the articles that need filling.
+    An article that needs filling has a category of at most ``limit`` articles, so
+    the newest ``2 * limit`` of the catalogue hold enough of other categories.
     """
     limit = max(1, min(20, limit))
     pub = _published_tags(contents).join(contents.select("content_id", "created_at"), "content_id")
     sizes = pub.groupBy("category").agg(F.count(F.lit(1)).alias("_cat_n"))
     heads = _category_heads(pub, [F.col("content_id").asc()], limit + 1).select(
         "category", F.col("content_id").alias("related_id"))
-    peers = (pub.select("content_id", "category").join(F.broadcast(heads), "category")
+    peers = (pub.select("content_id", "category").join(heads, "category")
              .filter(F.col("related_id") != F.col("content_id"))
              .select("content_id", "related_id", F.lit(0).alias("_tier"),
-                     F.col("related_id").cast("long").alias("_o1"), F.lit(None).cast("timestamp").alias("_o2")))
-    newest = _category_heads(pub, [F.col("created_at").desc_nulls_first(), F.col("content_id").asc()], limit).select(
-        F.col("category").alias("_nc"), F.col("content_id").alias("related_id"), F.col("created_at").alias("_o2"))
+                     F.col("related_id").cast("long").alias("_place")))
+    newest = top_k(pub.select("content_id", "category", "created_at"),
+                   [F.col("created_at").desc_nulls_first(), F.col("content_id").asc()], 2 * limit)
+    listing = F.array(F.lit(None).cast("struct<place:bigint,content_id:bigint,category:string>"), *[
+        F.struct(F.lit(r["rank"]).cast("long").alias("place"), F.lit(r["content_id"]).cast("long").alias("content_id"),
+                 F.lit(r["category"]).alias("category")) for r in newest.collect()])
     short = (pub.join(sizes, "category").filter((F.col("_cat_n") - 1 < limit) & (F.size("tags") > 0))
              .select("content_id", "category"))
-    fill = (short.join(F.broadcast(newest), F.col("_nc") != F.col("category"))
-            .select("content_id", "related_id", F.lit(1).alias("_tier"), F.lit(None).cast("long").alias("_o1"),
-                    "_o2"))
-    out = top_k_per(peers.unionByName(fill), "content_id",
-                    [F.col("_tier").asc(), F.col("_o1").asc(), F.col("_o2").desc_nulls_first(),
-                     F.col("related_id").asc()], limit)
+    fill = (short.withColumn("_new", F.explode(listing)).filter(F.col("_new.category") != F.col("category"))
+            .select("content_id", F.col("_new.content_id").alias("related_id"), F.lit(1).alias("_tier"),
+                    F.col("_new.place").alias("_place")))
+    out = top_k_per(peers.unionByName(fill), "content_id", [F.col("_tier").asc(), F.col("_place").asc()], limit)
     return out.select("content_id", F.col("rank").cast("int"), "related_id")
 
 
@@ -208,22 +222,13 @@ def preference_similarity(users: DataFrame, contents: DataFrame, hot_rows: int =
     arts = contents.select("content_id", decode_json_list("tags").alias("_tags"), "category")
     tokens = arts.select("content_id", F.explode(F.array_distinct(
         F.concat(F.array("category"), F.col("_tags")))).alias("token"))
-    matches = _token_matches(prefs, tokens, hot_rows).groupBy("user_id", "content_id").agg(F.count(F.lit(1)).alias("matches"))
+    matches = (join_on_hot_key(prefs, tokens, "token", "content_id", hot_rows)
+               .groupBy("user_id", "content_id").agg(F.count(F.lit(1)).alias("matches")))
     return matches.join(arts.select("content_id", F.size("_tags").alias("_n")), "content_id").select(
         "user_id", "content_id", F.col("matches").cast("int"),
         (F.col("matches") / (F.lit(1) + F.col("_n"))).alias("score"))
 
 
-def _token_matches(prefs: DataFrame, tokens: DataFrame, hot_rows: int) -> DataFrame:
-    """(user, token) joined to (article, token), with the articles of a hot token split into groups."""
-    salts = _salts(tokens, "token", hot_rows)
-    t = (_hot_join(tokens, salts, "token")
-         .withColumn("_g", F.pmod(F.xxhash64("content_id"), F.col("_s")).cast("int")).drop("_s"))
-    p = (_hot_join(prefs, salts, "token")
-         .select("user_id", "token", F.explode(F.sequence(F.lit(0), F.col("_s") - 1)).alias("_g")))
-    return p.join(t, ["token", "_g"])
-
-
 def relevant_contents(users: DataFrame, announcements: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """(user, article) pairs where some stated preference equals the category or a tag.
 
@@ -234,4 +239,4 @@ def relevant_contents(users: DataFrame, announcements: DataFrame, hot_rows: int
     labels = F.concat(F.array("category"), F.coalesce("tags", F.array().cast("array<string>")))
     tokens = (announcements.filter(F.col("content_id").isNotNull())
               .select("content_id", F.explode(labels).alias("token")).dropna().distinct())
-    return _token_matches(prefs, tokens, hot_rows).select("user_id", "content_id").distinct()
+    return join_on_hot_key(prefs, tokens, "token", "content_id", hot_rows).select("user_id", "content_id").distinct()

@@ -6,8 +6,6 @@ the wall clock so reruns agree.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -374,5 +372,28 @@ def personalized_feed(users: DataFrame, contents: DataFrame, interactions: DataF
     return feed.unionByName(fallback)
 
 
-def as_of_default() -> _dt.datetime:
-    return _dt.datetime(2026, 4, 1, tzinfo=_dt.timezone.utc)
+def feed_backtest(users: DataFrame, contents: DataFrame, interactions: DataFrame, start, end, limit: int = 10) -> DataFrame:
+    """Per user, the feed as of ``start`` against what the user first touched from ``start`` to before ``end``.
+
+    The feed sees only articles and interactions dated before ``start``.
+    Dislikes don't count as reading, but an earlier one makes an article known.
+    """
+    def before(df: DataFrame) -> DataFrame:
+        return df.filter(F.col("created_at") < as_of_literal(start))
+
+    feed = personalized_feed(users, before(contents), before(interactions), start, limit=limit)
+    reading = (F.col("interaction_type") != "dislike") & (F.col("created_at") >= as_of_literal(start))
+    read = (interactions.filter(F.col("created_at") < as_of_literal(end))
+            .groupBy("user_id", "content_id")
+            .agg(F.min("created_at").alias("_first"), F.bool_or(reading).alias("_read"))
+            .filter(F.col("_read") & (F.col("_first") >= as_of_literal(start))).select("user_id", "content_id"))
+    # One row per user and article, from the feed, from reading or from both.
+    both = (feed.select("user_id", "content_id", "rank")
+            .join(read.withColumn("_read", F.lit(True)), ["user_id", "content_id"], "full"))
+    hit = F.col("rank").isNotNull() & F.col("_read")
+    counts = both.groupBy("user_id").agg(
+        F.count("rank").alias("recommended"), F.count("_read").alias("read"), F.count_if(hit).alias("hits"),
+        F.min(F.when(hit, F.col("rank"))).alias("first_hit_rank"))
+    return users.select("user_id").join(counts, "user_id", "left").select(
+        "user_id", *[F.coalesce(c, F.lit(0)).cast("int").alias(c) for c in ("recommended", "read", "hits")],
+        F.col("first_hit_rank").cast("int"))

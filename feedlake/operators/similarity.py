@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.functions.columns import decode_json_list, engagement_score, quantize
+from feedlake.functions.columns import as_of_literal, decode_json_list, engagement_score, quantize
 from feedlake.operators.ranking import top_k, top_k_per
 
 # Members per salt group of a hot key: a block joins at most this many squared.
@@ -88,25 +88,71 @@ def user_similarity(users: DataFrame, interactions: DataFrame) -> DataFrame:
                     (F.col("shared") / (F.col("_na") + F.col("_nb") - F.col("shared"))).alias("jaccard")))
 
 
-def nearest_users(similarity: DataFrame, threshold: float = 0.1, k: int = 10) -> DataFrame:
-    """Each user's ``k`` most similar other users strictly above ``threshold``."""
-    both = (similarity.select(F.col("user_a").alias("user_id"), F.col("user_b").alias("neighbour_id"), "jaccard")
-            .unionByName(similarity.select(F.col("user_b").alias("user_id"), F.col("user_a").alias("neighbour_id"),
-                                           "jaccard"))
-            .filter(F.col("jaccard") > F.lit(threshold)))
-    return top_k_per(both, "user_id", [F.col("jaccard").desc(), F.col("neighbour_id").asc()], k).select(
-        "user_id", F.col("rank").cast("int"), "neighbour_id", F.col("jaccard").alias("similarity"))
+def _liked_groups(likes: DataFrame) -> DataFrame:
+    """(user_id, set_id, size): users with equal liked sets share the lowest user id among them as ``set_id``.
 
+    Sets are told apart by their size and 128 bits of hash.
+    """
+    prints = likes.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("size"), F.bit_xor(F.xxhash64("content_id")).alias("_h1"),
+        F.bit_xor(F.xxhash64(F.lit(1), "content_id")).alias("_h2"))
+    key = ["size", "_h1", "_h2"]
+    return prints.join(prints.groupBy(*key).agg(F.min("user_id").alias("set_id")), key).select("user_id", "set_id", "size")
+
+
+def nearest_users(users: DataFrame, interactions: DataFrame, threshold: float = 0.1, k: int = 10,
+                  targets: DataFrame | None = None) -> DataFrame:
+    """Each user's ``k`` most similar other users, by Jaccard of liked sets strictly above ``threshold``.
 
-def collaborative_feed(users: DataFrame, contents: DataFrame, interactions: DataFrame,
-                       threshold: float = 0.1, neighbours: int = 10, limit: int = 10) -> DataFrame:
+    ``targets`` (user_id) limits the answer to those users.  Equal liked sets
+    are compared once, and pairs whose sizes rule out the threshold are left
+    out before they are counted.  Of each set the ``k + 1`` lowest user ids
+    can be neighbours; one more than ``k``, as a user is found among its own.
+    """
+    likes = liked_sets(users, interactions)
+    groups = _liked_groups(likes)
+    edges = (likes.join(groups.filter(F.col("user_id") == F.col("set_id")).drop("set_id"), "user_id")
+             .select("content_id", F.struct("size", F.col("user_id").alias("id")).alias("liked")))
+    asked = groups if targets is None else groups.join(targets.select("user_id").distinct(), "user_id", "left_semi")
+    if targets is None:
+        half = co_occurrences(edges, "content_id", "liked")
+        half = half.filter(F.col("member_a.size") >= F.lit(threshold) * F.col("member_b.size"))
+        pairs = half.unionByName(half.select(F.col("member_b").alias("member_a"), F.col("member_a").alias("member_b"), "shared"))
+    else:
+        own = edges.join(asked.select(F.col("set_id").alias("_id")).distinct(), F.col("liked.id") == F.col("_id"), "left_semi")
+        pairs = (join_on_hot_key(own.withColumnRenamed("liked", "member_a"), edges.withColumnRenamed("liked", "member_b"),
+                                 "content_id", "member_b")
+                 .filter((F.col("member_a.id") != F.col("member_b.id"))
+                         & (F.col("member_a.size") >= F.lit(threshold) * F.col("member_b.size"))
+                         & (F.col("member_b.size") >= F.lit(threshold) * F.col("member_a.size")))
+                 .groupBy("member_a", "member_b").agg(F.count(F.lit(1)).alias("shared")))
+    near = (pairs.select(F.col("member_a.id").alias("set_id"), F.col("member_b.id").alias("other"),
+                         (F.col("shared") / (F.col("member_a.size") + F.col("member_b.size") - F.col("shared")))
+                         .alias("similarity"))
+            .filter(F.col("similarity") > F.lit(threshold)))
+    near = top_k_per(near, "set_id", [F.col("similarity").desc(), F.col("other").asc()], k + 1).drop("rank")
+    same = asked.select("set_id", F.col("set_id").alias("other"), F.lit(1.0).alias("similarity")).distinct()
+    if threshold < 1.0:
+        near = near.unionByName(same)
+    members = top_k_per(groups.select(F.col("set_id").alias("other"), F.col("user_id").alias("neighbour_id")), "other",
+                        [F.col("neighbour_id").asc()], k + 1).drop("rank")
+    order = [F.col("similarity").desc(), F.col("neighbour_id").asc()]
+    lists = (top_k_per(near.join(members, "other"), "set_id", order, k + 1)
+             .groupBy("set_id").agg(F.sort_array(F.collect_list(F.struct("rank", "neighbour_id", "similarity"))).alias("_near")))
+    others = F.slice(F.filter("_near", lambda n: n.neighbour_id != F.col("user_id")), 1, k)
+    return (asked.join(lists, "set_id").select("user_id", F.posexplode(others).alias("_pos", "_n"))
+            .select("user_id", (F.col("_pos") + 1).cast("int").alias("rank"), "_n.neighbour_id", "_n.similarity"))
+
+
+def collaborative_feed(users: DataFrame, contents: DataFrame, interactions: DataFrame, threshold: float = 0.1,
+                       neighbours: int = 10, limit: int = 10, targets: DataFrame | None = None) -> DataFrame:
     """Articles liked by each user's nearest neighbours and untouched by the user, by summed similarity.
 
     Ranked before unpublished or missing articles are dropped, so fewer than
-    ``limit`` rows may remain.
+    ``limit`` rows may remain.  ``targets`` (user_id) limits the answer to those users.
     """
     likes = liked_sets(users, interactions)
-    near = nearest_users(user_similarity(users, interactions), threshold, neighbours)
+    near = nearest_users(users, interactions, threshold, neighbours, targets)
     seen = interactions.select("user_id", "content_id").distinct()
     votes = (near.select("user_id", F.col("neighbour_id"), "similarity")
              .join(likes.select(F.col("user_id").alias("neighbour_id"), "content_id"), "neighbour_id")
@@ -119,6 +165,19 @@ def collaborative_feed(users: DataFrame, contents: DataFrame, interactions: Data
         "user_id", F.col("rank").cast("int"), "content_id", "score")
 
 
+def refresh_collaborative_feed(stored: DataFrame, users: DataFrame, contents: DataFrame, interactions: DataFrame,
+                               last_run) -> DataFrame:
+    """The ``stored`` feed with the rows of users active since ``last_run`` computed anew.
+
+    Only those users are compared with the others.  Active users for whom
+    nothing is found lose their rows; everybody else keeps theirs.
+    """
+    active = interactions.filter(F.col("created_at") >= as_of_literal(last_run)).select("user_id").distinct()
+    fresh = collaborative_feed(users, contents, interactions, targets=active)
+    return (stored.join(active, "user_id", "left_anti").withColumn("refreshed", F.lit(False))
+            .unionByName(fresh.withColumn("refreshed", F.lit(True))))
+
+
 def _published_tags(contents: DataFrame) -> DataFrame:
     return (contents.filter(F.col("is_published"))
             .select("content_id", "category", F.array_distinct(decode_json_list("tags")).alias("tags")))

@@ -8,11 +8,14 @@ views under their own names); the tests compare the two.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.functions.columns import age_days, engagement_score
+from feedlake.functions.columns import age_days, as_of_literal, engagement_score
 from feedlake.operators import recommend as rec
+from feedlake.operators.learned import interaction_weights, learned_recommendations, measure_hits
 from feedlake.operators.ranking import top_k
 from feedlake.plans.common import AS_OF, materialize, tables
 
@@ -364,6 +367,51 @@ def feed_summary(spark: SparkSession, base_dir: str) -> DataFrame:
         F.lit(n_cat).cast("long").alias("category_count"))
 
 
+# The feed is replayed as of this date, and judged by what users read from then to the evaluation time.
+BACKTEST_FROM = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+
+
+def feed_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many articles of a past personalised feed each user went on to read."""
+    users, contents, interactions = tables(spark, base_dir, "users", "contents", "interactions")
+    return rec.feed_backtest(users, contents, interactions, BACKTEST_FROM, AS_OF)
+
+
+FEED_BACKTEST_SQL = f"""
+WITH feed AS (
+  WITH contents AS (SELECT * FROM main.contents WHERE created_at < TIMESTAMPTZ '2026-03-01 00:00:00+00'),
+  interactions AS (SELECT * FROM main.interactions WHERE created_at < TIMESTAMPTZ '2026-03-01 00:00:00+00')
+  SELECT * FROM ({PERSONALIZED_FEED_SQL.replace("2026-03-02", "2026-01-30").replace("2026-04-01", "2026-03-01")})
+),
+read AS (
+  SELECT user_id, content_id FROM interactions GROUP BY user_id, content_id
+  HAVING count(*) FILTER (created_at < TIMESTAMPTZ '2026-03-01 00:00:00+00') = 0
+     AND count(*) FILTER (interaction_type <> 'dislike' AND created_at >= TIMESTAMPTZ '2026-03-01 00:00:00+00'
+                          AND created_at < TIMESTAMPTZ '2026-04-01 00:00:00+00') > 0
+),
+f AS (
+  SELECT feed.user_id, count(*) AS recommended, count(read.content_id) AS hits,
+         min(feed.rank) FILTER (read.content_id IS NOT NULL) AS first_hit_rank
+  FROM feed LEFT JOIN read ON read.user_id = feed.user_id AND read.content_id = feed.content_id GROUP BY feed.user_id
+)
+SELECT u.user_id, coalesce(f.recommended, 0) AS recommended,
+       (SELECT count(*) FROM read WHERE read.user_id = u.user_id) AS read, coalesce(f.hits, 0) AS hits, f.first_hit_rank
+FROM users u LEFT JOIN f ON f.user_id = u.user_id
+"""
+
+
+# The learned feed knows the interactions before this time; later ones measure it.
+LEARNED_UNTIL = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+
+
+def learned_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ten untouched articles per user from a collaborative model; its hits on later interactions are stored beside it."""
+    users, contents, interactions = tables(spark, base_dir, "users", "contents", "interactions")
+    weights = interaction_weights(interactions.filter(F.col("created_at") < as_of_literal(LEARNED_UNTIL)))
+    feed = materialize(learned_recommendations(users, contents, weights), "learned-feed")
+    later = interactions.filter(F.col("created_at") >= as_of_literal(LEARNED_UNTIL))
+    materialize(measure_hits(feed, contents, weights, later), "learned-feed-hits")
+    return feed
 
 
 ANNOTATED_FEED_SQL = f"""

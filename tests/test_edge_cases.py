@@ -132,7 +132,7 @@ def test_exactly_one_tenth_is_not_a_neighbour(spark):
     inter = table(spark, "interactions", likes)
     pairs = sim.user_similarity(users, inter).collect()
     assert [(r.shared, r.jaccard) for r in pairs] == [(1, 0.1)]
-    assert sim.nearest_users(sim.user_similarity(users, inter)).count() == 0
+    assert sim.nearest_users(users, inter).count() == 0
 
 
 def test_collaborative_feed_drops_drafts_after_ranking(spark):

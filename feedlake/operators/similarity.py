@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.columns import as_of_literal, decode_json_list, engagement_score, quantize
 from feedlake.operators.ranking import top_k, top_k_per
+from feedlake.session import checkpoint_root
 
 # Members per salt group of a hot key: a block joins at most this many squared.
 HOT_KEY_ROWS = 2_000
@@ -110,9 +111,11 @@ def nearest_users(users: DataFrame, interactions: DataFrame, threshold: float =
     can be neighbours; one more than ``k``, as a user is found among its own.
     """
     likes = liked_sets(users, interactions)
-    groups = _liked_groups(likes)
+    checkpoint_root(users.sparkSession)
+    # Both are read several times below: narrow rows, one per user and one per like of a distinct set.
+    groups = _liked_groups(likes).checkpoint()
     edges = (likes.join(groups.filter(F.col("user_id") == F.col("set_id")).drop("set_id"), "user_id")
-             .select("content_id", F.struct("size", F.col("user_id").alias("id")).alias("liked")))
+             .select("content_id", F.struct("size", F.col("user_id").alias("id")).alias("liked")).checkpoint())
     asked = groups if targets is None else groups.join(targets.select("user_id").distinct(), "user_id", "left_semi")
     if targets is None:
         half = co_occurrences(edges, "content_id", "liked")

@@ -1,10 +1,13 @@
 """The command-log replay against a plain sequential model, and one pass against ten batches."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from feedlake.operators import maintenance as mnt
 from feedlake.plans.common import tables
+from tests.builders import article, interaction, table, ts
 from tests.compare import data_dir
 
 TYPES = {"view", "like", "dislike", "favorite", "share", "bookmark"}
@@ -114,6 +117,42 @@ def test_replay_equals_the_sequential_model(spark, scale):
     assert likes == want_likes
 
 
+@pytest.mark.parametrize("ops", [("upsert",), ("toggle",), ("read", "upsert", "toggle")])
+def test_commands_without_deletes_run_no_python(spark, ops):
+    contents, interactions, commands = tables(spark, data_dir("sf0.001"), "contents", "interactions", "commands")
+    chosen = commands.filter(F.col("op").isin(list(ops)))
+    state, outcomes, _, _ = sequential_model(_rows(contents), _rows(interactions), _rows(chosen))
+    out = mnt.replay_commands(interactions, contents, commands, ops)
+    assert "MapInArrow" not in out["snapshot"]._jdf.queryExecution().toString()
+    assert {(r.user_id, r.content_id, r.interaction_type): r.asDict() for r in out["snapshot"].collect()} == state
+    assert {r.seq: (r.outcome, r.reject_reason) for r in out["outcomes"].collect()} == outcomes
+
+
+def test_long_histories_of_few_keys(spark):
+    """Made-up commands on six keys, so that every order of operations occurs, deletes by key and by id included."""
+    rng = random.Random(5)
+    contents = table(spark, "contents", [article(1), article(2)])
+    start = [interaction(10, 1, 1, "like", rating=2), interaction(11, 2, 2, "view", duration=5)]
+    rows = []
+    for seq in range(1000, 1400):
+        op = rng.choice(["read", "upsert", "toggle", "toggle", "delete"])
+        row = dict(seq=seq, ts=ts(0, seq / 100), op=op, user_id=rng.choice([1, 2, 3]), content_id=rng.choice([1, 2]))
+        if op != "read":
+            row["interaction_type"] = rng.choice(["like", "view"]) if row["user_id"] != 3 else "share"
+        if op == "upsert":
+            row.update(rating=rng.choice([None, 1, 5]), duration=rng.choice([None, 7]))
+        # Deletes by id touch the first user only; the others' keys are deleted by key.
+        if op == "delete" and row["user_id"] == 1:
+            row["interaction_id"] = rng.choice([10, rng.randrange(1000, seq + 1)])
+        rows.append(row)
+    interactions, commands = table(spark, "interactions", start), table(spark, "commands", rows)
+    state, outcomes, _, likes = sequential_model(_rows(contents), _rows(interactions), _rows(commands))
+    out = mnt.replay_commands(interactions, contents, commands)
+    assert {(r.user_id, r.content_id, r.interaction_type): r.asDict() for r in out["snapshot"].collect()} == state
+    assert {r.seq: (r.outcome, r.reject_reason) for r in out["outcomes"].collect()} == outcomes
+    assert {r.content_id: r.like_count for r in mnt.like_counters(contents, out["like_deltas"]).collect()} == likes
+
+
 def test_ten_batches_equal_one_pass(spark):
     from feedlake.plans.maintenance import apply_command_log
     contents, interactions, commands = tables(spark, data_dir("sf0.001"), "contents", "interactions", "commands")

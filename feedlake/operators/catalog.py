@@ -253,3 +253,45 @@ def lookup_interactions(interactions: DataFrame, commands: DataFrame) -> DataFra
         "seq", "user_id", "content_id", "interaction_type")
     return req.join(interactions, ["user_id", "content_id", "interaction_type"]).select(
         "seq", "interaction_id", "rating", "duration", "created_at")
+
+
+def answer_page_requests(contents: DataFrame, requests: DataFrame, default_size: int = 20, max_size: int = 100) -> DataFrame:
+    """The catalogue page that each request asks for, newest articles first, with the page counters.
+
+    ``requests`` holds (request_id, category, page, per_page).  Without a category
+    the page is one of the whole published catalogue.  A missing or lower page
+    reads as 1, a missing or lower size as ``default_size``, and sizes end at
+    ``max_size``.  A page past the end gives one row without an article.
+
+    Each distinct page is put together once, however many requests ask for it.
+    """
+    listing = ["whole", "listed"]
+    whole = F.coalesce(F.col("category") == "", F.lit(True))
+    asked = requests.select(
+        "request_id", whole.alias("whole"), F.when(whole, "").otherwise(F.col("category")).alias("listed"),
+        F.greatest(F.lit(1), F.coalesce("page", F.lit(1))).cast("int").alias("page"),
+        F.when(F.col("per_page") >= 1, F.least("per_page", F.lit(max_size))).otherwise(default_size).cast("int").alias("per_page"))
+    lists = F.array(F.struct(F.lit(True).alias("whole"), F.lit("").alias("listed")),
+                    F.struct(F.lit(False).alias("whole"), F.col("category").alias("listed")))
+    ranked = rank_within(
+        contents.filter(F.col("is_published")).select("content_id", "created_at", F.explode(lists).alias("_l"))
+        .select("_l.*", "content_id", "created_at"),
+        listing, [F.col("created_at").desc_nulls_first(), F.col("content_id").asc()])
+    totals = ranked.groupBy(*listing).agg(F.count(F.lit(1)).alias("total"))
+    page = [*listing, "page", "per_page"]
+    before = (F.col("page").cast("long") - 1) * F.col("per_page")
+    wanted = (asked.select(*page).distinct().join(totals, listing)
+              .filter(before < F.col("total"))
+              .select(*page, F.posexplode(F.sequence(before + 1, F.least(before + F.col("per_page"), F.col("total"))))
+                      .alias("position", "rank")))
+    pages = (wanted.join(ranked.select(*listing, "rank", "content_id"), [*listing, "rank"])
+             .groupBy(*page).agg(F.sort_array(F.collect_list(F.struct((F.col("position") + 1).alias("position"), "content_id")))
+                                 .alias("_items")))
+    total = F.coalesce("total", F.lit(0)).cast("long")
+    n_pages = F.ceil(total / F.col("per_page")).cast("long")
+    return (asked.join(totals, listing, "left").join(pages, page, "left")
+            .select("request_id", "page", "per_page", total.alias("total"), n_pages.alias("pages"),
+                    (F.col("page") < n_pages).alias("has_next"), (F.col("page") > 1).alias("has_prev"),
+                    F.explode_outer("_items").alias("_item"))
+            .select("request_id", "page", "per_page", "total", "pages", "has_next", "has_prev",
+                    F.col("_item.position").alias("position"), F.col("_item.content_id").alias("content_id")))

@@ -7,7 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.session import scratch_path, use_utc
+from feedlake.session import output_path, use_utc
 from feedlake.sources.tables import read_table
 
 # Fixed evaluation time of the scheduled reports (replaces the wall clock).
@@ -24,14 +24,14 @@ def tables(spark: SparkSession, base_dir: str, *names: str) -> tuple[DataFrame,
 
 
 def materialize(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
+    """Write ``df`` as Parquet to a new folder (see ``output_path``) and read it back.
 
     Used where a job's purpose includes storing a table; it also cuts lineage so
     later stages restart from the stored table if executors are lost.  With
     ``partition_by`` (the last columns), rows are gathered by partition first,
     so that each gets few files; Spark splits large ones.
     """
-    path = scratch_path(df.sparkSession, name)
+    path = output_path(df.sparkSession, name)
     writer = df.write.mode("error")
     if partition_by:
         writer = df.hint("rebalance", *[F.col(c) for c in partition_by]).write.mode("error")

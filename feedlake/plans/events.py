@@ -15,7 +15,7 @@ from feedlake.plans.catalog import SEARCH_KEYS_CTE
 from feedlake.plans.common import AS_OF, materialize, tables
 from feedlake.plans.maintenance import REGISTER_USERS_SQL
 from feedlake.plans.recommendations import PERSONALIZED_FEED_SQL, json_list_sql, personalized_feed_rows
-from feedlake.session import scratch_path
+from feedlake.session import output_path
 
 
 def route_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def publish_interaction_events(spark: SparkSession, base_dir: str) -> DataFrame:
     events = mnt.events_from_outcomes(commands, outcomes)
     messages = materialize(ev.interaction_messages(events).join(events.select("seq", "ts"), "seq"),
                            "interaction-messages")
-    ev.publish_events(ev.envelope_rows(messages, "ts"), scratch_path(spark, "interaction-events"))
+    ev.publish_events(ev.envelope_rows(messages, "ts"), output_path(spark, "interaction-events"))
     return messages.select("seq", "topic", "key", "value")
 
 
@@ -61,7 +61,7 @@ def _published(rows: DataFrame, name: str, payload: list, identity: list[str], s
     value = ev.encode_value(payload, ev.stable_uuid("topic", *identity), F.col("_sent"))
     stored = materialize(rows.withColumn("_sent", sent).withColumn("_value", value), f"{name}-messages")
     messages = stored.select("topic", "key", F.col("_value").alias("value"), "_sent")
-    ev.publish_events(ev.envelope_rows(messages, "_sent"), scratch_path(rows.sparkSession, name))
+    ev.publish_events(ev.envelope_rows(messages, "_sent"), output_path(rows.sparkSession, name))
     return stored.drop("_sent", "_value")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.plans.common import materialize, tables
-from feedlake.session import scratch_path, use_utc
+from feedlake.session import output_path, use_utc
 from feedlake.streaming import ingest as lake
 from feedlake.streaming import parse as ps
 
@@ -80,7 +80,7 @@ FROM r GROUP BY ALL
 def topic_window_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Watermarked streaming window metrics over all envelopes, read back from the date-partitioned table."""
     use_utc(spark)
-    out = scratch_path(spark, "lake")
+    out = output_path(spark, "lake")
     query = lake.run_window_metrics(spark, f"{base_dir.rstrip('/')}/envelopes.parquet", out, trigger=None,
                                     state_partitions=spark.sparkContext.defaultParallelism)
     query.awaitTermination()
@@ -93,7 +93,7 @@ def topic_window_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 def lake_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream all envelopes into the six topic tables; one row per written row."""
     use_utc(spark)
-    out = scratch_path(spark, "lake")
+    out = output_path(spark, "lake")
     queries = lake.run_ingest(spark, f"{base_dir.rstrip('/')}/envelopes.parquet", out, trigger=None)
     errors = lake.await_all(queries)
     failed = {k: v for k, v in errors.items() if v}

@@ -15,7 +15,7 @@ from feedlake.operators import accounts as acc
 from feedlake.operators import events as ev
 from feedlake.operators import maintenance as mnt
 from feedlake.plans.common import materialize, tables
-from feedlake.session import scratch_path
+from feedlake.session import output_path
 from feedlake.plans.recommendations import json_list_sql
 
 REPLAY_BATCHES = 10
@@ -136,7 +136,7 @@ def apply_interaction_commands(spark: SparkSession, base_dir: str) -> DataFrame:
     materialize(out["outcomes"], "command-outcomes")
     events = out["events"]
     messages = ev.interaction_messages(events).join(events.select("seq", "ts"), "seq")
-    ev.publish_events(ev.envelope_rows(messages, "ts"), scratch_path(spark, "interaction-events"))
+    ev.publish_events(ev.envelope_rows(messages, "ts"), output_path(spark, "interaction-events"))
     return materialize(out["interactions"], "interactions")
 
 
@@ -203,7 +203,7 @@ def register_users(spark: SparkSession, base_dir: str) -> DataFrame:
         ev.encode_value(["user_id", "event_type", "email", "name", "preferences"],
                         ev.stable_uuid(F.lit("user-events"), F.lit("signup"), "user_id"), F.col("created_at"))
         .alias("value"))
-    ev.publish_events(ev.envelope_rows(signup_events, "created_at"), scratch_path(spark, "user-events"))
+    ev.publish_events(ev.envelope_rows(signup_events, "created_at"), output_path(spark, "user-events"))
     return new
 
 

@@ -120,7 +120,7 @@ def test_encoded_messages_parse_back(spark):
 def test_published_messages_parse_back(spark, tmp_path, monkeypatch):
     from feedlake.plans import events as jobs
 
-    monkeypatch.setattr(jobs, "scratch_path", lambda spark, name: str(tmp_path / name))
+    monkeypatch.setattr(jobs, "output_path", lambda spark, name: str(tmp_path / name))
     base = data_dir("sf0.001")
     for job, topic in ((jobs.encode_new_content, "new-content"), (jobs.encode_user_events, "user-events"),
                        (jobs.encode_metrics, "analytics-metrics"), (jobs.encode_rec_feedback, "recommendations")):

@@ -5,8 +5,10 @@ import json
 import os
 import tempfile
 
+from feedlake.plans.common import materialize
 from feedlake.streaming import ingest as lake
 from feedlake.streaming import parse as ps
+from feedlake.streaming.compact import compact_table, read_lake_table
 from tests.builders import table
 
 DAY = dt.datetime(2026, 1, 5, tzinfo=dt.timezone.utc)
@@ -72,3 +74,42 @@ def test_restart_adds_no_duplicates_and_matches_batch(spark):
     batch = ps.ingest_content_views(spark.read.parquet(pattern))
     cols = ["partition", "offset", "user_id", "content_id", "event_id", "year", "month", "day"]
     assert sorted(map(tuple, written.select(*cols).collect())) == sorted(map(tuple, batch.select(*cols).collect()))
+
+
+def test_compaction_keeps_every_row_once_while_the_stream_goes_on(spark):
+    src, out = tempfile.mkdtemp(prefix="src-", dir="/tmp"), tempfile.mkdtemp(prefix="out-", dir="/tmp")
+    _write_batches(spark, src, [[(1, 1), (2, 2)], [(3, 3)], [(1500, 4)]])
+    pattern, table_path = os.path.join(src, "part-*.parquet"), f"{out}/content-views"
+    queries = lake.run_ingest(spark, pattern, out, trigger=None, max_files_per_trigger=1, with_metrics=True)
+    assert set(lake.await_all(queries).values()) == {None} and "topic-window-metrics" in queries
+    schema = ps.ingest_content_views(spark.read.parquet(pattern)).schema
+
+    def users(compacted=None):
+        return sorted(r.user_id for r in read_lake_table(spark, table_path, schema, compacted).collect())
+
+    def report(df):
+        return sorted((r.day, r.row_count, r.file_count) for r in df.collect())
+
+    first = f"{out}/compacted-1"
+    assert report(compact_table(spark, table_path, schema, first)) == [(5, 3, 1), (6, 1, 1)]
+    assert users(first) == [1, 2, 3, 4]
+
+    extra = tempfile.mkdtemp(prefix="more-", dir="/tmp")
+    _write_batches(spark, extra, [[(4, 5)]])
+    os.link(os.path.join(extra, "part-000.parquet"), os.path.join(src, "part-900.parquet"))
+    lake.await_all(lake.run_ingest(spark, pattern, out, trigger=None))
+    assert users() == users(first) == [1, 2, 3, 4, 5]
+    second = f"{out}/compacted-2"
+    assert report(compact_table(spark, table_path, schema, second, previous=first)) == [(5, 4, 1), (6, 1, 1)]
+    assert users(second) == [1, 2, 3, 4, 5]
+
+
+def test_stored_tables_land_in_the_named_folder(spark):
+    out = tempfile.mkdtemp(prefix="out-", dir="/tmp")
+    spark.conf.set("spark.feedlake.output.dir", out)
+    try:
+        rows = materialize(spark.range(3), "numbers")
+    finally:
+        spark.conf.unset("spark.feedlake.output.dir")
+    (name,) = os.listdir(out)
+    assert name.startswith("numbers-") and spark.read.parquet(f"{out}/{name}").count() == rows.count() == 3

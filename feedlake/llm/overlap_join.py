@@ -23,19 +23,21 @@ from feedlake.llm.common import documents, row_id, set_apart, small_side, stored
 from feedlake.llm.graph import components
 from feedlake.llm.text import mix64, shingle_hashes, text_slices, word_hashes
 
-SHINGLE_WORDS = 3
-# Similarity of 90 of 100: two sets of n or more shingles may differ in n / 9 at most.
-OVERLAP, OF_UNION, DIFFER = 100, 90, 9
 BLOCK_TEXTS, BLOCK_SHINGLES, FRAGMENT_COLUMNS = 1024, 500_000, 4096
 
 
-def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
+def may_differ(n: int, percent: int) -> int:
+    """The most shingles in which a set of ``n`` differs from one as large or larger that shares ``percent`` of their union."""
+    return n * (100 - percent) // percent
+
+
+def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text; a text of fewer words is one shingle, without words none."""
     hashes, bounds = word_hashes(texts)
-    shingles = shingle_hashes(hashes, SHINGLE_WORDS)
+    shingles = shingle_hashes(hashes, size)
     for a, b in zip(bounds[:-1], bounds[1:]):
-        if b - a >= SHINGLE_WORDS:
-            yield np.unique(shingles[a:b - SHINGLE_WORDS + 1])
+        if b - a >= size:
+            yield np.unique(shingles[a:b - size + 1])
         else:
             yield shingle_hashes(hashes[a:b], b - a) if b > a else hashes[:0]
 
@@ -45,12 +47,12 @@ def set_node(shingles: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
-def fragments_for(n: int) -> int:
-    """Fragments for sets of ``n`` shingles: a power of two well above the most that may differ."""
-    return 1 << (max(1, (5 * (n // DIFFER)) // 4 + 1)).bit_length()
+def fragments_for(differ: int) -> int:
+    """Fragments for sets that may differ in ``differ`` shingles: a power of two well above that."""
+    return 1 << (5 * differ // 4 + 1).bit_length()
 
 
-def segment_signatures(shingles: np.ndarray, fragments: int) -> tuple[int, np.ndarray]:
+def segment_signatures(shingles: np.ndarray, fragments: int, differ: int) -> tuple[int, np.ndarray]:
     """A signature of each segment, and how many must be found in another text for a link.
 
     Empty segments agree in many texts and are left out, unless so many are empty
@@ -62,25 +64,26 @@ def segment_signatures(shingles: np.ndarray, fragments: int) -> tuple[int, np.nd
     np.cumsum(mix64(shingles), out=total[1:])
     ends = counts.cumsum()
     names = mix64(total[ends] - total[ends - counts] + mix64(np.arange(fragments, 2 * fragments, dtype=np.uint64)))
-    needed, empty = fragments - len(shingles) // DIFFER, int((counts == 0).sum())
+    needed, empty = fragments - differ, int((counts == 0).sum())
     return (1, names) if empty >= needed else (needed - empty, names[counts > 0])
 
 
-def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def describe(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
     """For each text: its row, set size, set name, and up to two lists of segment signatures.
 
-    A partner may be larger by a ninth, so a set near the next number of fragments
-    also takes part with that.
+    A partner may be larger by as much as may differ, so a set near the next number
+    of fragments also takes part with that.
     """
     for batch in (part for b in batches for part in text_slices(b)):
         sizes, nodes, lists, needs = [], [], ([], []), ([], [])
-        for shingles in shingle_sets(batch["text"]):
+        for shingles in shingle_sets(batch["text"], size):
             n = len(shingles)
+            differ = may_differ(n, percent)
             sizes.append(n)
             nodes.append(set_node(shingles) if n else None)
-            scales = sorted({fragments_for(n), fragments_for(n * OVERLAP // OF_UNION)}) if n >= DIFFER else []
+            scales = sorted({fragments_for(differ), fragments_for(may_differ(n + differ, percent))}) if differ else []
             for k in range(2):
-                need, names = segment_signatures(shingles, scales[k]) if k < len(scales) else (0, shingles[:0])
+                need, names = segment_signatures(shingles, scales[k], differ) if k < len(scales) else (0, shingles[:0])
                 needs[k].append(need)
                 lists[k].append(names.view(np.int64))
         columns = [batch["doc_id"], batch["row"], pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64())]
@@ -90,13 +93,13 @@ def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(columns, ["doc_id", "row", "n_shingles", "node", "need", "names", "need2", "names2"])
 
 
-def linked_groups(sets: list[np.ndarray]) -> np.ndarray:
+def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set, the place of the first set that it is linked with, directly or through others."""
     sizes, group = np.array([len(s) for s in sets]), np.arange(len(sets))
     owner, (_, column) = np.repeat(group, sizes), np.unique(np.concatenate(sets), return_inverse=True)
     while True:  # only shingles of two or more sets count, and only sets that have enough of them
         common = np.bincount(column, minlength=1)[column] > 1
-        enough = OVERLAP * np.bincount(owner[common], minlength=len(sets)) >= OF_UNION * sizes
+        enough = 100 * np.bincount(owner[common], minlength=len(sets)) >= percent * sizes
         keep = common & enough[owner]
         if keep.all():
             break
@@ -114,7 +117,7 @@ def linked_groups(sets: list[np.ndarray]) -> np.ndarray:
         segment[place, column[a:b] - first] = 1
         overlap[np.ix_(own, own)] += segment @ segment.T
     n = sizes[rows]
-    linked = OVERLAP * overlap >= OF_UNION * (n[:, None] + n[None, :] - overlap)
+    linked = 100 * overlap >= percent * (n[:, None] + n[None, :] - overlap)
     label = np.arange(len(rows))
     while True:
         least = np.where(linked, label[None, :], len(rows)).min(1)
@@ -126,31 +129,31 @@ def linked_groups(sets: list[np.ndarray]) -> np.ndarray:
     return group
 
 
-def link_clusters(table: pa.Table) -> pa.Table:
+def link_clusters(table: pa.Table, percent: int) -> pa.Table:
     """Links (a, b) that span the groups within each cluster of the table."""
     cluster = table["cluster"].to_numpy()
     order = np.argsort(cluster, kind="stable")
     nodes, sets = table["node"].to_numpy(), table["shingles"]
     a, b = [], []
     for places in np.split(order, np.flatnonzero(np.diff(cluster[order])) + 1):
-        group = linked_groups([np.frombuffer(sets[int(i)].as_py(), np.uint64) for i in places])
+        group = linked_groups([np.frombuffer(sets[int(i)].as_py(), np.uint64) for i in places], percent)
         moved = np.flatnonzero(group != np.arange(len(group)))
         a.append(nodes[places[moved]])
         b.append(nodes[places[group[moved]]])
     return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
 
 
-def sets_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def sets_again(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """The shingle sets of the texts, for the rows whose set is the one that is asked for."""
     for batch in (part for b in batches for part in text_slices(b)):
         sets = [s.tobytes() if set_node(s) == node else None
-                for s, node in zip(shingle_sets(batch["text"]), batch["node"].to_pylist())]
+                for s, node in zip(shingle_sets(batch["text"], size), batch["node"].to_pylist())]
         found = pa.array([s is not None for s in sets])
         yield pa.RecordBatch.from_arrays([batch["task"], batch["cluster"], batch["node"], pa.array(sets, pa.binary())],
                                          ["task", "cluster", "node", "shingles"]).filter(found)
 
 
-def cluster_links(docs: DataFrame, members: DataFrame) -> DataFrame:
+def cluster_links(docs: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
     """Links between texts of the same cluster: a, b.
 
     ``members`` has node, id, n and cluster. Clusters above a block's size are cut
@@ -167,42 +170,43 @@ def cluster_links(docs: DataFrame, members: DataFrame) -> DataFrame:
     task = F.when(F.col("blocks") > 1, pair).otherwise(F.pmod(F.xxhash64("cluster"), F.lit(tasks)))
     placed = stored(placed.select(F.col("id").alias("doc_id"), "node", "cluster", task.alias("task")))
     sets = docs.select("doc_id", "text").join(small_side(placed, 500_000), "doc_id").mapInArrow(
-        sets_again, "task long, cluster long, node long, shingles binary")
-    return sets.groupBy("task").applyInArrow(link_clusters, "a long, b long")
+        lambda batches: sets_again(batches, size), "task long, cluster long, node long, shingles binary")
+    return sets.groupBy("task").applyInArrow(lambda table: link_clusters(table, percent), "a long, b long")
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFrame:
     """The groups of near-duplicate texts: doc_id, row, n_shingles, component_id, first.
 
-    ``docs`` needs doc_id and text. Texts are linked when they share 90 % or more
-    of all distinct 3-word shingles of both, A-Z counting as a-z. component_id is
+    ``docs`` needs doc_id and text. Texts are linked when they share
+    ``percent`` or more of all distinct shingles of both, which are runs of ``size``
+    words, A-Z counting as a-z. component_id is
     the smallest doc_id that links lead to. Texts without words, null among them,
     are linked with nothing. ``row`` is the row_id of doc_id and text, and
     ``first`` marks the rows that stand for their component; rows that repeat
     wholly are marked alike.
     """
     docs = docs.select("doc_id", "text", row_id(F.col("doc_id"), F.col("text")).alias("row"))
-    rows = stored_table(docs.mapInArrow(describe, """doc_id long, row long, n_shingles long, node long,
+    rows = stored_table(docs.mapInArrow(lambda batches: describe(batches, size, percent), """doc_id long, row long, n_shingles long, node long,
         need int, names array<long>, need2 int, names2 array<long>"""), "segments")
 
     # Each distinct set once, so that exact copies cost nothing from here on.
     nodes = rows.filter("node IS NOT NULL").groupBy("node").agg(
-        F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("need").alias("need"),
-        F.first("names").alias("names"), F.first("need2").alias("need2"), F.first("names2").alias("names2"))
+        F.first("need").alias("need"), F.first("names").alias("names"), F.first("need2").alias("need2"), F.first("names2").alias("names2"))
     lists = F.array(F.struct("need", "names"), F.struct(F.col("need2").alias("need"), F.col("names2").alias("names")))
-    segments = (nodes.select("node", "id", "n", F.inline(lists))
-                .select("node", "id", "n", "need", F.explode("names").alias("name")))
+    # A row for each segment: what else is known of a set is looked up for those that stay.
+    segments = nodes.select("node", F.inline(lists)).select("node", "need", F.explode("names").alias("name"))
     equal = Window.partitionBy("name")
     shared = segments.withColumns({"hub": F.min("node").over(equal), "other": F.max("node").over(equal)})
-    shared = stored(shared.filter("hub < other").groupBy("node", "id", "n", "need", "hub").agg(
+    shared = stored(shared.filter("hub < other").groupBy("node", "need", "hub").agg(
         F.count(F.lit(1)).alias("n_equal")))
-    able = (shared.groupBy("node", "id", "n", "need").agg(F.sum("n_equal").alias("n_equal"))
-            .filter(F.col("n_equal") >= F.col("need")).select("node", "id", "n").distinct())
+    able = (shared.groupBy("node", "need").agg(F.sum("n_equal").alias("n_equal"))
+            .filter(F.col("n_equal") >= F.col("need")).select("node").distinct())
     able = stored(able)
     edges = shared.select("node", "hub").distinct().join(able, "node", "left_semi").toDF("a", "b")
     clusters = components(edges).toDF("node", "cluster")
-    members = stored(able.join(clusters, "node"))
-    links = components(cluster_links(docs, members)).toDF("node", "component")
+    known = rows.filter("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"))
+    members = stored(able.join(clusters, "node").join(known, "node"))
+    links = components(cluster_links(docs, members, size, percent)).toDF("node", "component")
 
     firsts = rows.filter("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("id")).join(links, "node", "left")
     firsts = stored(firsts.withColumn("component", F.coalesce("component", "node")))
@@ -217,15 +221,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 def overlap_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's shingle count and the smallest id among its near duplicates."""
-    return near_duplicates(documents(spark, base_dir, "doc_id", "text")).select("doc_id", "n_shingles", "component_id")
+    return near_duplicates(documents(spark, base_dir, "doc_id", "text"), 3, 90).select("doc_id", "n_shingles", "component_id")
 
 
-def distinct_documents(docs: DataFrame) -> DataFrame:
+def distinct_documents(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFrame:
     """One document of each group of near duplicates, and all texts without words; columns as given.
 
-    Of rows that repeat wholly in id and text, one stays.
+    ``size`` and ``percent`` are those of near_duplicates. Of rows that repeat
+    wholly in id and text, one stays.
     """
-    firsts = near_duplicates(docs).filter("first").groupBy("row").agg(F.count(F.lit(1)).alias("times"))
+    firsts = near_duplicates(docs, size, percent).filter("first").groupBy("row").agg(F.count(F.lit(1)).alias("times"))
     docs, restored = set_apart(docs)
     kept = docs.withColumn("row", row_id(F.col("in_doc_id"), F.col("in_text"))).join(small_side(stored(firsts), 2_000_000), "row")
     return kept.filter("times = 1").union(kept.filter("times > 1").dropDuplicates(["row"])).select(*restored)

@@ -9,8 +9,10 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from feedlake.llm import graph, language_model, languages, neighbours, overlap_join, packing, text, toxicity
 
 ODD = [None, "", " \n\t", "One", "one two", "Don't  stop now \x1c 12.5%\n\n", "é" * 500, "a b c a b c"]
@@ -90,21 +92,23 @@ def edited(chance, words, n):
     return " ".join(words)
 
 
-def test_near_duplicates_match_all_pairs(spark, monkeypatch):
+@pytest.mark.parametrize("size,percent", [(3, 90), (5, 80)])
+def test_near_duplicates_match_all_pairs(spark, monkeypatch, size, percent):
     chance, texts = random.Random(3), list(ODD)
-    for size in (8, 9, 12, 30, 60, 150, 400, 1500):
+    for length in (8, 9, 12, 30, 60, 150, 400, 1500):
         for _ in range(6):
-            base = [f"w{chance.randrange(10 ** 6)}" for _ in range(size)]
+            base = [f"w{chance.randrange(10 ** 6)}" for _ in range(length)]
             texts += [" ".join(base).upper(), " ".join(base)]
-            texts += [edited(chance, base, chance.randint(1, max(1, size // 25))) for _ in range(5)]
-            texts += [" ".join(base + [f"more{k}" for k in range(size // 10)])]
+            texts += [edited(chance, base, chance.randint(1, max(1, length // 25))) for _ in range(5)]
+            texts += [" ".join(base + [f"more{k}" for k in range(length // 10)])]
+            texts += [" ".join(base + [f"more{k}" for k in range(length // 5)])]
     passage = [f"p{i}" for i in range(60)]
     texts += [" ".join(passage + [f"own{i}_{k}" for k in range(12)]) for i in range(80)]
     chance.shuffle(texts)
     sets = []
     for t in texts:
         w = plain_words(t)
-        sets.append(set(zip(w, w[1:], w[2:])) if len(w) > 2 else {tuple(w)} if w else set())
+        sets.append(set(zip(*(w[k:] for k in range(size)))) if len(w) >= size else {tuple(w)} if w else set())
     least = list(range(len(texts)))
 
     def root(v):
@@ -114,19 +118,25 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch):
 
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
-            if a and 100 * len(a & b) >= 90 * len(a | b):
+            if a and 100 * len(a & b) >= percent * len(a | b):
                 x, y = sorted((root(i), root(j)))
                 least[y] = x
     expected = [(i, len(s), root(i)) for i, s in enumerate(sets)]
     docs = documents(spark, texts)
-    near = lambda: sorted(tuple(r) for r in overlap_join.near_duplicates(docs).select("doc_id", "n_shingles", "component_id").collect())
+    near = lambda: sorted(tuple(r) for r in overlap_join.near_duplicates(docs, size, percent).select("doc_id", "n_shingles", "component_id").collect())
     assert near() == expected
     # The same in blocks of a few texts.
     monkeypatch.setattr(overlap_join, "BLOCK_TEXTS", 4)
     assert near() == expected
-    kept = sorted(r.doc_id for r in overlap_join.distinct_documents(docs.union(docs)).collect())
+    kept = sorted(r.doc_id for r in overlap_join.distinct_documents(docs.union(docs), size, percent).collect())
     assert kept == sorted(i for i, _, c in expected if i == c)
-    assert overlap_join.near_duplicates(documents(spark, [])).count() == 0
+    assert overlap_join.near_duplicates(documents(spark, []), size, percent).count() == 0
+
+
+def test_pipeline_drops_a_copy_with_more_text_added(spark):
+    base = [f"w{i}" for i in range(200)]
+    texts = [" ".join(base), " ".join(base + [f"more{i}" for i in range(30)]), " ".join(base[:100] + [f"own{i}" for i in range(100)])]
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, documents(spark, texts), "").collect()) == [0, 2]
 
 
 def test_language_model_matches_a_plain_one(spark):

@@ -34,13 +34,13 @@ def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
     return spread.filter(~near).select("hash").union(exact.select("hash"))
 
 
-def remove_boilerplate(docs: DataFrame, min_sites: int = 5, whole_share: float = 0.8) -> DataFrame:
+def remove_boilerplate(docs: DataFrame, min_sites: int = 5) -> DataFrame:
     """``docs`` without widespread lines, and ``_removed``, the number of lines taken out of each.
 
     ``docs`` needs doc_id, text and source, which names the site; other columns
-    pass through. Where widespread lines make up ``whole_share`` of a text or
-    more, it is the copy of a document and not a page with boilerplate: it stays
-    whole, for removal of near duplicates to judge. So no text becomes empty.
+    pass through. A text without a line of its own is the copy of a document and
+    not a page with boilerplate: it stays whole, for removal of near duplicates to
+    judge. So no text becomes empty.
     Blank lines stay. Null texts stay null. A null source is a site of its own.
     """
     names = docs.columns
@@ -56,7 +56,7 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = 5, whole_share: float =
     kept = F.filter(split, lambda line: ~F.coalesce(F.array_contains(F.col("hits"), line_hash(line)), F.lit(False)))
     marked = marked.withColumn("kept", F.when(F.col("hits").isNotNull(), kept))
     rest = F.array_join("kept", "\n")
-    cleaned = F.col("hits").isNotNull() & (F.length(rest) > F.length(text) * (1 - whole_share))
+    cleaned = F.col("hits").isNotNull() & rest.rlike(r"\S")
     restored[names.index("text")] = F.when(cleaned, rest).otherwise(text).alias("text")
     return marked.select(*restored, F.when(cleaned, F.size(split) - F.size("kept")).otherwise(0).alias("_removed"))
 

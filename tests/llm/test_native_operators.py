@@ -69,10 +69,13 @@ def test_lines_on_many_sites_go_and_copies_stay_whole(spark):
     rows = [(i, f"{own(i)}\n{notice.upper() if i % 2 else notice}", f"s{i % 8}") for i in range(40)]
     rows += [(100 + i, "a copied page\nof two lines", f"s{i}") for i in range(8)]
     rows += [(200 + i, f"{own(200 + i)}\nnear the limit", f"s{i % 4}") for i in range(20)]
+    licence = "\n".join(words(30, f"licence{k}_") for k in range(9))
+    rows += [(300 + i, f"{licence}\n\nown {i}", f"s{i}") for i in range(8)]
     got = {r.doc_id: (r.text, r._removed) for r in boilerplate.remove_boilerplate(table(spark, rows), min_sites=5).collect()}
     assert all(got[i] == (own(i), 1) for i in range(40))
     assert all(got[100 + i] == ("a copied page\nof two lines", 0) for i in range(8))
     assert all(got[200 + i][1] == 0 for i in range(20))
+    assert all(got[300 + i] == (f"\nown {i}", 9) for i in range(8))
 
 
 def test_quality_measures_match_a_plain_count_and_repeated_pages_go(spark):

@@ -2,7 +2,8 @@
 
 A host's pages share navigation, notices and templates. Lines are hashed and
 counted over the distinct documents of each host; lines above the host's limit
-don't count as content, and documents that consist of them mostly are rejected.
+are taken out, and documents that are mostly such lines, or short without them,
+are rejected.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.llm.boilerplate import line_hash
-from feedlake.llm.common import documents, stored_table, words
+from feedlake.llm.common import documents, small_side, stored, stored_table, words
 
 
 def bound(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -65,44 +66,55 @@ def text_measures(docs: DataFrame) -> DataFrame:
         F.col("_c.r").alias("n_repeat_words"))).drop("_c")
 
 
-def repeated_share(lines: DataFrame, least_documents: int, host_share: float) -> DataFrame:
-    """For each host and text, the share of its characters in lines above the host's limit.
+def lines_above(lines: DataFrame, least_documents: int, host_share: float) -> DataFrame:
+    """For each host and text that has any, the hashes of its lines above the host's limit: host, text_id, above.
 
-    ``lines`` has host, text_id, hash, chars. Equal texts count as one document.
-    The limit is ``host_share`` of the host's documents, or ``least_documents``
-    if that is more.
+    ``lines`` has host, text_id, hash. Equal texts count as one document. The
+    limit is ``host_share`` of the host's documents, or ``least_documents`` if
+    that is more.
     """
     hosts = lines.groupBy("host").agg(F.count_distinct("text_id").alias("documents"))
     counts = lines.groupBy("host", "hash").agg(F.count_distinct("text_id").alias("n"))
     limit = F.greatest(F.lit(float(least_documents)), F.col("documents") * F.lit(host_share))
-    above = (counts.filter(F.col("n") > least_documents).join(hosts, "host")
-             .filter(F.col("n") > limit).select("host", "hash", F.lit(True).alias("above")))
-    share = F.sum(F.when(F.col("above"), F.col("chars")).otherwise(0)) / F.sum("chars")
-    return lines.join(above, ["host", "hash"], "left").groupBy("host", "text_id").agg(share.alias("share"))
+    above = stored(counts.filter(F.col("n") > least_documents).join(hosts, "host").filter(F.col("n") > limit).select("host", "hash"))
+    return lines.join(small_side(above), ["host", "hash"], "left_semi").groupBy("host", "text_id").agg(F.collect_set("hash").alias("above"))
 
 
-def judge(docs: DataFrame, least_documents: int = 10, host_share: float = 0.001, most_repeated: float = 0.5) -> DataFrame:
-    """Each document's measures and verdict: doc_id, the measures, base_failed, kept.
+def judge(docs: DataFrame, least_documents: int = 10, host_share: float = 0.001, most_repeated: float = 0.5,
+          least_words: int = 50) -> DataFrame:
+    """Each document's measures, verdict and content: doc_id, the measures, base_failed, kept, text.
 
     ``docs`` needs doc_id, text and source, which names the host; null is a host
-    of its own. A text fails by itself with under 50 words, or with more than half
-    of them in repeated windows. It is also rejected when more than
-    ``most_repeated`` of it are lines above its host's limit.
+    of its own. The measures are those of the whole text, and ``text`` is returned
+    without the lines above its host's limit. A text fails by itself with under
+    ``least_words`` words, or with more than half of them in repeated windows. It is
+    also rejected when more than ``most_repeated`` of it are lines above the limit,
+    or when under ``least_words`` words remain without them.
     """
     normal = F.transform(F.split(F.coalesce(F.col("text"), F.lit("")), "\n"),
                          lambda x: F.struct(line_hash(x).alias("hash"), F.length(x).alias("chars")))
     rows = text_measures(docs.select("doc_id", "text", F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit("")).alias("host")))
-    rows = stored_table(rows.select("doc_id", "host", F.xxhash64("text").alias("text_id"), "_m.*",
-                                    F.filter(normal, lambda x: x["hash"].isNotNull()).alias("lines")), "measures")
-    lines = rows.select("host", "text_id", F.inline("lines"))
-    depleted = (repeated_share(lines, least_documents, host_share).filter(F.col("share") > most_repeated)
-                .select("host", "text_id", F.lit(True).alias("depleted")))
-    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    judged = rows.drop("lines").join(depleted, ["host", "text_id"], "left").withColumn("base_failed", failed)
-    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-                         (~F.col("base_failed") & F.col("depleted").isNull()).alias("kept"))
+    rows = stored_table(rows.select("doc_id", "host", "text", F.xxhash64("text").alias("text_id"), "_m.*", normal.alias("lines")), "measures")
+    lines = rows.select("host", "text_id", F.inline("lines")).filter(F.col("hash").isNotNull()).drop("chars")
+    above = stored(lines_above(lines, least_documents, host_share))
+    rows = rows.join(small_side(above, 4_000_000, F.size("above")), ["host", "text_id"], "left")
+
+    def stays(line: Column) -> Column:
+        return ~F.coalesce(F.array_contains("above", line["hash"]), F.lit(False))
+
+    def chars(which: Callable[[Column], Column]) -> Column:
+        return F.aggregate(F.filter("lines", which), F.lit(0).cast("long"), lambda total, line: total + line["chars"])
+
+    found = F.col("above").isNotNull()
+    content = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: stays(F.get("lines", i))), "\n")
+    rows = rows.withColumn("content", F.when(found, content).otherwise(F.col("text")))
+    depleted = found & ((chars(lambda x: ~stays(x)) > most_repeated * chars(lambda x: x["hash"].isNotNull()))
+                        | (F.size(words(F.col("content"))) < least_words))
+    failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return rows.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
+                       (~failed & ~depleted).alias("kept"), F.col("content").alias("text"))
 
 
 def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Measures and verdict for all documents, the source being the host."""
+    """Measures, verdict and remaining text of all documents, the source being the host."""
     return judge(documents(spark, base_dir, "doc_id", "text", "source"))

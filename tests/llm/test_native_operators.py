@@ -95,6 +95,16 @@ def test_quality_measures_match_a_plain_count_and_repeated_pages_go(spark):
     assert not any(got[100 + i].kept for i in range(30)) and all(got[200 + i].kept for i in range(5))
 
 
+def test_repeated_lines_leave_the_text_and_what_remains_is_judged(spark):
+    menu = words(20, "menu")
+    rows = [(i, f"{menu}\n\n{words(45 + i, f'own{i}_')}", "h") for i in range(12)] + [(100, menu, "other"), (101, None, "h")]
+    got = {r.doc_id: r for r in quality.judge(table(spark, rows)).collect()}
+    for i in range(12):
+        assert got[i].text == "\n" + words(45 + i, f"own{i}_") and got[i].n_words == 65 + i
+        assert not got[i].base_failed and got[i].kept == (i >= 5)
+    assert got[100].text == menu and got[101].text is None
+
+
 @pytest.mark.parametrize("sizes,capacity", [([7, 5, 4, 3, 1], 10), ([10, 10], 10), ([6, 6, 6, 4, 4, 4], 10)])
 def test_best_fit_fills_bins_tightly(sizes, capacity):
     place = sharding.best_fit_decreasing(sizes, capacity)

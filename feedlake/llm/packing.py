@@ -10,6 +10,7 @@ to end and cuts them into sequences, so that a sequence holds related texts.
 from __future__ import annotations
 
 import base64
+import json
 import os
 from collections.abc import Iterator
 
@@ -73,13 +74,16 @@ def curve_keys(texts: pa.Array) -> pa.Array:
 def byte_bpe(path: str):
     """The encoder of a byte-level BPE vocabulary in a file of base64 tokens and ranks.
 
-    It has no special tokens: a marker's text in a document is ordinary text.
+    The JSON file of the same name beside it lists the added tokens, such as the
+    end-of-text marker.
     """
     import tiktoken
 
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    with open(os.path.splitext(path)[0] + ".json", encoding="utf-8") as described:
+        added = {token["content"]: token["id"] for token in json.load(described)["added_tokens"]}
+    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
 
 def cut_points(begin: int, end: int, length: int) -> list[int]:
@@ -91,13 +95,15 @@ def pack(docs: DataFrame, vocabulary: str, length: int = 1024, end_id: int = 0,
     """Pieces of documents that fill sequences of ``length`` tokens, with the tokens.
 
     ``docs`` needs doc_id and text. Each document is its text's ids and then
-    ``end_id``; a null or empty text is that id alone. Returns for each piece:
+    ``end_id``; a null or empty text is that id alone. An added token's text in a
+    document is that token. Returns for each piece:
     doc_id, start, length, ids (little-endian, 32 bits), doc_tokens, sequence_id,
     offset. Rows that repeat are packed each time. What is left at the end of a
     range of the curve is cut into sequences of a power of two, so that nothing
     is padded.
 
-    ``vocabulary`` is the path of a token and rank file that each executor can read.
+    ``vocabulary`` is the path of a token and rank file that each executor can read,
+    as well as the JSON file beside it.
     """
     schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()),
                         ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())])
@@ -114,7 +120,7 @@ def pack(docs: DataFrame, vocabulary: str, length: int = 1024, end_id: int = 0,
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema=schema)
 
         for doc_id, text in ((d, t) for b in batches for d, t in zip(b["doc_id"].to_pylist(), b["text"].to_pylist())):
-            ids = encoder.encode_to_numpy(text or "", disallowed_special=()).astype("<u4", copy=False).tobytes() + stop
+            ids = encoder.encode_to_numpy(text or "", allowed_special="all").astype("<u4", copy=False).tobytes() + stop
             n = len(ids) // 4
             cuts = cut_points(at, at + n, length)
             for a, b in zip(cuts[:-1], cuts[1:]):

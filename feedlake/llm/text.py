@@ -57,10 +57,10 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def word_hashes(texts: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, lower: bool = True, breaks: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of each word, and where each document's words begin and the last's end.
 
-    Words are runs of bytes other than ASCII white space. With ``lower``, A-Z
+    Words are runs of bytes other than those that ``breaks`` marks, by default ASCII white space. With ``lower``, A-Z
     count as a-z. A word's hash is a polynomial in its bytes, read off running
     sums over the whole buffer.
     """
@@ -68,7 +68,7 @@ def word_hashes(texts: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.nda
     n = len(data)
     if not n:
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    space = SPACE[data]
+    space = breaks[data]
     edge = np.zeros(n + 1, bool)  # before this byte, a text begins or ends
     edge[offsets] = True
     edge[1:] |= space

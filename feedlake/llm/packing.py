@@ -12,7 +12,7 @@ from __future__ import annotations
 import base64
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -71,19 +71,31 @@ def curve_keys(texts: pa.Array) -> pa.Array:
     return pa.array(hilbert_keys(cells.astype(np.int64)))
 
 
-def byte_bpe(path: str):
-    """The encoder of a byte-level BPE vocabulary in a file of base64 tokens and ranks.
+def byte_bpe(path: str) -> Callable[[str], np.ndarray]:
+    """A function from a text to its ids in a byte-level BPE vocabulary, a file of base64 tokens and ranks.
 
     The JSON file of the same name beside it lists the added tokens, such as the
-    end-of-text marker.
+    end-of-text marker. It also serves for texts that have about a million white-space
+    characters in a row, which the split pattern can't get through: the ids are the
+    same, but take several times as long.
     """
     import tiktoken
+    from tokenizers import Tokenizer
 
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    with open(os.path.splitext(path)[0] + ".json", encoding="utf-8") as described:
-        added = {token["content"]: token["id"] for token in json.load(described)["added_tokens"]}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
+    described = os.path.splitext(path)[0] + ".json"
+    with open(described, encoding="utf-8") as file:
+        added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+    quick = tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            return quick.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False)
+        except ValueError:
+            return np.array(Tokenizer.from_file(described).encode(text, add_special_tokens=False).ids, "<u4")
+
+    return encode
 
 
 def cut_points(begin: int, end: int, length: int) -> list[int]:
@@ -109,7 +121,7 @@ def pack(docs: DataFrame, vocabulary: str, length: int = 1024, end_id: int = 0,
                         ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())])
 
     def lay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, stop = byte_bpe(vocabulary), np.array([end_id], "<u4").tobytes()
+        encode, stop = byte_bpe(vocabulary), np.array([end_id], "<u4").tobytes()
         base, at = TaskContext.get().partitionId() << 40, 0
         # The pieces of a sequence wait until it is full: its tail may have to be cut differently.
         waiting: list[tuple] = []
@@ -120,7 +132,7 @@ def pack(docs: DataFrame, vocabulary: str, length: int = 1024, end_id: int = 0,
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema=schema)
 
         for doc_id, text in ((d, t) for b in batches for d, t in zip(b["doc_id"].to_pylist(), b["text"].to_pylist())):
-            ids = encoder.encode_to_numpy(text or "", allowed_special="all").astype("<u4", copy=False).tobytes() + stop
+            ids = encode(text or "").tobytes() + stop
             n = len(ids) // 4
             cuts = cut_points(at, at + n, length)
             for a, b in zip(cuts[:-1], cuts[1:]):

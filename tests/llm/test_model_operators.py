@@ -57,6 +57,7 @@ def test_packed_pieces_give_back_every_token(spark):
     texts = ODD + [invented(chance, chance.randint(1, 900)) for _ in range(60)]
     # Made-up texts that hold the end-of-text marker.
     texts += ["<|endoftext|>", "one  <|endoftext|> two<|endoftext|><|endoftext|>\n\n three <|endoftext", "<|ENDOFTEXT|>"]
+    texts += [" " * 2_000_000, "a" + "\n" * 2_000_000 + "b"]
     pieces = packing.pack(documents(spark, texts), os.path.join(folder, "byte_bpe_50k.tiktoken"), 256, ranges=3).toPandas()
     for doc_id, own in pieces.sort_values("start").groupby("doc_id"):
         ids = np.array([*plain.encode(texts[doc_id] or "", add_special_tokens=False).ids, 0], "<u4")

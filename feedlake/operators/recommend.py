@@ -238,11 +238,11 @@ def _categories(pub: DataFrame, cap: int, slack: float) -> DataFrame:
                        F.count(F.lit(1)).over(near).alias("reach"))
 
 
-def personalized_feed(users: DataFrame, contents: DataFrame, interactions: DataFrame, as_of,
-                      limit: int = 10, seed: int | None = None) -> DataFrame:
-    """Ten unseen published articles per user, scored and diversified across categories.
+def _feed_candidates(users: DataFrame, contents: DataFrame, interactions: DataFrame, as_of, limit: int,
+                     noisy: bool) -> tuple[DataFrame, DataFrame]:
+    """Every (user, article) pair that can matter for a feed, without its score, and the users with their unseen articles (``_n_cand``).
 
-    Exact without scoring every (user, article) pair.  Tag matches aside, a
+    This does without scoring every (user, article) pair.  Tag matches aside, a
     user's score of an article is its base score plus a category bonus plus a
     bonus for the preferred level.  So the best of a category are among the
     first of two lists in base order: all its articles, and those of that level.
@@ -255,8 +255,7 @@ def personalized_feed(users: DataFrame, contents: DataFrame, interactions: DataF
       of the others those whose best article can still enter the feed.
 
     Articles matching a preferred tag are found by an equi-join.  Noise widens
-    both cuts by its span.  Users with nothing unseen get the most viewed
-    articles, score null.
+    both cuts by its span.
     """
     spark = contents.sparkSession
     checkpoint_root(spark)
@@ -273,7 +272,7 @@ def personalized_feed(users: DataFrame, contents: DataFrame, interactions: DataF
                            "engagement_part": F.coalesce("engagement_part", F.lit(UNDATED))})
     pub = pub.withColumn("base", F.col("engagement_part") + F.col("recency_part") + F.col("featured_part"))
 
-    slack = DIFFICULTY_POINTS + (2 * NOISE_SPAN if seed is not None else 0.0)
+    slack = DIFFICULTY_POINTS + (2 * NOISE_SPAN if noisy else 0.0)
     categories = _categories(pub, cap, slack).checkpoint()
     n_categories, n_pub, n_capped, n_levels = (x or 0 for x in categories.agg(
         F.count(F.lit(1)), F.sum("cat_n"), F.sum("capped"), F.sum("levels")).first())
@@ -326,7 +325,7 @@ def personalized_feed(users: DataFrame, contents: DataFrame, interactions: DataF
                 .withColumn("own", F.explode(F.when(own_level, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))))
                 .withColumn("level", F.when(F.col("own"), F.col("pref_difficulty")).otherwise(""))
                 .select(*carried, *keys, "depth"))
-    if seed is not None:
+    if noisy:
         # Noise can lift an article by up to twice its span past the cut, so a cut
         # at rank r must reach every article whose base is within that of rank r.
         w = Window.partitionBy(*keys).orderBy(F.col("_bq").desc()).rangeBetween(
@@ -354,22 +353,81 @@ def personalized_feed(users: DataFrame, contents: DataFrame, interactions: DataF
     pair = ["user_id", "content_id"]
     cands = (from_lists.select(*carried, *item_cols).join(seen.unionByName(tag_hits.select(*pair)), pair, "left_anti")
              .unionByName(from_tags.select(*carried, *item_cols).join(seen, pair, "left_anti")))
-    scored = _personal_terms(cands, seed)
+    return cands, user_side.select("user_id", "_n_cand")
+
+
+def _scored(candidates: DataFrame, seed: int | None = None) -> DataFrame:
+    """Candidates with ``score``, null for articles without a date, and ``score_key``, by which they are ranked."""
+    scored = _personal_terms(candidates, seed)
     scored = scored.withColumn("score", F.when(F.col("score") > UNDATED / 2, F.col("score")))
-    scored = scored.withColumn("score_key", F.coalesce(quantize("score"), quantize(F.lit(UNDATED))))
-    feed = diversify(scored, limit, n_candidates="_n_cand").select(
-        "user_id", F.col("rank").cast("int"), "content_id", "score")
+    return scored.withColumn("score_key", F.coalesce(quantize("score"), quantize(F.lit(UNDATED))))
+
 
-    # Users with no unseen article fall back to the most viewed list, seen articles included.
-    fallback_users = user_side.filter(F.col("_n_cand") <= 0).select("user_id")
+def _substitutes(unseen: DataFrame, contents: DataFrame, limit: int) -> DataFrame:
+    """The most viewed articles, seen ones included, for every user without an unseen one: user_id, rank, content_id."""
     # At most ``limit`` rows: the same list for every such user.
     popular = [(int(r["rank"]), int(r["content_id"]))
                for r in top_viewed(contents, limit).select("rank", "content_id").collect()]
     listing = F.array(*[F.struct(F.lit(r).cast("int").alias("rank"), F.lit(c).cast("long").alias("content_id"))
                         for r, c in popular]) if popular else F.array().cast("array<struct<rank:int,content_id:bigint>>")
-    fallback = fallback_users.select("user_id", F.explode(listing).alias("_p")).select(
-        "user_id", "_p.rank", "_p.content_id", F.lit(None).cast("double").alias("score"))
-    return feed.unionByName(fallback)
+    return unseen.filter(F.col("_n_cand") <= 0).select("user_id", F.inline(listing))
+
+
+def personalized_feed(users: DataFrame, contents: DataFrame, interactions: DataFrame, as_of,
+                      limit: int = 10, seed: int | None = None) -> DataFrame:
+    """Ten unseen published articles per user, scored and diversified across categories.
+
+    With ``seed``, scores get random noise.  Users with nothing unseen get the most
+    viewed articles, score null.
+    """
+    candidates, unseen = _feed_candidates(users, contents, interactions, as_of, limit, seed is not None)
+    feed = diversify(_scored(candidates, seed), limit, n_candidates="_n_cand").select(
+        "user_id", F.col("rank").cast("int"), "content_id", "score")
+    return feed.unionByName(_substitutes(unseen, contents, limit).withColumn("score", F.lit(None).cast("double")))
+
+
+def feed_noise_bounds(users: DataFrame, contents: DataFrame, interactions: DataFrame, as_of, limit: int = 10) -> DataFrame:
+    """The articles that random noise can bring into each user's feed: user_id, content_id, score, certain.
+
+    Every article's place gets better with its own noise and worse with that of the
+    others.  So it can enter the feed if it does with the most noise while all others
+    have the least, and it is ``certain`` if it does with the least while all others
+    have the most.  Both are counted in one pass: each article is put into the order
+    of all at its own score, and as a question at its score plus and minus twice the
+    span; running totals say how many are ahead of a question.
+    """
+    cap, span = max(1, limit // 3), int(round(2 * NOISE_SPAN * 1e6))
+    candidates, unseen = _feed_candidates(users, contents, interactions, as_of, limit, noisy=True)
+    rows = _scored(candidates).select("user_id", "content_id", "category", "score", "score_key", "_n_cand")
+    # All windows below need a user's rows together, and nothing more.
+    rows = rows.repartition("user_id").withColumn("_place", F.row_number().over(
+        Window.partitionBy("user_id", "category").orderBy(F.desc("score_key"), "content_id")))
+    # Articles without a score get no noise.
+    reach = F.when(F.col("score").isNull(), 0).otherwise(span)
+    roles = F.array(*(F.struct(F.lit(name).alias("role"), (F.col("score_key") + shift).alias("at"))
+                      for name, shift in (("best", reach), ("worst", -reach), ("row", F.lit(0)))))
+    rows = rows.withColumn("_r", F.explode(roles)).select("*", "_r.*").drop("_r")
+    row, head = (F.col("role") == "row"), F.col("_place") <= cap
+    user = Window.partitionBy("user_id")
+    ordered = [F.desc("at"), F.asc("content_id"), F.asc("role")]
+    ahead = user.orderBy(*ordered).rowsBetween(Window.unboundedPreceding, 0)
+    ahead_own = Window.partitionBy("user_id", "category").orderBy(*ordered).rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.select(
+        "user_id", "content_id", "score", "role", "_n_cand", F.count_if(row & head).over(user).alias("heads"),
+        F.count_if(row & head).over(ahead).alias("head"), F.count_if(row & ~head).over(ahead).alias("rest"),
+        F.count_if(row & head).over(ahead_own).alias("own_head"), F.count_if(row & ~head).over(ahead_own).alias("own_rest"))
+    # At its worst, an article is behind its own row too ("worst" sorts after "row").
+    itself = F.when(F.col("role") == "worst", 1).otherwise(0)
+    own = F.col("own_head") + F.col("own_rest") - itself
+    in_heads = F.col("head") - F.col("own_head") + own < limit
+    in_rest = F.col("heads") + F.col("rest") - F.col("own_rest") + own - cap < limit
+    shown = (F.col("_n_cand") <= limit) | F.when(own < cap, in_heads).otherwise(in_rest)
+    bounds = rows.filter(~row).groupBy("user_id", "content_id").agg(
+        F.first("score").alias("score"), F.bool_or(shown & (F.col("role") == "best")).alias("possible"),
+        F.bool_or(shown & (F.col("role") == "worst")).alias("certain"))
+    bounds = bounds.filter("possible").select("user_id", "content_id", "score", "certain")
+    return bounds.unionByName(_substitutes(unseen, contents, limit).select(
+        "user_id", "content_id", F.lit(None).cast("double").alias("score"), F.lit(True).alias("certain")))
 
 
 def feed_backtest(users: DataFrame, contents: DataFrame, interactions: DataFrame, start, end, limit: int = 10) -> DataFrame:

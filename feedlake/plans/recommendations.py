@@ -335,6 +335,12 @@ def noisy_personalized_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     return personalized_feed_rows(spark, base_dir, seed=42)
 
 
+def feed_with_noise_bounds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every article that the random noise can bring into a user's feed, and whether it is there in any case."""
+    users, contents, interactions = tables(spark, base_dir, "users", "contents", "interactions")
+    return rec.feed_noise_bounds(users, contents, interactions, AS_OF)
+
+
 def annotated_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Feed rows flagged with whether the user already likes or favorited the article."""
     (interactions,) = tables(spark, base_dir, "interactions")

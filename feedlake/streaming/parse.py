@@ -37,9 +37,15 @@ USER_TOPICS = INTERACTION_TOPICS + ["user-events", "search-events", "analytics-m
 CONTENT_TOPICS = INTERACTION_TOPICS + ["new-content", "recommendations"]
 
 
-def event_time(text) -> F.Column:
-    """ISO text without zone, read as UTC (session zone), microseconds optional; null when unreadable."""
-    return F.expr(f"try_cast({text} as timestamp)") if isinstance(text, str) else text.try_cast("timestamp")
+ISO_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+
+
+def event_time(text: F.Column) -> F.Column:
+    """ISO date and time without zone, read as UTC (session zone), microseconds optional; null for any other text.
+
+    A cast alone would also take a time without a date, as of today, or a year.
+    """
+    return F.when(text.rlike(ISO_TIME), text.try_cast("timestamp"))
 
 
 def _value_text(df: DataFrame) -> DataFrame:

@@ -149,7 +149,7 @@ def filter_by_tags(contents: DataFrame, tags: list[str]) -> DataFrame:
     return contents.select("content_id", matched.cast("int").alias("matched")).filter(F.col("matched") > 0)
 
 
-def _search_keys(searches: DataFrame) -> DataFrame:
+def search_keys(searches: DataFrame) -> DataFrame:
     """Searches with their trimmed term and whether it can be answered."""
     term = trim_space("query")
     return searches.select(
@@ -165,7 +165,7 @@ def trigrams(c) -> F.Column:
     return F.when(F.length(col) >= 3, F.array_distinct(grams)).otherwise(F.array().cast("array<string>"))
 
 
-def _match_condition(fields: list[str], literal: bool = False) -> F.Column:
+def match_condition(fields: list[str], literal: bool = False) -> F.Column:
     """The term occurs in one of the fields (and the category filter holds).
 
     A literal term (no wildcard or escape) needs no pattern: substring search.
@@ -206,12 +206,12 @@ def _term_matches(keys: DataFrame, contents: DataFrame, fields: list[str]) -> Da
                   Window.partitionBy("k_term", "k_category").orderBy(F.col("_df").asc(), F.col("gram").asc())))
               .filter(F.col("_r") == 1).drop("_r", "_df"))
     candidates = rarest.join(postings, "gram").drop("gram").join(pub, "content_id")
-    via_index = candidates.filter(_match_condition(fields, literal=True))
+    via_index = candidates.filter(match_condition(fields, literal=True))
 
     patterns = other.drop("_lit")
     if patterns.limit(MAX_SEARCH_KEYS + 1).count() <= MAX_SEARCH_KEYS:
         patterns = F.broadcast(patterns)
-    via_scan = pub.join(patterns, _match_condition(fields))
+    via_scan = pub.join(patterns, match_condition(fields))
     cols = ["k_term", "k_category", "content_id", "created_at"]
     return via_index.select(*cols).unionByName(via_scan.select(*cols))
 
@@ -219,7 +219,7 @@ def _term_matches(keys: DataFrame, contents: DataFrame, fields: list[str]) -> Da
 def search_contents(contents: DataFrame, searches: DataFrame,
                     fields: tuple[str, ...] = ("title", "excerpt", "author")) -> DataFrame:
     """Every search: accepted or not, and how many published articles match."""
-    s = _search_keys(searches)
+    s = search_keys(searches)
     keys = s.filter("accepted").select("term", "category").distinct()
     hits = _term_matches(keys, contents, list(fields)).groupBy("k_term", "k_category").agg(
         F.count(F.lit(1)).alias("hits"))
@@ -231,7 +231,7 @@ def search_contents(contents: DataFrame, searches: DataFrame,
 def search_results_page(contents: DataFrame, searches: DataFrame, per_page: int = 20,
                         fields: tuple[str, ...] = ("title", "excerpt", "author")) -> DataFrame:
     """First result page of every accepted search: the newest matching published articles."""
-    s = _search_keys(searches).filter("accepted")
+    s = search_keys(searches).filter("accepted")
     keys = s.select("term", "category").distinct()
     page = top_k_per(_term_matches(keys, contents, list(fields)), ["k_term", "k_category"],
                      [F.col("created_at").desc_nulls_first(), F.col("content_id").asc()], per_page)

@@ -128,7 +128,7 @@ def search_and_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accepted searches with their hit counts as search events; written to envelope files."""
     contents, searches = tables(spark, base_dir, "contents", "searches")
     answered = cat.search_contents(contents, searches).filter("accepted")
-    keys = cat._search_keys(searches).select("search_id", "user_id", "category", "term", "ts")
+    keys = cat.search_keys(searches).select("search_id", "user_id", "category", "term", "ts")
     out = answered.join(keys, "search_id").select(
         "search_id", F.lit("search-events").alias("topic"), F.col("user_id").cast("string").alias("key"),
         "user_id", F.col("term").alias("query"), "category", F.col("total_hits").alias("results_count"),

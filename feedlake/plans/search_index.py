@@ -9,7 +9,7 @@ from feedlake.operators.search_index import add_to_index, search_with_index
 from feedlake.plans.catalog import SEARCH_KEYS_CTE
 from feedlake.plans.common import tables
 from feedlake.plans.maintenance import APPLY_CONTENT_EDITS_SQL, content_edit_log
-from feedlake.session import output_path
+from feedlake.session import checkpoint_root, output_path
 
 
 def follow_edits(contents: DataFrame, edits: DataFrame, path: str) -> None:
@@ -21,7 +21,8 @@ def follow_edits(contents: DataFrame, edits: DataFrame, path: str) -> None:
     named = named.filter("content_id IS NOT NULL").distinct()
     before = contents.join(named, "content_id", "left_semi")
     none = before.select("content_id").limit(0)
-    after = content_edit_log(before, none, edits)["contents"]
+    checkpoint_root(contents.sparkSession)
+    after = content_edit_log(before, none, edits)["contents"].checkpoint()  # read three times below
     add_to_index(after, path, removed=before.select("content_id").join(after.select("content_id"), "content_id", "left_anti"))
 
 

@@ -45,7 +45,7 @@ def event_time(text: F.Column) -> F.Column:
 
     A cast alone would also take a time without a date, as of today, or a year.
     """
-    return F.when(text.rlike(ISO_TIME), text.try_cast("timestamp"))
+    return F.regexp_extract(text, ISO_TIME, 0).try_cast("timestamp")
 
 
 def _value_text(df: DataFrame) -> DataFrame:
@@ -163,11 +163,15 @@ INGESTERS = {
 }
 
 
-def _metric_rows(envelopes: DataFrame) -> DataFrame:
+def interaction_ids(envelopes: DataFrame) -> DataFrame:
+    """The envelopes of the interaction topics with the user and article of each: topic, timestamp, user_id, content_id."""
     p = Payload("user_id bigint, content_id bigint")
-    return (_value_text(envelopes.filter(F.col("topic").isin(INTERACTION_TOPICS)))
-            .select("topic", F.window("timestamp", "5 minutes").alias("w"), F.col("timestamp"),
-                    p["user_id"].alias("user_id"), p["content_id"].alias("content_id")))
+    return _value_text(envelopes.filter(F.col("topic").isin(INTERACTION_TOPICS))).select(
+        "topic", "timestamp", p["user_id"].alias("user_id"), p["content_id"].alias("content_id"))
+
+
+def _metric_rows(envelopes: DataFrame) -> DataFrame:
+    return interaction_ids(envelopes).withColumn("w", F.window("timestamp", "5 minutes"))
 
 
 def window_metrics(envelopes: DataFrame, approximate: bool = False, rsd: float = 0.02) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from feedlake.plans.common import materialize, tables
 from feedlake.session import output_path, use_utc
 from feedlake.streaming import ingest as lake
 from feedlake.streaming import parse as ps
+from feedlake.streaming.deliveries import run_ingest_once
 
 
 def _envelopes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -113,6 +116,34 @@ def lake_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
         "sink", "topic", "partition", "offset", "parse_ok", "year", "month", "day")
 
 
+def ingest_events_once(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream every event into its topic's lake table once; the written events, and repeats that came late."""
+    use_utc(spark)
+    out = output_path(spark, "lake")
+    errors = lake.await_all(run_ingest_once(spark, f"{base_dir.rstrip('/')}/envelopes.parquet", out, trigger=None))
+    failed = {k: v for k, v in errors.items() if v}
+    if failed:
+        raise RuntimeError(f"lake sinks failed: {failed}")
+    schema = "topic string, partition int, offset bigint, kafka_timestamp timestamp, status string"
+    return reduce(DataFrame.unionByName, [
+        spark.read.schema(schema).parquet(f"{out}/{topic}").select("topic", "partition", "offset", "kafka_timestamp", "status")
+        for topic in ps.INGESTERS])
+
+
+INGEST_EVENTS_ONCE_SQL = """
+WITH d AS (
+  SELECT DISTINCT topic, "partition", "offset", "timestamp" AS t, value FROM envelopes
+  WHERE topic IN ('content-views', 'content-reactions', 'user-interactions', 'new-content', 'user-events', 'search-events')
+),
+r AS (
+  SELECT *, row_number() OVER w AS n, first_value(t) OVER w AS first
+  FROM d WINDOW w AS (PARTITION BY topic, value ORDER BY t, "partition", "offset")
+)
+SELECT topic, "partition", "offset", t AS kafka_timestamp, CASE WHEN n = 1 THEN 'written' ELSE 'late_repeat' END AS status
+FROM r WHERE n = 1 OR t > first + INTERVAL 1 HOUR
+"""
+
+
 def _json_field_sql(name: str, kind: str) -> str:
     """A payload field read strictly: null when missing, null or of another JSON type."""
     path = f"'$.{name}'"

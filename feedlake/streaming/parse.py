@@ -98,7 +98,7 @@ def parse_events(envelopes: DataFrame) -> DataFrame:
         _is_corrupt().alias("is_corrupt"))
 
 
-def _ingest_interactions(envelopes: DataFrame, topic: str) -> DataFrame:
+def _ingest_interactions(envelopes: DataFrame, topic: str, *more: str) -> DataFrame:
     p = _payload("interaction")
     ts = event_time(p["timestamp"])
     return (_value_text(envelopes.filter(F.col("topic") == topic))
@@ -106,22 +106,22 @@ def _ingest_interactions(envelopes: DataFrame, topic: str) -> DataFrame:
                     p["interaction_type"].alias("interaction_type"), p["duration"].alias("duration"),
                     p["rating"].alias("rating"), p["session_id"].alias("session_id"), p["event_id"].alias("event_id"),
                     p["source"].alias("source"), ts.alias("timestamp"), F.col("timestamp").alias("kafka_timestamp"),
-                    *_date_parts(ts)))
+                    *more, *_date_parts(ts)))
 
 
-def ingest_user_interactions(envelopes: DataFrame) -> DataFrame:
-    return _ingest_interactions(envelopes, "user-interactions")
+def ingest_user_interactions(envelopes: DataFrame, *more: str) -> DataFrame:
+    return _ingest_interactions(envelopes, "user-interactions", *more)
 
 
-def ingest_content_views(envelopes: DataFrame) -> DataFrame:
-    return _ingest_interactions(envelopes, "content-views")
+def ingest_content_views(envelopes: DataFrame, *more: str) -> DataFrame:
+    return _ingest_interactions(envelopes, "content-views", *more)
 
 
-def ingest_content_reactions(envelopes: DataFrame) -> DataFrame:
-    return _ingest_interactions(envelopes, "content-reactions")
+def ingest_content_reactions(envelopes: DataFrame, *more: str) -> DataFrame:
+    return _ingest_interactions(envelopes, "content-reactions", *more)
 
 
-def ingest_new_content(envelopes: DataFrame) -> DataFrame:
+def ingest_new_content(envelopes: DataFrame, *more: str) -> DataFrame:
     """new-content rows, dated by the article's created_at."""
     p = _payload("new-content")
     created = event_time(p["created_at"])
@@ -130,29 +130,30 @@ def ingest_new_content(envelopes: DataFrame) -> DataFrame:
                     p["category"].alias("category"), p["author"].alias("author"), p["tags"].alias("tags"),
                     p["difficulty_level"].alias("difficulty_level"), created.alias("created_at"),
                     p["event_id"].alias("event_id"), p["source"].alias("source"),
-                    F.col("timestamp").alias("kafka_timestamp"), *_date_parts(created)))
+                    F.col("timestamp").alias("kafka_timestamp"), *more, *_date_parts(created)))
 
 
-def ingest_user_events(envelopes: DataFrame) -> DataFrame:
+def ingest_user_events(envelopes: DataFrame, *more: str) -> DataFrame:
     p = _payload("user-events")
     ts = event_time(p["timestamp"])
     return (_value_text(envelopes.filter(F.col("topic") == "user-events"))
             .select("topic", "partition", "offset", p["user_id"].alias("user_id"), p["event_type"].alias("event_type"),
                     p["email"].alias("email"), p["name"].alias("name"), p["preferences"].alias("preferences"),
                     ts.alias("timestamp"), p["event_id"].alias("event_id"), p["source"].alias("source"),
-                    F.col("timestamp").alias("kafka_timestamp"), *_date_parts(ts)))
+                    F.col("timestamp").alias("kafka_timestamp"), *more, *_date_parts(ts)))
 
 
-def ingest_search_events(envelopes: DataFrame) -> DataFrame:
+def ingest_search_events(envelopes: DataFrame, *more: str) -> DataFrame:
     p = _payload("search-events")
     ts = event_time(p["timestamp"])
     return (_value_text(envelopes.filter(F.col("topic") == "search-events"))
             .select("topic", "partition", "offset", p["user_id"].alias("user_id"), p["query"].alias("query"),
                     p["category"].alias("category"), p["results_count"].alias("results_count"), ts.alias("timestamp"),
                     p["event_id"].alias("event_id"), p["source"].alias("source"),
-                    F.col("timestamp").alias("kafka_timestamp"), *_date_parts(ts)))
+                    F.col("timestamp").alias("kafka_timestamp"), *more, *_date_parts(ts)))
 
 
+# Each takes the names of further envelope columns to keep.
 INGESTERS = {
     "user-interactions": ingest_user_interactions,
     "content-views": ingest_content_views,

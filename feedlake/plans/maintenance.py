@@ -59,7 +59,8 @@ def toggle_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def delete_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Snapshot after only the delete commands."""
-    return _replay(spark, base_dir, ("delete",))["snapshot"]
+    interactions, commands = tables(spark, base_dir, "interactions", "commands")
+    return mnt.delete_interactions(interactions, commands)
 
 
 DELETE_INTERACTIONS_SQL = """

@@ -18,7 +18,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from feedlake.streaming.ingest import read_event_stream, write_partitioned
 from feedlake.streaming.parse import INGESTERS
 
-DELIVERY = "value binary, topic string, partition int, offset bigint, timestamp timestamp, status string"
+DELIVERY = "value binary, topic string, partition int, offset bigint, timestamp timestamp, digest string, status string"
 
 
 def first_deliveries(envelopes: DataFrame, within: str = "1 hour") -> DataFrame:
@@ -29,29 +29,38 @@ def first_deliveries(envelopes: DataFrame, within: str = "1 hour") -> DataFrame:
     copies of a late one give one row.  An event's state is a time and, rarely, the
     places of its late repeats; it is kept for good, as a repeat may come at any time.
     """
-    limit = pd.Timedelta(within)
+    limit = pd.Timedelta(within).value
 
     def choose(_: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        value, places = None, []
-        for frame in frames:
-            value = frame["value"].iloc[0]  # the same in all rows
-            places.append(frame.drop(columns="value").drop_duplicates(["partition", "offset"]))
-        rows = pd.concat(places).drop_duplicates(["partition", "offset"]).sort_values(["timestamp", "partition", "offset"])
-        rows["status"] = "late_repeat"
+        frame, further = next(frames), next(frames, None)
+        if len(frame) == 1 and further is None and not state.exists:  # nearly all events
+            state.update((frame["timestamp"].iat[0].value, ""))
+            yield frame
+            return
         first, reported = state.get if state.exists else (None, "")
-        if first is None:
-            first = rows["timestamp"].iloc[0].value
-            rows.iloc[0, rows.columns.get_loc("status")] = "written"
-        place = rows["partition"].astype(str) + ":" + rows["offset"].astype(str)
-        late = (rows["timestamp"] > pd.Timestamp(first) + limit) & ~place.isin(reported.split())
-        state.update((first, " ".join([*reported.split(), *place[late]])))
-        rows = rows[late | (rows["status"] == "written")]
-        yield rows.assign(value=value)[["value", "topic", "partition", "offset", "timestamp", "status"]]
+        example, places = frame.iloc[0], set()  # value, topic and digest are the same in all rows
+        while frame is not None:
+            times = frame["timestamp"].astype("datetime64[ns]").astype("int64")
+            places.update(zip(times.tolist(), frame["partition"].tolist(), frame["offset"].tolist()))
+            frame, further = further, next(frames, None)
+        known, chosen = set(reported.split()), []
+        for time, partition, offset in sorted(places):
+            if first is None:
+                first = time
+                chosen.append((time, partition, offset, "written"))
+            elif time > first + limit and f"{partition}:{offset}" not in known:
+                known.add(f"{partition}:{offset}")
+                chosen.append((time, partition, offset, "late_repeat"))
+        state.update((first, " ".join(sorted(known))))
+        if chosen:
+            times, partitions, offsets, status = zip(*chosen)
+            yield pd.DataFrame({"value": example["value"], "topic": example["topic"], "partition": partitions, "offset": offsets,
+                                "timestamp": pd.to_datetime(times), "digest": example["digest"], "status": status})
 
-    keyed = envelopes.select("value", "topic", "partition", "offset", "timestamp", F.sha2("value", 256).alias("digest"))
-    return keyed.groupBy("topic", "digest").applyInPandasWithState(
-        lambda key, frames, state: choose(key, (f.drop(columns="digest") for f in frames), state),
-        DELIVERY, "first bigint, reported string", "append", GroupStateTimeout.NoTimeout)
+    rows = envelopes.select("value", "topic", "partition", "offset", "timestamp", F.sha2("value", 256).alias("digest"),
+                            F.lit("written").alias("status"))
+    return rows.groupBy("topic", "digest").applyInPandasWithState(
+        choose, DELIVERY, "first bigint, reported string", "append", GroupStateTimeout.NoTimeout)
 
 
 def run_ingest_once(spark: SparkSession, source: str, base_path: str, trigger: str | None = "30 seconds",

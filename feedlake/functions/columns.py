@@ -43,6 +43,7 @@ def strict_json(c) -> Column:
 
     The parser ignores what follows a value, so the text must also hold inside a
     list and as a field of an object: nothing but a single value passes both.
+    An object that has a key twice counts as malformed, as it's unclear which value holds.
     """
     text = col_or_name(c)
     inside = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))

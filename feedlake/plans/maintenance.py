@@ -17,6 +17,7 @@ from feedlake.operators import maintenance as mnt
 from feedlake.plans.common import materialize, tables
 from feedlake.session import output_path
 from feedlake.plans.recommendations import json_list_sql
+from feedlake.streaming.changes import CHANGES_DDL, follow_commands
 
 REPLAY_BATCHES = 10
 
@@ -141,6 +142,14 @@ def apply_interaction_commands(spark: SparkSession, base_dir: str) -> DataFrame:
     return materialize(out["interactions"], "interactions")
 
 
+def interaction_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every change that the command log makes to the interactions table, followed as a stream."""
+    contents, interactions = tables(spark, base_dir, "contents", "interactions")
+    path = output_path(spark, "interaction-changes")
+    follow_commands(spark, f"{base_dir}/commands.parquet", contents, interactions, path, f"{path}-checkpoint", None).awaitTermination()
+    return spark.read.schema(CHANGES_DDL).parquet(path)
+
+
 def view_counters(spark: SparkSession, base_dir: str) -> DataFrame:
     """View counter of every article after the command log."""
     contents, commands = tables(spark, base_dir, "contents", "commands")

@@ -35,18 +35,18 @@ def _set(column) -> F.Column:
     return F.struct(F.col(column).alias("v") if isinstance(column, str) else column.alias("v"))
 
 
-def article_versions(contents: DataFrame, edits: DataFrame) -> DataFrame:
-    """Every state an article has had: as stored or inserted, and after each accepted patch until it is deleted.
+def article_versions(contents: DataFrame, edits: DataFrame, fields: list[str] = ARTICLE_FIELDS) -> DataFrame:
+    """Every state of ``fields`` an article has had: as stored or inserted, and after each accepted patch until it is deleted.
 
     A patch or delete of an article that doesn't exist at that point changes nothing.
     """
     stored = contents.select("content_id", F.lit(None).cast("long").alias("seq"), F.lit(None).cast("timestamp").alias("ts"),
-                             F.lit("stored").alias("op"), *[_set(f).alias(f) for f in ARTICLE_FIELDS])
+                             F.lit("stored").alias("op"), *[_set(f).alias(f) for f in fields])
     inserted = acc.insert_contents(edits).select("content_id", F.col("content_id").alias("seq"), F.col("created_at").alias("ts"),
-                                                 F.lit("insert").alias("op"), *[_set(f).alias(f) for f in ARTICLE_FIELDS])
+                                                 F.lit("insert").alias("op"), *[_set(f).alias(f) for f in fields])
     is_patch = F.col("op") == "patch"
     later = (edits.filter(F.col("content_id").isNotNull() & ((F.col("op") == "delete") | (is_patch & acc.patch_rejection().isNull())))
-             .select("content_id", "seq", "ts", "op", *[F.when(is_patch, acc.patched_field(f)).alias(f) for f in ARTICLE_FIELDS]))
+             .select("content_id", "seq", "ts", "op", *[F.when(is_patch, acc.patched_field(f)).alias(f) for f in fields]))
     before = (Window.partitionBy("content_id").orderBy(F.col("seq").asc_nulls_first())
               .rowsBetween(Window.unboundedPreceding, -1))
     appears, is_delete = F.col("op").isin("stored", "insert"), F.col("op") == "delete"
@@ -54,7 +54,7 @@ def article_versions(contents: DataFrame, edits: DataFrame) -> DataFrame:
                 .withColumn("_born", F.coalesce(F.bool_or(appears).over(before), F.lit(False)))
                 .withColumn("_deleted", F.coalesce(F.bool_or(is_delete & F.col("_born")).over(before), F.lit(False)))
                 .filter(appears | (F.col("_born") & ~F.col("_deleted"))))
-    return _timed(accepted.withColumn("gone", is_delete), "content_id", ARTICLE_FIELDS)
+    return _timed(accepted.withColumn("gone", is_delete), "content_id", fields)
 
 
 def profile_versions(users: DataFrame, patches: DataFrame) -> DataFrame:

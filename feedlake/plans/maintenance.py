@@ -146,7 +146,8 @@ def interaction_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every change that the command log makes to the interactions table, followed as a stream."""
     contents, interactions = tables(spark, base_dir, "contents", "interactions")
     path = output_path(spark, "interaction-changes")
-    follow_commands(spark, f"{base_dir}/commands.parquet", contents, interactions, path, f"{path}-checkpoint", None).awaitTermination()
+    follow_commands(spark, f"{base_dir}/commands.parquet", contents, interactions, path, f"{path}-checkpoint", None,
+                    state_partitions=spark.sparkContext.defaultParallelism).awaitTermination()
     return spark.read.schema(CHANGES_DDL).parquet(path)
 
 

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedlake.functions.columns import encode_json_list
+from feedlake.operators import accounts as acc
+from feedlake.operators import running_stats as run
 from feedlake.operators import stats as st
-from feedlake.plans.common import AS_OF, tables
+from feedlake.plans.common import AS_OF, materialize, tables
 from feedlake.plans.recommendations import ENGAGEMENT_SQL, json_list_sql
 
 
@@ -171,3 +174,30 @@ UNION ALL SELECT 'category', category, 'published', count FROM cs
 UNION ALL SELECT 'category', category, 'views', total_views FROM cs
 UNION ALL SELECT 'category', category, 'share_pct', share_pct FROM sh
 """
+
+
+def dashboard_after_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored dashboard brought up to date after signups, profile patches, article edits and commands.
+
+    Only rows that the logs name are counted again.
+    """
+    users, contents, interactions, signups, patches, edits, commands = tables(
+        spark, base_dir, "users", "contents", "interactions", "signups", "user_patches", "content_edits", "commands")
+    materialize(st.admin_dashboard(users, contents, interactions), "dashboard")
+    totals = materialize(run.sums(users, contents, interactions), "dashboard-sums")
+    leaders = materialize(run.most_viewed(contents), "most-viewed")
+
+    old_users = users.join(patches.select("user_id"), "user_id", "left_semi")
+    signed_up = acc.register_users(users, signups).withColumn("preferences", encode_json_list("preferences"))
+    new_users, _ = acc.apply_user_patches(old_users.unionByName(signed_up), patches)
+    old_articles, new_articles = run.article_changes(contents, edits, commands)
+    new_articles = materialize(new_articles, "changed-articles")
+    old_interactions, new_interactions = run.interaction_changes(interactions, old_articles, new_articles, commands)
+
+    totals = materialize(run.update_sums(totals, run.sums(old_users, old_articles, old_interactions),
+                                         run.sums(new_users, new_articles, new_interactions)), "dashboard-sums")
+    updated = run.update_most_viewed(leaders, old_articles, new_articles)
+    if updated is None:
+        unchanged = contents.join(old_articles, "content_id", "left_anti").select(*new_articles.columns)
+        updated = run.most_viewed(unchanged.unionByName(new_articles))
+    return materialize(run.dashboard(totals, materialize(updated, "most-viewed")), "dashboard")

@@ -104,10 +104,12 @@ def interaction_changes(commands: DataFrame, contents: DataFrame, interactions:
 
 
 def follow_commands(spark: SparkSession, source: str, contents: DataFrame, interactions: DataFrame, path: str, checkpoint: str,
-                    trigger: str | None = "10 seconds", max_files_per_trigger: int | None = None) -> StreamingQuery:
+                    trigger: str | None = "10 seconds", max_files_per_trigger: int | None = None,
+                    state_partitions: int | None = None) -> StreamingQuery:
     """Append the changes of the command files under ``source`` to the table at ``path``; resumes from ``checkpoint``.
 
-    ``trigger=None`` processes what is available now and stops.
+    ``trigger=None`` processes what is available now and stops.  ``state_partitions``
+    (default: the session's shuffle partitions) holds from the first start on.
     """
     reader = spark.readStream.schema(ddl("commands"))
     if max_files_per_trigger:
@@ -115,12 +117,16 @@ def follow_commands(spark: SparkSession, source: str, contents: DataFrame, inter
     changes = interaction_changes(reader.parquet(stream_path(source)), contents, interactions)
     writer = changes.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ROCKSDB)  # map state needs it; the query keeps the setting it starts with
+    # Map state needs RocksDB; the query keeps the settings it starts with.
+    settings = {STATE_STORE: ROCKSDB} | ({"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {})
+    before = {key: spark.conf.get(key) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         return writer.start(path)
     finally:
-        spark.conf.set(STATE_STORE, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def apply_changes(interactions: DataFrame, changes: DataFrame) -> DataFrame:

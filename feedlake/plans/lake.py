@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlake.operators import restore
 from feedlake.plans.common import materialize, tables
 from feedlake.session import output_path, use_utc
 from feedlake.streaming import ingest as lake
@@ -237,3 +238,32 @@ d AS (
 SELECT topic AS sink, topic, "partition", "offset", parse_ok, year(t) AS year, month(t) AS month, day(t) AS day
 FROM d
 """
+
+
+def restore_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A lost interactions table rebuilt from the lake; stores it, and unusable events with the reason."""
+    users, contents = tables(spark, base_dir, "users", "contents")
+    lake_tables = [ingest(spark, base_dir) for ingest in (ingest_content_views, ingest_content_reactions, ingest_user_interactions)]
+    events = materialize(restore.check_events(reduce(DataFrame.unionByName, lake_tables), users, contents), "checked-events")
+    materialize(events.filter("reject_reason IS NOT NULL"), "unusable-events")
+    return materialize(restore.restore_interactions(events.filter("reject_reason IS NULL")), "interactions")
+
+
+RESTORE_INTERACTIONS_SQL = f"""
+WITH e AS (
+  SELECT * FROM ({INGEST_CONTENT_VIEWS_SQL}) UNION ALL SELECT * FROM ({INGEST_CONTENT_REACTIONS_SQL})
+  UNION ALL SELECT * FROM ({INGEST_USER_INTERACTIONS_SQL})
+), r AS (
+  SELECT user_id, content_id, interaction_type,
+         arg_max(rating, ("timestamp", rating)) FILTER (WHERE rating IS NOT NULL) AS rating,
+         arg_max(duration, ("timestamp", duration)) FILTER (WHERE duration IS NOT NULL) AS duration,
+         min("timestamp") AS created_at,
+         coalesce(max("timestamp") FILTER (WHERE rating IS NOT NULL OR duration IS NOT NULL), min("timestamp")) AS updated_at
+  FROM e
+  WHERE user_id IN (SELECT user_id FROM users) AND content_id IN (SELECT content_id FROM contents)
+    AND interaction_type IN ('view', 'like', 'dislike', 'favorite', 'share', 'bookmark')
+    AND (rating IS NULL OR rating BETWEEN 1 AND 5) AND "timestamp" IS NOT NULL
+  GROUP BY ALL
+)
+SELECT row_number() OVER (ORDER BY user_id, content_id, interaction_type) AS interaction_id, * FROM r
+"""

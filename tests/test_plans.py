@@ -33,3 +33,12 @@ def test_top_k_per_key_limits_before_the_shuffle(spark):
 def test_similarity_joins_are_equi_joins(spark):
     plan = _plan(sim.user_similarity(spark, data_dir("sf0.001")))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def _after_last_join(df) -> str:
+    plan = _plan(df)
+    return plan[:plan.index("Join")]
+
+
+def test_preference_matches_are_not_shuffled(spark):
+    assert "Exchange" not in _after_last_join(sim.preference_similarity(spark, data_dir("sf0.001")))

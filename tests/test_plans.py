@@ -1,5 +1,6 @@
 """Physical plan checks: pushdown, pruning, no pair products, no Python row UDFs, pre-shuffle top-k."""
 
+from feedlake.plans import event_reports as reports
 from feedlake.plans import recommendations as rec
 from feedlake.plans import similarity as sim
 from feedlake.plans.common import tables
@@ -42,3 +43,7 @@ def _after_last_join(df) -> str:
 
 def test_preference_matches_are_not_shuffled(spark):
     assert "Exchange" not in _after_last_join(sim.preference_similarity(spark, data_dir("sf0.001")))
+
+
+def test_readers_of_new_articles_are_not_shuffled(spark):
+    assert "Exchange" not in _after_last_join(reports.relevant_contents(spark, data_dir("sf0.001")))

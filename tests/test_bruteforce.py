@@ -31,6 +31,18 @@ def test_salted_co_occurrence_equals_all_pairs(spark):
     assert got == want
 
 
+def test_similar_users_of_many_groups_equal_all_pairs(spark):
+    users, interactions = tables(spark, data_dir("sf0.001"), "users", "interactions")
+    liked = {}
+    for r in sim.liked_sets(users, interactions).collect():
+        liked.setdefault(r.user_id, set()).add(r.content_id)
+    want = [(a, b, len(liked[a] & liked[b]), len(liked[a] & liked[b]) / len(liked[a] | liked[b]))
+            for a, b in itertools.combinations(sorted(liked), 2) if liked[a] & liked[b]]
+    for group_likes in (7, 40_000):
+        pairs = sim.user_similarity(users, interactions, group_likes)
+        assert sorted(map(tuple, pairs.collect())) == want
+
+
 def test_salted_preference_matches_equal_unsalted(spark):
     users, contents = tables(spark, data_dir("sf0.001"), "users", "contents")
     a = sorted(map(tuple, sim.preference_similarity(users, contents, hot_rows=3).collect()))

@@ -47,3 +47,8 @@ def test_preference_matches_are_not_shuffled(spark):
 
 def test_readers_of_new_articles_are_not_shuffled(spark):
     assert "Exchange" not in _after_last_join(reports.relevant_contents(spark, data_dir("sf0.001")))
+
+
+def test_pairs_of_similar_users_are_not_shuffled(spark):
+    plan = _plan(sim.user_similarity(spark, data_dir("sf0.001")))
+    assert "Exchange" not in plan[:plan.index("FlatMapGroupsInArrow")]

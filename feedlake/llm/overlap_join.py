@@ -68,29 +68,45 @@ def segment_signatures(shingles: np.ndarray, fragments: int, differ: int) -> tup
     return (1, names) if empty >= needed else (needed - empty, names[counts > 0])
 
 
-def describe(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
-    """For each text: its row, set size, set name, and up to two lists of segment signatures.
+def set_segments(shingles: np.ndarray, percent: int) -> list[tuple[int, int, np.ndarray]]:
+    """Up to two ways to cut the set into segments: the binary logarithm of their number, how many must be found again, and names.
 
     A partner may be larger by as much as may differ, so a set near the next number
-    of fragments also takes part with that.
+    of fragments also takes part with that. Names have 48 bits, the lowest five for
+    the logarithm: short rows save disk, and a chance match only adds a comparison.
     """
+    n = len(shingles)
+    differ, found = may_differ(n, percent), []
+    for fragments in sorted({fragments_for(differ), fragments_for(may_differ(n + differ, percent))}) if differ else []:
+        need, names = segment_signatures(shingles, fragments, differ)
+        scale = fragments.bit_length() - 1
+        found.append((scale, need, (names >> np.uint64(21) << np.uint64(5) | np.uint64(scale)).view(np.int64)))
+    return found
+
+
+def describe(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """For each text: its row, set size, set name, and how many segments must be found in another text, of either number."""
     for batch in (part for b in batches for part in text_slices(b)):
-        sizes, nodes, lists, needs = [], [], ([], []), ([], [])
+        sizes, nodes, needs = [], [], []
+        for shingles in shingle_sets(batch["text"], size):
+            sizes.append(len(shingles))
+            nodes.append(set_node(shingles) if len(shingles) else None)
+            cuts = [(scale, need) for scale, need, _ in set_segments(shingles, percent)] + 2 * [(0, 0)]
+            needs.append((*cuts[0], cuts[1][1]))
+        columns = [pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), *(pa.array(c, pa.int32()) for c in zip(*needs))]
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["row"], *columns],
+                                         ["doc_id", "row", "n_shingles", "node", "scale", "need", "need2"])
+
+
+def name_segments(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """A row for each segment of each text: set name and segment name."""
+    for batch in (part for b in batches for part in text_slices(b, most=1 << 20)):
+        nodes, names = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for shingles in shingle_sets(batch["text"], size):
-            n = len(shingles)
-            differ = may_differ(n, percent)
-            sizes.append(n)
-            nodes.append(set_node(shingles) if n else None)
-            scales = sorted({fragments_for(differ), fragments_for(may_differ(n + differ, percent))}) if differ else []
-            for k in range(2):
-                need, names = segment_signatures(shingles, scales[k], differ) if k < len(scales) else (0, shingles[:0])
-                needs[k].append(need)
-                lists[k].append(names.view(np.int64))
-        columns = [batch["doc_id"], batch["row"], pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64())]
-        for need, names in zip(needs, lists):
-            ends = np.cumsum([0, *map(len, names)]).astype(np.int32)
-            columns += [pa.array(need, pa.int32()), pa.ListArray.from_arrays(ends, np.concatenate(names))]
-        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "row", "n_shingles", "node", "need", "names", "need2", "names2"])
+            for _, _, found in set_segments(shingles, percent):
+                nodes.append(np.full(len(found), set_node(shingles)))
+                names.append(found)
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(nodes)), pa.array(np.concatenate(names))], ["node", "name"])
 
 
 def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -169,7 +185,7 @@ def cluster_links(docs: DataFrame, members: DataFrame, size: int, percent: int)
     pair = F.xxhash64("cluster", F.least("own", "with"), F.greatest("own", "with"))
     task = F.when(F.col("blocks") > 1, pair).otherwise(F.pmod(F.xxhash64("cluster"), F.lit(tasks)))
     placed = stored(placed.select(F.col("id").alias("doc_id"), "node", "cluster", task.alias("task")))
-    sets = docs.select("doc_id", "text").join(small_side(placed, 500_000), "doc_id").mapInArrow(
+    sets = docs.select("doc_id", "text").join(small_side(placed, 2_000_000), "doc_id").mapInArrow(
         lambda batches: sets_again(batches, size), "task long, cluster long, node long, shingles binary")
     return sets.groupBy("task").applyInArrow(lambda table: link_clusters(table, percent), "a long, b long")
 
@@ -187,20 +203,23 @@ def near_duplicates(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFr
     """
     docs = docs.select("doc_id", "text", row_id(F.col("doc_id"), F.col("text")).alias("row"))
     rows = stored_table(docs.mapInArrow(lambda batches: describe(batches, size, percent), """doc_id long, row long, n_shingles long, node long,
-        need int, names array<long>, need2 int, names2 array<long>"""), "segments")
+        scale int, need int, need2 int"""), "shingle-sets")
 
     # Each distinct set once, so that exact copies cost nothing from here on.
     nodes = rows.filter("node IS NOT NULL").groupBy("node").agg(
-        F.first("need").alias("need"), F.first("names").alias("names"), F.first("need2").alias("need2"), F.first("names2").alias("names2"))
-    lists = F.array(F.struct("need", "names"), F.struct(F.col("need2").alias("need"), F.col("names2").alias("names")))
-    # A row for each segment: what else is known of a set is looked up for those that stay.
-    segments = nodes.select("node", F.inline(lists)).select("node", "need", F.explode("names").alias("name"))
+        F.min("row").alias("kept"), F.max("row").alias("last"), *(F.first(c).alias(c) for c in ("scale", "need", "need2")))
+    repeated = stored(nodes.filter("kept < last").select("node", "kept"))
+    copies = stored(rows.join(small_side(repeated), "node").filter("row > kept").select("row").distinct())
+    single = docs.join(small_side(copies, 2_000_000), "row", "left_anti")
+    # Segments are made from the texts again, as a table of them would take more disk than the texts.
+    segments = single.select("text").mapInArrow(lambda batches: name_segments(batches, size, percent), "node long, name long")
     equal = Window.partitionBy("name")
     shared = segments.withColumns({"hub": F.min("node").over(equal), "other": F.max("node").over(equal)})
-    shared = stored(shared.filter("hub < other").groupBy("node", "need", "hub").agg(
+    shared = stored(shared.filter("hub < other").groupBy("node", (F.col("name") % 32).cast("int").alias("cut"), "hub").agg(
         F.count(F.lit(1)).alias("n_equal")))
-    able = (shared.groupBy("node", "need").agg(F.sum("n_equal").alias("n_equal"))
-            .filter(F.col("n_equal") >= F.col("need")).select("node").distinct())
+    needed = F.when(F.col("cut") == F.col("scale"), F.col("need")).otherwise(F.col("need2"))
+    able = (shared.groupBy("node", "cut").agg(F.sum("n_equal").alias("n_equal")).join(nodes, "node")
+            .filter(F.col("n_equal") >= needed).select("node").distinct())
     able = stored(able)
     edges = shared.select("node", "hub").distinct().join(able, "node", "left_semi").toDF("a", "b")
     clusters = components(edges).toDF("node", "cluster")
@@ -230,7 +249,9 @@ def distinct_documents(docs: DataFrame, size: int = 3, percent: int = 90) -> Dat
     ``size`` and ``percent`` are those of near_duplicates. Of rows that repeat
     wholly in id and text, one stays.
     """
-    firsts = near_duplicates(docs, size, percent).filter("first").groupBy("row").agg(F.count(F.lit(1)).alias("times"))
+    # Only the rows that go, and the few that repeat, are looked up: they are far fewer than those that stay.
+    marked = near_duplicates(docs, size, percent).groupBy("row").agg(F.first("first").alias("stays"), F.count(F.lit(1)).alias("times"))
+    marked = stored(marked.filter("NOT stays OR times > 1").select("row", "stays"))
     docs, restored = set_apart(docs)
-    kept = docs.withColumn("row", row_id(F.col("in_doc_id"), F.col("in_text"))).join(small_side(stored(firsts), 2_000_000), "row")
-    return kept.filter("times = 1").union(kept.filter("times > 1").dropDuplicates(["row"])).select(*restored)
+    kept = docs.withColumn("row", row_id(F.col("in_doc_id"), F.col("in_text"))).join(small_side(marked, 2_000_000), "row", "left")
+    return kept.filter("stays IS NULL").union(kept.filter("stays").dropDuplicates(["row"])).select(*restored)

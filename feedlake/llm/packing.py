@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.llm.common import documents
-from feedlake.llm.text import text_bytes
+from feedlake.llm.text import text_bytes, text_slices
 
 DIMENSIONS, BITS, BUCKETS = 4, 15, 1024
 # How byte-level BPE vocabularies of this kind split a text before merging.
@@ -58,15 +58,17 @@ def hilbert_keys(points: np.ndarray, bits: int = BITS) -> np.ndarray:
 
 def curve_keys(texts: pa.Array) -> pa.Array:
     """The Hilbert key of each text's projected vector of byte pairs; null and one-byte texts share one key."""
-    data, offsets = text_bytes(texts)
-    pairs = np.ndarray(max(0, len(data) - 1), "<u2", data.tobytes(), strides=(1,))
     random = np.random.default_rng(5)
     bucket, directions = random.integers(0, BUCKETS, 1 << 16), random.standard_normal((BUCKETS, DIMENSIONS))
-    place = np.zeros((len(texts), DIMENSIONS))
-    for i, (a, b) in enumerate(zip(offsets[:-1], offsets[1:])):
-        if b - a > 1:
-            counts = np.bincount(bucket[pairs[a:b - 1]], minlength=BUCKETS).astype(float)
-            place[i] = counts @ directions / np.sqrt(counts @ counts)
+    place, i = np.zeros((len(texts), DIMENSIONS)), 0
+    for part in text_slices(pa.RecordBatch.from_arrays([texts], ["text"])):
+        data, offsets = text_bytes(part["text"])
+        pairs = np.ndarray(max(0, len(data) - 1), "<u2", data.tobytes(), strides=(1,))
+        for a, b in zip(offsets[:-1], offsets[1:]):
+            if b - a > 1:
+                counts = np.bincount(bucket[pairs[a:b - 1]], minlength=BUCKETS).astype(float)
+                place[i] = counts @ directions / np.sqrt(counts @ counts)
+            i += 1
     cells = np.clip((place + 4) / 8, 0, 1) * ((1 << BITS) - 1)
     return pa.array(hilbert_keys(cells.astype(np.int64)))
 
@@ -131,7 +133,8 @@ def pack(docs: DataFrame, vocabulary: str, length: int = 1024, end_id: int = 0,
         def batch() -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema=schema)
 
-        for doc_id, text in ((d, t) for b in batches for d, t in zip(b["doc_id"].to_pylist(), b["text"].to_pylist())):
+        parts = (part for b in batches for part in text_slices(b))
+        for doc_id, text in ((d, t) for p in parts for d, t in zip(p["doc_id"].to_pylist(), p["text"].to_pylist())):
             ids = encode(text or "").tobytes() + stop
             n = len(ids) // 4
             cuts = cut_points(at, at + n, length)

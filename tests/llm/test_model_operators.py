@@ -4,6 +4,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -13,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from feedlake.llm import graph, language_model, languages, neighbours, overlap_join, packing, text, toxicity
+from feedlake.llm import common, graph, language_model, languages, neighbours, overlap_join, packing, text, toxicity
 
 ODD = [None, "", " \n\t", "One", "one two", "Don't  stop now \x1c 12.5%\n\n", "é" * 500, "a b c a b c"]
 
@@ -136,6 +137,23 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch, size, percent):
     assert overlap_join.near_duplicates(documents(spark, []), size, percent).count() == 0
 
 
+def test_near_duplicates_store_less_than_the_texts(spark, tmp_path, monkeypatch):
+    chance = random.Random(8)
+    texts = [" ".join(f"w{chance.randrange(10 ** 6)}" for _ in range(300)) for _ in range(300)]
+    monkeypatch.setattr(common, "scratch_path", lambda _, name: str(tmp_path / name))
+    assert overlap_join.distinct_documents(documents(spark, texts + texts[:9]), 5, 80).count() == 300
+    assert sum(f.stat().st_size for f in tmp_path.rglob("*.parquet")) < sum(map(len, texts)) / 10
+
+
+def test_curve_keys_take_little_memory_beside_the_texts():
+    texts = pa.array([f"{i} " * 50_000 for i in range(100, 400)])
+    tracemalloc.start()
+    packing.curve_keys(texts)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < texts.nbytes / 2
+
+
 def test_pipeline_drops_a_copy_with_more_text_added(spark):
     base = [f"w{i}" for i in range(200)]
     texts = [" ".join(base), " ".join(base + [f"more{i}" for i in range(30)]), " ".join(base[:100] + [f"own{i}" for i in range(100)])]

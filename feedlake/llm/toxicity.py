@@ -1,15 +1,17 @@
 """Toxicity scores from a small convolutional network over hashed word embeddings.
 
 Filters of one, two and three words slide over the text, and the strongest answer
-of each filter anywhere in the text counts. The network is trained in numpy on a
-bounded sample of labelled documents. A threshold for each language is part of the
-score, so that 0.5 means the same everywhere; the language is guessed from the
-text, by the words that are common in it.
+of each filter anywhere in the text counts. All labelled documents teach the
+network: each task descends over its own texts, and after each round the tasks'
+weights are averaged. A threshold for each language is part of the score, so that
+0.5 means the same everywhere; the language is guessed from the text, by the words
+that are common in it.
 """
 
 from __future__ import annotations
 
 import os
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -18,13 +20,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.llm.common import documents, in_fold
+from feedlake.llm.common import documents, in_fold, small_side, stored, stored_table
 from feedlake.llm.text import text_slices, word_hashes
 
 WORD_BUCKETS, LANGUAGE_BUCKETS = 1 << 18, 1 << 13
 EMBEDDING, FILTERS, WIDTHS = 4, 4, (1, 2, 3)
-# Labelled documents that are learned from, of each label at most.
-SAMPLE = 4000
+# How often the tasks' weights are averaged, how often a task goes over its texts in between, and texts that are worth a task.
+ROUNDS, EPOCHS, TASK_TEXTS = 4, 3, 4000
+# Steps in which logits are counted for the thresholds.
+LOGIT_STEP = 0.001
 
 
 def word_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -37,7 +41,12 @@ def bucket_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in (part for b in batches for part in text_slices(b)):
         words, bounds = word_buckets(batch["text"])
         texts = [words[a:b].astype(np.int32).tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
-        yield pa.RecordBatch.from_arrays([pa.array(texts, pa.binary()), batch["label"], batch["lang"]], ["words", "label", "lang"])
+        yield pa.RecordBatch.from_arrays([pa.array(texts, pa.binary()), batch["label"], batch["lang"], batch["half"]],
+                                         ["words", "label", "lang", "half"])
+
+
+def texts_of(batch: pa.RecordBatch) -> list[np.ndarray]:
+    return [np.frombuffer(words, np.int32) for words in batch["words"].to_pylist()]
 
 
 @dataclass
@@ -83,121 +92,174 @@ class Network:
         return (total[bounds[1:]] - total[bounds[:-1]]).argmax(1)
 
 
-def first_embeddings(texts: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
-    """Start each word's first dimension from how much likelier it is in texts of label 1; the others at random."""
-    counts = np.zeros((2, WORD_BUCKETS))
-    for words, label in zip(texts, labels):
-        counts[int(label), np.unique(words)] += 1
-    n = np.bincount(labels, minlength=2)[:, None]
+def count_words(batches: Iterator[pa.RecordBatch], half: int | None) -> Iterator[pa.RecordBatch]:
+    """Texts of each label that hold a word, from one half or all; and how often each language has it, at most 50 times a text."""
+    counts, profiles = np.zeros((2, WORD_BUCKETS), np.int64), defaultdict(lambda: np.zeros(LANGUAGE_BUCKETS, np.int64))
+    for batch in batches:
+        for words, label, lang, own in zip(texts_of(batch), *(batch[c].to_pylist() for c in ("label", "lang", "half"))):
+            if half is None or own == half:
+                counts[label, np.unique(words)] += 1
+            if lang is not None:
+                profiles[lang] += np.minimum(np.bincount(words & (LANGUAGE_BUCKETS - 1), minlength=LANGUAGE_BUCKETS), 50)
+    for label, lang, found in [(0, None, counts[0]), (1, None, counts[1]), *((None, lang, n) for lang, n in profiles.items())]:
+        at = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array([label] * len(at), pa.int32()), pa.array([lang] * len(at), pa.string()),
+                                          pa.array(at, pa.int32()), pa.array(found[at])], ["label", "lang", "word", "n"])
+
+
+def first_embeddings(counts: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Start each word's first dimension from how much likelier it is in texts of label 1; the others at random.
+
+    ``counts`` has the texts that hold each word, and ``n`` all texts, by label.
+    """
+    n = n[:, None]
     smoothed = (counts + 2 * n / n.sum()) / n
     embeddings = np.random.default_rng(1).standard_normal((WORD_BUCKETS, EMBEDDING)) * 0.01
     embeddings[:, 0] = np.log(smoothed[1] / smoothed[0])
     return embeddings
 
 
-def fit(texts: list[np.ndarray], labels: np.ndarray, languages: np.ndarray, epochs: int = 12) -> Network:
-    """Train on texts as word buckets.
+def unpacked(weights: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """Filters by width and offset, their biases and the output weights: views of one array."""
+    sizes = [width * EMBEDDING * FILTERS for width in WIDTHS]
+    *filters, biases, output = np.split(weights, np.cumsum([*sizes, len(WIDTHS) * FILTERS]))
+    return ([f.reshape(width, EMBEDDING, FILTERS) for f, width in zip(filters, WIDTHS)],
+            biases.reshape(len(WIDTHS), FILTERS), output)
 
-    Word statistics come from one half and the network from the other, so that it
-    learns how far to trust them. Thresholds come from all texts.
-    """
-    random, half = np.random.default_rng(2), np.arange(len(texts)) % 2 == 0
-    if len(set(labels[half])) < 2 or len(set(labels[~half])) < 2:
-        half = np.ones(len(texts), bool)
-    embeddings = first_embeddings([t for t, h in zip(texts, half) if h], labels[half])
-    filters = [[random.standard_normal((EMBEDDING, FILTERS)) * 0.1 for _ in range(w)] for w in WIDTHS]
+
+def first_weights() -> np.ndarray:
+    random = np.random.default_rng(2)
+    weights = random.standard_normal(sum(WIDTHS) * EMBEDDING * FILTERS + 2 * len(WIDTHS) * FILTERS + 1) * 0.1
+    filters, biases, output = unpacked(weights)
     for offsets in filters:
-        for w in offsets:
-            w[0] = np.abs(w[0]) + 1 / len(offsets)
-    net = Network(embeddings, filters, np.full((len(WIDTHS), FILTERS), -0.5), np.full(FILTERS * len(WIDTHS) + 1, 0.1))
-    net.output[-1] = -1.0
-    rest = np.flatnonzero(~half) if not half.all() else np.arange(len(texts))
-    weight = np.where(labels == 1, 0.5 / max(1, labels.mean() * len(labels)), 0.5 / max(1, (1 - labels.mean()) * len(labels))) * len(labels)
-    squares: dict = {}
-
-    def step(name, array: np.ndarray, gradient: np.ndarray, at=...) -> None:
-        total = squares.setdefault(name, np.full(array.shape, 1e-3))
-        total[at] += gradient ** 2
-        array[at] -= 0.05 * gradient / np.sqrt(total[at])
-
-    for _ in range(epochs):
-        for i in random.permutation(rest):
-            words = texts[i]
-            chosen, pooled = [], np.zeros(FILTERS * len(WIDTHS))
-            for k, width in enumerate(WIDTHS):
-                size = len(words) - width + 1
-                if size < 1:
-                    chosen.append(None)
-                    continue
-                answers = sum(net.embeddings[words[o:o + size]] @ w for o, w in enumerate(net.filters[k]))
-                at = answers.argmax(0)
-                chosen.append(at)
-                pooled[k * FILTERS:(k + 1) * FILTERS] = np.maximum(answers[at, np.arange(FILTERS)] + net.biases[k], 0)
-            error = weight[i] * (1 / (1 + np.exp(-np.clip(pooled @ net.output[:-1] + net.output[-1], -30, 30))) - labels[i])
-            back = error * net.output[:-1] * (pooled > 0)
-            step("output", net.output, np.append(error * pooled, error))
-            for k, at in enumerate(chosen):
-                own = back[k * FILTERS:(k + 1) * FILTERS]
-                if at is None or not own.any():
-                    continue
-                step(("bias", k), net.biases[k], own)
-                for o, w in enumerate(net.filters[k]):
-                    inputs = net.embeddings[words[at + o]]
-                    step((k, o), w, inputs.T * own)
-    return calibrated(net, texts, labels, languages)
-
-
-def joined(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    return np.concatenate([*texts, np.zeros(0, np.int64)]).astype(np.int64), np.cumsum([0, *map(len, texts)])
-
-
-def calibrated(net: Network, texts: list[np.ndarray], labels: np.ndarray, languages: np.ndarray) -> Network:
-    """Add the languages' word profiles, and for each the threshold that errs least; with few texts, that of all."""
-    known = sorted({x for x in languages if x is not None})
-    counts = np.ones((max(1, len(known)), LANGUAGE_BUCKETS))
-    for words, lang in zip(texts, languages):
-        if lang is not None:
-            counts[known.index(lang)] += np.minimum(np.bincount(words & (LANGUAGE_BUCKETS - 1), minlength=LANGUAGE_BUCKETS), 50)
-    net.languages = np.log(counts / counts.sum(1, keepdims=True))
-    tables, logits, guess = net.tables(), np.zeros(len(texts)), np.zeros(len(texts), int)
-    for a in range(0, len(texts), 200):
-        some = joined(texts[a:a + 200])
-        logits[a:a + 200], guess[a:a + 200] = net.logits(*some, tables), net.language(*some)
-
-    def threshold(rows: np.ndarray, least: int, otherwise: float) -> float:
-        if min(np.bincount(labels[rows], minlength=2)) < least:
-            return otherwise
-        order = rows[np.argsort(logits[rows], kind="stable")]
-        ones, zeros = labels[order].cumsum(), (1 - labels[order]).cumsum()
-        # Errors if all up to here are called 0. Of cuts that are equally good, the widest gap's middle.
-        errors, x = ones + zeros[-1] - zeros, logits[order]
-        best = np.flatnonzero(errors[:-1] <= errors[:-1].min() + 0.002 * len(rows))
-        gap = best[np.argmax(x[best + 1] - x[best])]
-        return float((x[gap] + x[gap + 1]) / 2)
-
-    everywhere = threshold(np.arange(len(texts)), 5, 0.0)
-    net.thresholds = np.array([threshold(np.flatnonzero(guess == k), 40, everywhere) for k in range(len(known) or 1)])
+        offsets[:, 0] = np.abs(offsets[:, 0]) + 1 / len(offsets)
+    biases[:], output[:-1], output[-1] = -0.5, 0.1, -1.0
+    return weights
+
+
+def descend(texts: list[np.ndarray], labels: np.ndarray, embeddings: np.ndarray, start: np.ndarray, importance: np.ndarray,
+            seed: int) -> np.ndarray:
+    """Go over the texts EPOCHS times from the weights and sums of squared gradients in ``start``; both as they are then."""
+    random, state = np.random.default_rng(seed), start.copy()
+    (filters, biases, output), squares = unpacked(state[0]), unpacked(state[1])
+
+    def step(array: np.ndarray, total: np.ndarray, gradient: np.ndarray) -> None:
+        total += gradient ** 2
+        array -= 0.05 * gradient / np.sqrt(total)
+
+    for i in (i for _ in range(EPOCHS) for i in random.permutation(len(texts))):
+        words = texts[i]
+        chosen, pooled = [], np.zeros(FILTERS * len(WIDTHS))
+        for k, width in enumerate(WIDTHS):
+            size = len(words) - width + 1
+            if size < 1:
+                chosen.append(None)
+                continue
+            answers = sum(embeddings[words[o:o + size]] @ w for o, w in enumerate(filters[k]))
+            at = answers.argmax(0)
+            chosen.append(at)
+            pooled[k * FILTERS:(k + 1) * FILTERS] = np.maximum(answers[at, np.arange(FILTERS)] + biases[k], 0)
+        error = importance[labels[i]] * (1 / (1 + np.exp(-np.clip(pooled @ output[:-1] + output[-1], -30, 30))) - labels[i])
+        back = error * output[:-1] * (pooled > 0)
+        step(output, squares[2], np.append(error * pooled, error))
+        for k, at in enumerate(chosen):
+            own = back[k * FILTERS:(k + 1) * FILTERS]
+            if at is None or not own.any():
+                continue
+            step(biases[k], squares[1][k], own)
+            for o, w in enumerate(filters[k]):
+                step(w, squares[0][k][o], embeddings[words[at + o]].T * own)
+    return state
+
+
+def fit(texts: DataFrame, embeddings: np.ndarray, importance: np.ndarray) -> Network:
+    """Train the filters on all ``texts`` (words, label); errors count by the label's ``importance``."""
+    shared = texts.sparkSession.sparkContext.broadcast(embeddings)
+    texts = texts.select("words", "label").coalesce(max(1, texts.count() // TASK_TEXTS))
+    state = np.stack([first_weights(), np.full(len(first_weights()), 1e-3)])
+    for turn in range(ROUNDS):
+        def learn(batches: Iterator[pa.RecordBatch], start: np.ndarray = state, seed: int = turn) -> Iterator[pa.RecordBatch]:
+            own, labels = [], []
+            for batch in batches:
+                own += texts_of(batch)
+                labels += batch["label"].to_pylist()
+            if own:
+                end = descend(own, np.array(labels), shared.value, start, importance, seed)
+                yield pa.RecordBatch.from_arrays([pa.array([len(own)]), pa.array([end.ravel().tolist()])], ["n", "state"])
+
+        ends = texts.mapInArrow(learn, "n long, state array<double>").collect()
+        state = np.average([r["state"] for r in ends], axis=0, weights=[r["n"] for r in ends]).reshape(state.shape)
+    return Network(embeddings, *unpacked(state[0]))
+
+
+def least_errors(x: np.ndarray, zeros: np.ndarray, ones: np.ndarray, least: int, otherwise: float) -> float:
+    """The cut that errs least between texts of label 0 and 1, counted at ascending logits ``x``; with few texts, ``otherwise``."""
+    if min(zeros.sum(), ones.sum()) < least or len(x) < 2:
+        return otherwise
+    # Errors if all up to here are called 0. Of cuts that are equally good, the widest gap's middle.
+    errors = (ones.cumsum() + zeros.sum() - zeros.cumsum())[:-1]
+    best = np.flatnonzero(errors <= errors.min() + 0.002 * (zeros.sum() + ones.sum()))
+    gap = best[np.argmax(x[best + 1] - x[best])]
+    return float((x[gap] + x[gap + 1]) / 2)
+
+
+def calibrated(net: Network, texts: DataFrame) -> Network:
+    """Add for each language the threshold that errs least on all ``texts``; with few of them, that of all languages."""
+    shared = texts.sparkSession.sparkContext.broadcast(net)
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, tables = shared.value, shared.value.tables()
+        for batch in (b.slice(a, 200) for b in batches for a in range(0, len(b), 200)):
+            found = texts_of(batch)
+            words, bounds = np.concatenate(found).astype(np.int64), np.cumsum([0, *map(len, found)])
+            steps = np.rint(own.logits(words, bounds, tables).astype(float) / LOGIT_STEP).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(own.language(words, bounds), pa.int32()), pa.array(steps), batch["label"]],
+                                             ["language", "step", "label"])
+
+    counts = texts.select("words", "label").mapInArrow(answer, "language int, step long, label int").groupBy("language", "step").agg(
+        F.count_if(F.col("label") == 0).alias("zeros"), F.count_if(F.col("label") == 1).alias("ones")).toPandas()
+
+    def threshold(rows, least: int, otherwise: float) -> float:
+        rows = rows.groupby("step")[["zeros", "ones"]].sum().sort_index()
+        return least_errors(rows.index.to_numpy() * LOGIT_STEP, rows["zeros"].to_numpy(), rows["ones"].to_numpy(), least, otherwise)
+
+    everywhere = threshold(counts, 5, 0.0)
+    net.thresholds = np.array([threshold(counts[counts["language"] == k], 40, everywhere) for k in range(len(net.languages))])
     return net
 
 
 def train(docs: DataFrame, labels: DataFrame) -> Network | None:
     """A network from ``docs`` (doc_id, text, lang) and ``labels`` (doc_id, label 0 or 1); none if a label is missing.
 
-    At most 4000 labels of each kind take part, those whose ids have the smallest
-    hashes. Only these are joined with the texts, so the texts stay where they are.
+    All labelled texts take part. Word statistics come from one half and the filters
+    from the other, so that they learn how far to trust them. Thresholds and the
+    languages' word profiles come from all texts.
     """
-    order, rows = [F.xxhash64("doc_id"), F.col("doc_id")], []
-    for label in (0, 1):
-        chosen = labels.filter(F.col("label") == label).select("doc_id", "label").distinct().orderBy(*order).limit(SAMPLE)
-        texts = docs.select("doc_id", "text", "lang").join(F.broadcast(chosen), "doc_id").orderBy(*order, "text").limit(SAMPLE)
-        rows += texts.select("text", "label", "lang").mapInArrow(
-            bucket_rows, "words binary, label int, lang string").toArrow().to_pylist()
-    found = np.array([r["label"] for r in rows], int)
-    if len(set(found)) < 2:
+    chosen = stored(labels.filter("label IN (0, 1)").select("doc_id", F.col("label").cast("int").alias("label")).distinct())
+    texts = docs.select("doc_id", "text", "lang").join(small_side(chosen, 2_000_000), "doc_id")
+    texts = texts.select("text", "label", "lang", F.pmod(F.xxhash64("doc_id"), F.lit(2)).cast("int").alias("half"))
+    texts = stored_table(texts.mapInArrow(bucket_rows, "words binary, label int, lang string, half int"), "labelled-words")
+
+    n = np.zeros((2, 2))  # by half and label
+    for row in texts.groupBy("half", "label").count().collect():
+        n[row["half"], row["label"]] = row["count"]
+    if not n.sum(0).all():
         return None
-    mixed = np.random.default_rng(4).permutation(len(rows))
-    return fit([np.frombuffer(rows[i]["words"], np.int32).astype(np.int64) for i in mixed], found[mixed],
-               np.array([rows[i]["lang"] for i in mixed], object))
+    halves = bool(n.all())
+    counted = texts.mapInArrow(lambda batches: count_words(batches, 0 if halves else None), "label int, lang string, word int, n long")
+    counted = counted.groupBy("label", "lang", "word").agg(F.sum("n").alias("n")).toPandas()
+    words = np.zeros((2, WORD_BUCKETS))
+    of_label = counted[counted["label"].notna()]
+    words[of_label["label"].astype(int), of_label["word"]] = of_label["n"]
+    profiles = [np.ones(LANGUAGE_BUCKETS)]
+    of_language = counted[counted["lang"].notna()]
+    for k, (_, found) in enumerate(of_language.groupby("lang", sort=True)):
+        profiles[k:] = [np.ones(LANGUAGE_BUCKETS)]
+        profiles[k][found["word"]] += found["n"]
+
+    net = fit(texts.filter("half = 1") if halves else texts, first_embeddings(words, n[0] if halves else n.sum(0)), n.sum() / (2 * n.sum(0)))
+    net.languages = np.log([p / p.sum() for p in profiles])
+    return calibrated(net, texts)
 
 
 def toxicity_of(spark: SparkSession, net: Network | None) -> Callable[[Column], Column]:

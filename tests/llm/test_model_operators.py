@@ -236,6 +236,16 @@ def test_toxicity_on_held_out_texts(spark):
     assert toxicity.train(docs, docs.filter("label = 0")) is None
 
 
+def test_toxicity_learns_from_every_labelled_text(spark):
+    # One made-up insult for each group of 40 texts: a word that no other group can teach.
+    texts = [f"calm{i % 7} words{i % 11} here" + (f" insult{i // 40}" if i % 2 else "") for i in range(12_000)]
+    docs = documents(spark, texts, lang=["xx"] * len(texts)).withColumn("label", (F.col("doc_id") % 2).cast("int"))
+    of_text = toxicity.toxicity_of(spark, toxicity.train(docs, docs))
+    found = documents(spark, [f"calm1 words1 here insult{k}" for k in range(300)] + ["calm1 words1 here"]).select(of_text(F.col("text")))
+    scores = [r[0] for r in found.collect()]
+    assert min(scores[:300]) >= 0.5 > scores[300]
+
+
 def test_languages_on_held_out_texts(spark):
     chance, texts, names = random.Random(7), [], []
     syllables = {"aa": ["ka", "lo", "mi", "ré"], "bb": ["st", "er", "un", "ö"], "cc": ["что", "не", "да", "ка"]}

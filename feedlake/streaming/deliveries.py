@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,49 +19,60 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from feedlake.streaming.ingest import read_event_stream, write_partitioned
 from feedlake.streaming.parse import INGESTERS
 
-DELIVERY = "value binary, topic string, partition int, offset bigint, timestamp timestamp, digest string, status string"
+DELIVERY = "value binary, topic string, partition int, offset bigint, timestamp timestamp, status string"
 
+# The day that a payload names; a value without one has an empty day.
+PAYLOAD_DAY = r'"(?:timestamp|created_at)"\s*:\s*"(\d{4}-\d{2}-\d{2})'
 
-def first_deliveries(envelopes: DataFrame, within: str = "1 hour") -> DataFrame:
+# What the state holds: the first delivery of each event, and the places of late repeats.
+FIRST = np.dtype([("digest", "S16"), ("first", "i8")])
+REPORTED = np.dtype([("digest", "S16"), ("partition", "i8"), ("offset", "i8")])
+
+
+def first_deliveries(envelopes: DataFrame, within: str = "1 hour", slices: int = 8) -> DataFrame:
     """The first delivery of each event of a stream (``written``) and repeats that come later than ``within`` (``late_repeat``).
 
     Messages of a topic with equal values are one event.  Rows should arrive in the
     order of their timestamps, in whatever batches.  Earlier repeats give no row, and
-    copies of a late one give one row.  An event's state is a time and, rarely, the
+    copies of a late one give one row.  An event's state is 24 bytes and, rarely, the
     places of its late repeats; it is kept for good, as a repeat may come at any time.
+
+    Events are looked up together by the day in their payload and ``slices`` parts of
+    that day.  A part's messages of one batch, and its state, should fit a task's memory.
     """
-    limit = pd.Timedelta(within).value
+    limit = pd.Timedelta(within) // pd.Timedelta(microseconds=1)
 
     def choose(_: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        frame, further = next(frames), next(frames, None)
-        if len(frame) == 1 and further is None and not state.exists:  # nearly all events
-            state.update((frame["timestamp"].iat[0].value, ""))
-            yield frame
-            return
-        first, reported = state.get if state.exists else (None, "")
-        example, places = frame.iloc[0], set()  # value, topic and digest are the same in all rows
-        while frame is not None:
-            times = frame["timestamp"].astype("datetime64[ns]").astype("int64")
-            places.update(zip(times.tolist(), frame["partition"].tolist(), frame["offset"].tolist()))
-            frame, further = further, next(frames, None)
-        known, chosen = set(reported.split()), []
-        for time, partition, offset in sorted(places):
-            if first is None:
-                first = time
-                chosen.append((time, partition, offset, "written"))
-            elif time > first + limit and f"{partition}:{offset}" not in known:
-                known.add(f"{partition}:{offset}")
-                chosen.append((time, partition, offset, "late_repeat"))
-        state.update((first, " ".join(sorted(known))))
-        if chosen:
-            times, partitions, offsets, status = zip(*chosen)
-            yield pd.DataFrame({"value": example["value"], "topic": example["topic"], "partition": partitions, "offset": offsets,
-                                "timestamp": pd.to_datetime(times), "digest": example["digest"], "status": status})
-
-    rows = envelopes.select("value", "topic", "partition", "offset", "timestamp", F.sha2("value", 256).alias("digest"),
-                            F.lit("written").alias("status"))
-    return rows.groupBy("topic", "digest").applyInPandasWithState(
-        choose, DELIVERY, "first bigint, reported string", "append", GroupStateTimeout.NoTimeout)
+        place = ["digest", "micros", "partition", "offset"]
+        rows = pd.concat([frame.drop_duplicates(place) for frame in frames], ignore_index=True)
+        rows = rows.sort_values(place[1:], kind="stable").drop_duplicates(place)
+        firsts, reported = state.get if state.exists else (b"", b"")
+        known = np.frombuffer(firsts, FIRST)
+        event = pd.factorize(np.concatenate([known["digest"], np.array(rows["digest"].tolist(), "S16")]))[0]
+        time = np.concatenate([known["first"], rows["micros"].to_numpy()])
+        begins = np.unique(event, return_index=True)[1]  # events are numbered as they appear, the stored ones first
+        written = np.isin(np.arange(len(known), len(event)), begins)
+        late = rows[time[len(known):] > time[begins][event[len(known):]] + limit]
+        late = late.drop_duplicates(["digest", "partition", "offset"])
+        if reported and len(late):
+            old = set(np.frombuffer(reported, REPORTED).tolist())
+            places = np.array(list(zip(late["digest"], late["partition"], late["offset"])), REPORTED).tolist()
+            late = late[[p not in old for p in places]]
+        new = rows[written]
+        if len(new) or len(late):
+            add = np.array(list(zip(new["digest"], new["micros"])), FIRST).tobytes()
+            more = np.array(list(zip(late["digest"], late["partition"], late["offset"])), REPORTED).tobytes()
+            state.update((firsts + add, reported + more))
+            yield pd.concat([new.assign(status="written"), late.assign(status="late_repeat")])[
+                ["value", "topic", "partition", "offset", "timestamp", "status"]]
+
+    digest = F.unhex(F.substring(F.coalesce(F.sha2("value", 256), F.lit("0" * 32)), 1, 32))
+    rows = envelopes.select(
+        "value", "topic", "partition", "offset", "timestamp", F.unix_micros("timestamp").alias("micros"), digest.alias("digest"),
+        F.coalesce(F.regexp_extract(F.col("value").cast("string"), PAYLOAD_DAY, 1), F.lit("")).alias("day"),
+        F.pmod(F.xxhash64("value"), F.lit(slices)).alias("slice"))
+    return rows.groupBy("topic", "day", "slice").applyInPandasWithState(
+        choose, DELIVERY, "firsts binary, reported binary", "append", GroupStateTimeout.NoTimeout)
 
 
 def run_ingest_once(spark: SparkSession, source: str, base_path: str, trigger: str | None = "30 seconds",

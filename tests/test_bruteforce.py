@@ -10,7 +10,7 @@ from feedlake.operators import recommend as rec
 from feedlake.operators import similarity as sim
 from feedlake.operators.ranking import diversify
 from feedlake.plans.common import tables
-from tests.builders import AS_OF
+from tests.builders import AS_OF, interaction, table
 from tests.compare import data_dir
 
 
@@ -43,6 +43,30 @@ def test_similar_users_of_many_groups_equal_all_pairs(spark):
         assert sorted(map(tuple, pairs.collect())) == want
 
 
+def _likes_around_one_article(spark):
+    """Users and likes of which most hold article 1; many users like the same articles."""
+    rng = random.Random(3)
+    liked = {u: {rng.choice((1, 1, 2, rng.randrange(3, 30))) for _ in range(rng.choice((1, 2, 3, 12)))} for u in range(1, 150)}
+    users = table(spark, "users", [dict(user_id=u, email=f"{u}@x.test") for u in liked])
+    likes = [interaction(100 * u + c, u, c, "like") for u, articles in liked.items() for c in articles]
+    return liked, users, table(spark, "interactions", likes)
+
+
+def _nearest(liked):
+    """{user: [(neighbour, similarity)]} from every pair of users."""
+    alike = {u: [(-len(a & b) / len(a | b), v) for v, b in liked.items() if v != u and 10 * len(a & b) > len(a | b)]
+             for u, a in liked.items()}
+    return {u: [(v, -s) for s, v in sorted(pairs)[:10]] for u, pairs in alike.items()}
+
+
+def test_nearest_users_of_many_groups_equal_all_pairs(spark):
+    liked, users, interactions = _likes_around_one_article(spark)
+    want = [(u, rank, v, s) for u, near in _nearest(liked).items() for rank, (v, s) in enumerate(near, 1)]
+    for group_likes in (60, 500_000):
+        rows = sim.nearest_users(users, interactions, group_likes=group_likes).collect()
+        assert sorted(map(tuple, rows)) == want
+
+
 def test_salted_preference_matches_equal_unsalted(spark):
     users, contents = tables(spark, data_dir("sf0.001"), "users", "contents")
     a = sorted(map(tuple, sim.preference_similarity(users, contents, hot_rows=3).collect()))

@@ -10,7 +10,7 @@ from feedlake.operators import recommend as rec
 from feedlake.operators import similarity as sim
 from feedlake.operators.ranking import diversify
 from feedlake.plans.common import tables
-from tests.builders import AS_OF, interaction, table
+from tests.builders import AS_OF, article, interaction, table
 from tests.compare import data_dir
 
 
@@ -67,6 +67,21 @@ def test_nearest_users_of_many_groups_equal_all_pairs(spark):
         assert sorted(map(tuple, rows)) == want
 
 
+def test_collaborative_feed_equals_votes_of_all_pairs(spark):
+    liked, users, interactions = _likes_around_one_article(spark)
+    contents = table(spark, "contents", [article(c) for c in range(1, 30)])
+    want = []
+    for user, near in _nearest(liked).items():
+        votes = {}
+        for other, similarity in near:
+            for c in liked[other] - liked[user]:
+                votes[c] = votes.get(c, 0) + similarity
+        best = sorted(votes, key=lambda c: (-round(votes[c], 9), c))[:10]
+        want += [(user, rank, c, round(votes[c], 9)) for rank, c in enumerate(best, 1)]
+    rows = sim.collaborative_feed(users, contents, interactions).collect()
+    assert sorted((r.user_id, r.rank, r.content_id, round(r.score, 9)) for r in rows) == want
+
+
 def test_salted_preference_matches_equal_unsalted(spark):
     users, contents = tables(spark, data_dir("sf0.001"), "users", "contents")
     a = sorted(map(tuple, sim.preference_similarity(users, contents, hot_rows=3).collect()))

@@ -82,6 +82,14 @@ def test_collaborative_feed_equals_votes_of_all_pairs(spark):
     assert sorted((r.user_id, r.rank, r.content_id, round(r.score, 9)) for r in rows) == want
 
 
+def test_nearest_users_of_some_users_are_those_of_all(spark):
+    _, users, interactions = _likes_around_one_article(spark)
+    some = users.filter("user_id % 7 = 0")
+    rows = sim.nearest_users(users, interactions, targets=some, group_likes=60).collect()
+    want = sim.nearest_users(users, interactions).filter("user_id % 7 = 0").collect()
+    assert want and sorted(rows) == sorted(want)
+
+
 def test_salted_preference_matches_equal_unsalted(spark):
     users, contents = tables(spark, data_dir("sf0.001"), "users", "contents")
     a = sorted(map(tuple, sim.preference_similarity(users, contents, hot_rows=3).collect()))

@@ -3,6 +3,7 @@
 import itertools
 import random
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from feedlake.functions.columns import decode_json_list, quantize
@@ -67,6 +68,15 @@ def test_nearest_users_of_many_groups_equal_all_pairs(spark):
         assert sorted(map(tuple, rows)) == want
 
 
+def test_sets_are_compared_without_their_most_liked_articles():
+    # Set 1 likes 2 and 5, set 2 likes 1, 2 and 5; both come without their most liked article.
+    rest = [(1, 2, 5, 2), (2, 3, 2, 1), (2, 3, 5, 1)]
+    rows = [(*r, asked) for r in rest for asked in (True, False)]
+    block = pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["id", "size", "content_id", "top", "asked"])
+    found = pa.Table.from_batches(sim._nearest_in_block(0.1, 10)(iter([block]))).to_pylist()
+    assert found == [dict(set_id=1, other=2, similarity=2 / 3), dict(set_id=2, other=1, similarity=2 / 3)]
+
+
 def test_collaborative_feed_equals_votes_of_all_pairs(spark):
     liked, users, interactions = _likes_around_one_article(spark)
     contents = table(spark, "contents", [article(c) for c in range(1, 30)])

@@ -239,8 +239,11 @@ def _categories(pub: DataFrame, cap: int, slack: float) -> DataFrame:
 
 
 def _feed_candidates(users: DataFrame, contents: DataFrame, interactions: DataFrame, as_of, limit: int,
-                     noisy: bool) -> tuple[DataFrame, DataFrame]:
-    """Every (user, article) pair that can matter for a feed, without its score, and the users with their unseen articles (``_n_cand``).
+                     noisy: bool, seed: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Every (user, article) pair that can matter for a feed, and the users with their unseen articles (``_n_cand``).
+
+    Pairs have their ``score``, with noise if ``seed`` is given, and ``score_key``, by which
+    they are ranked.  A user's pairs are in one partition.
 
     This does without scoring every (user, article) pair.  Tag matches aside, a
     user's score of an article is its base score plus a category bonus plus a
@@ -349,18 +352,21 @@ def _feed_candidates(users: DataFrame, contents: DataFrame, interactions: DataFr
                           | F.col("pref_difficulty").isNull()))
     from_tags = (tag_hits.select("user_id", "content_id").join(user_side.select(*carried), "user_id")
                  .join(pub.select(*item_cols), "content_id"))
-    # Listed articles minus seen and tag-matched ones, plus unseen tag matches: each pair once.
-    pair = ["user_id", "content_id"]
-    cands = (from_lists.select(*carried, *item_cols).join(seen.unionByName(tag_hits.select(*pair)), pair, "left_anti")
-             .unionByName(from_tags.select(*carried, *item_cols).join(seen, pair, "left_anti")))
+    # Scored before they are shuffled, pairs need few columns; they are shuffled once, by user.
+    # A listed article that also matches by tag counts once, as a match, and seen ones not at all.
+    rows = (_scored(from_lists, seed).withColumn("_kind", F.lit(0))
+            .unionByName(_scored(from_tags, seed).withColumn("_kind", F.lit(1)))
+            .unionByName(seen.dropna().withColumn("_kind", F.lit(2)), allowMissingColumns=True).repartition("user_id"))
+    last = F.max("_kind").over(Window.partitionBy("user_id", "content_id"))
+    cands = (rows.withColumn("_last", last).filter((F.col("_kind") < 2) & (F.col("_kind") == F.col("_last"))).drop("_kind", "_last")
+             .withColumn("score_key", F.coalesce(quantize("score"), quantize(F.lit(UNDATED)))))
     return cands, user_side.select("user_id", "_n_cand")
 
 
 def _scored(candidates: DataFrame, seed: int | None = None) -> DataFrame:
-    """Candidates with ``score``, null for articles without a date, and ``score_key``, by which they are ranked."""
-    scored = _personal_terms(candidates, seed)
-    scored = scored.withColumn("score", F.when(F.col("score") > UNDATED / 2, F.col("score")))
-    return scored.withColumn("score_key", F.coalesce(quantize("score"), quantize(F.lit(UNDATED))))
+    """Candidates with ``score``, null for articles without a date."""
+    return _personal_terms(candidates, seed).select(
+        "user_id", "content_id", "category", F.when(F.col("score") > UNDATED / 2, F.col("score")).alias("score"), "_n_cand")
 
 
 def _substitutes(unseen: DataFrame, contents: DataFrame, limit: int) -> DataFrame:
@@ -380,8 +386,8 @@ def personalized_feed(users: DataFrame, contents: DataFrame, interactions: DataF
     With ``seed``, scores get random noise.  Users with nothing unseen get the most
     viewed articles, score null.
     """
-    candidates, unseen = _feed_candidates(users, contents, interactions, as_of, limit, seed is not None)
-    feed = diversify(_scored(candidates, seed), limit, n_candidates="_n_cand").select(
+    candidates, unseen = _feed_candidates(users, contents, interactions, as_of, limit, seed is not None, seed)
+    feed = diversify(candidates, limit, n_candidates="_n_cand").select(
         "user_id", F.col("rank").cast("int"), "content_id", "score")
     return feed.unionByName(_substitutes(unseen, contents, limit).withColumn("score", F.lit(None).cast("double")))
 
@@ -398,9 +404,8 @@ def feed_noise_bounds(users: DataFrame, contents: DataFrame, interactions: DataF
     """
     cap, span = max(1, limit // 3), int(round(2 * NOISE_SPAN * 1e6))
     candidates, unseen = _feed_candidates(users, contents, interactions, as_of, limit, noisy=True)
-    rows = _scored(candidates).select("user_id", "content_id", "category", "score", "score_key", "_n_cand")
     # All windows below need a user's rows together, and nothing more.
-    rows = rows.repartition("user_id").withColumn("_place", F.row_number().over(
+    rows = candidates.withColumn("_place", F.row_number().over(
         Window.partitionBy("user_id", "category").orderBy(F.desc("score_key"), "content_id")))
     # Articles without a score get no noise.
     reach = F.when(F.col("score").isNull(), 0).otherwise(span)

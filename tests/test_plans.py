@@ -25,6 +25,12 @@ def test_feed_pairs_no_users_with_articles_and_runs_no_python(spark):
         assert banned not in plan
 
 
+def test_feed_candidates_are_shuffled_once_and_without_labels(spark):
+    plan = _plan(rec.noisy_personalized_feed(spark, data_dir("sf0.001")))
+    shuffled = plan[:plan.index("REPARTITION_BY_COL")]
+    assert shuffled.count("Exchange") == 1 and "LeftAnti" not in plan
+
+
 def test_top_k_per_key_limits_before_the_shuffle(spark):
     (interactions,) = tables(spark, data_dir("sf0.001"), "interactions")
     plan = _plan(act.recent_user_interactions(interactions, 10))
